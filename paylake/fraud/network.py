@@ -15,7 +15,7 @@ _CUSTOMER, _MERCHANT = "C", "M"
 
 
 def fraud_links(payments: DataFrame) -> DataFrame:
-    """One row per customer and merchant with a fraud between them, with ``frauds`` and ``cents``."""
+    """Each customer and merchant with a fraud between them, with ``frauds`` and ``cents``."""
     links = tally(fraud_transactions(payments), "customer_id", "merchant_id")
     return links.select("customer_id", "merchant_id", "frauds", "cents")
 
@@ -73,22 +73,15 @@ def fraud_exposure(payments: DataFrame, steps: int = 10, own_weight: float = 0.5
         F.struct(customer.alias("node"), merchant.alias("neighbour")),
         F.struct(merchant.alias("node"), customer.alias("neighbour")),
     )
-    pairs = tally(payments, "customer_id", "merchant_id")
-    arcs = scratch.spill(
-        pairs.select(F.inline(both_ways), F.col("payments").alias("weight"), "frauds")
-    )
-    parties = arcs.groupBy("node").agg(
-        F.sum("weight").alias("transaction_count"), (F.sum("frauds") / F.sum("weight")).alias("own")
-    )
-    scores = graph.propagate(
-        lookup(arcs.drop("frauds"), parties.select("node", "own"), "node"), steps, own_weight
+    arcs = tally(payments, "customer_id", "merchant_id").select(
+        F.inline(both_ways), F.col("payments").alias("weight"), F.col("frauds").alias("marked")
     )
     is_customer = F.col("node").startswith(_CUSTOMER)
-    return parties.join(scores, "node").select(
+    return graph.propagate(arcs, steps, own_weight).select(
         F.when(is_customer, "CUSTOMER").otherwise("MERCHANT").alias("party_type"),
         F.substr("node", F.lit(2)).alias("party_id"),
-        "transaction_count",
-        F.col("own").alias("fraud_share"),
+        F.col("weight").alias("transaction_count"),
+        F.col("own_share").alias("fraud_share"),
         F.col("score").alias("exposure"),
     )
 

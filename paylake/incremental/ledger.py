@@ -30,7 +30,7 @@ class VersionLedger:
         """
         order, version = self._order, self._table.next_version
         arrived = order.newest(increment.select(*order.schema.names))
-        stored = self._table.find(arrived.select(order.key)).drop(REPLACED)
+        stored = self._table.find(arrived).drop(REPLACED)
         # Each key has at most two contenders, and the stored one wins a tie.
         contenders = stored.withColumn("is_new", F.lit(False)).unionByName(
             arrived.withColumn("is_new", F.lit(True))

@@ -54,8 +54,8 @@ class CleanedTables:
         """
         key, row = self._cleaner.key, F.struct(*self.clean.schema.names)
         after = self.clean.changes(version).select(key, F.when(~F.col(DELETED), row).alias("new"))
-        before = self.clean.find(after.select(key), before=version).select(key, row.alias("old"))
-        change = F.when(F.isnull("old"), "INSERT").when(F.isnull("new"), "DELETE").otherwise("UPDATE")
+        before = self.clean.find(after, before=version).select(key, row.alias("old"))
+        change = F.when(F.isnull("old"), "INSERT").when(F.isnull("new"), "DELETE")
         values = [
             F.col(f"{side}.{column}").alias(f"{side}_{label}")
             for label, column in shown.items()
@@ -64,7 +64,7 @@ class CleanedTables:
         return (
             lookup(after, before, key)
             .where("NOT (old <=> new)")
-            .select(key, change.alias("change_type"), *values)
+            .select(key, change.otherwise("UPDATE").alias("change_type"), *values)
         )
 
 

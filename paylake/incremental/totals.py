@@ -18,7 +18,7 @@ from paylake.sources.keyed_table import KeyedTable
 def add_to_totals(table: KeyedTable, version: int, differences: DataFrame) -> DataFrame:
     """The rows that ``differences``, one per key, make of the table's rows before ``version``."""
     sums = [F.sum(name).alias(name) for name in differences.columns if name not in table.keys]
-    stored = table.find(differences.select(*table.keys), before=version)
+    stored = table.find(differences, before=version)
     return stored.select(*differences.columns).union(differences).groupBy(*table.keys).agg(*sums)
 
 

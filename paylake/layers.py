@@ -40,14 +40,12 @@ class Layers:
         self.spark = spark
         self.warehouse = source if isinstance(source, Warehouse) else Warehouse(spark, source)
 
-    def input(self, name: str) -> DataFrame:
-        """A delivered input in the folder."""
-        return read_input(self.spark, self.warehouse.root, name)
-
     def raw(self, name: str) -> DataFrame:
         """A bronze table or, if it is not stored, the input of that name."""
         table = Table("bronze", name)
-        return self.warehouse.read(table) if self.warehouse.has(table) else self.input(name)
+        if self.warehouse.has(table):
+            return self.warehouse.read(table)
+        return read_input(self.spark, self.warehouse.root, name)
 
     @cached_property
     def raw_merchants(self) -> DataFrame:

@@ -29,6 +29,7 @@ _SCORE_PLACES = 5
 
 def _predictors() -> list[Column]:
     size = F.col("log_amount") - _TYPICAL_LOG_AMOUNT
+    merchant_risk = F.col("merchant_risk_level")
     return [
         size,
         F.abs(size),
@@ -37,7 +38,7 @@ def _predictors() -> list[Column]:
         indicator(F.isnull("risk_score")),
         indicator(~F.col("uses_twofactor_auth")),
         indicator(F.col("account_status") != "ACTIVE"),
-        *[indicator(F.col("merchant_risk_level") == level) for level in domain.MERCHANT_RISK_LEVELS],
+        *[indicator(merchant_risk == level) for level in domain.MERCHANT_RISK_LEVELS],
         *map(F.col, ("at_night", "cross_border", "other_bank", "other_method")),
     ]
 

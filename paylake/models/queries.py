@@ -31,7 +31,7 @@ def customer_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 def volume_forecast(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, days: int = 28
 ) -> DataFrame:
-    """Daily counts per currency for the days that end at ``as_of``: as foreseen and as they came."""
+    """Forecast and actual daily counts per currency, for the days that end at ``as_of``."""
     start = as_of - timedelta(days - 1)
     return forecast.volume_forecast(Layers(spark, data_dir).payments, start, days)
 

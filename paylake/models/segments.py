@@ -29,5 +29,5 @@ def customer_segments(payments: DataFrame, segments: int = 5, seed: int = 0) ->
         return profiles.withColumn("segment", F.lit(0))
     scaled = [axis / spread if spread else F.lit(0.0) for axis, spread in zip(axes, spreads)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return means.fit(points).transform(points).drop("features")

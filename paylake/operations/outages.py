@@ -10,10 +10,9 @@ segment's hours.
 """
 
 from datetime import timedelta
-from itertools import combinations
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paylake.functions.money import from_cents
@@ -21,7 +20,8 @@ from paylake.functions.ratios import percent
 from paylake.functions.text import fill_blank
 from paylake.functions.times import floor_time
 from paylake.gold.measures import dated, tally
-from paylake.operators.joins import lookup
+from paylake.operators.frames import union_all
+from paylake.operators.joins import lookup, matching, orphans
 from paylake.operators.versions import first_per_key
 from paylake.sources import scratch
 
@@ -34,6 +34,7 @@ ATTRIBUTES = (
 )
 
 _HOUR = timedelta(hours=1)
+_SPELL = ["segment", "spell"]
 _MEASURES = ("payments", "failed", "failed_cents")
 # The test is tuned to spells in which the odds of failing are this many times the usual ones.
 _ODDS_RATIO = 6.0
@@ -64,8 +65,9 @@ def failure_root_causes(
     hour = floor_time("transaction_date", _HOUR).alias("hour")
     cells = scratch.spill(tally(traffic, hour, *ATTRIBUTES).select("hour", *ATTRIBUTES, *_MEASURES))
     spells = _abnormal_spells(_hourly_rates(_in_each_segment(cells, depth)))
-    candidates = scratch.spill(spells.where(F.col("evidence") >= least_evidence))
-    named = [F.concat(F.lit(f"{name}="), f"segment.{name}") for name in ATTRIBUTES]
+    convincing = spells.where(F.col("evidence") >= least_evidence)
+    candidates = scratch.spill(_with_surge(convincing, cells))
+    named = [F.concat(F.lit(f"{name}="), name) for name in ATTRIBUTES]
     excess = F.col("failed") - F.col("payments") * F.col("usual_rate")
     return (
         _best_explanations(candidates, cells, depth)
@@ -73,7 +75,7 @@ def failure_root_causes(
             F.col("first_hour").alias("episode_start"),
             (F.col("last_hour") + _HOUR).alias("episode_end"),
             fill_blank(F.concat_ws(", ", *named), "all traffic").alias("cause"),
-            "segment.*",
+            *ATTRIBUTES,
             F.col("payments").alias("transaction_count"),
             F.col("failed").alias("failed_count"),
             percent("failed", "payments").alias("failure_rate_pct"),
@@ -87,30 +89,35 @@ def failure_root_causes(
 
 
 def _in_each_segment(cells: DataFrame, depth: int) -> DataFrame:
-    """Repeat each cell for every ``segment`` of up to ``depth`` attributes that it belongs to."""
-    masks = [
-        sum(1 << position for position in chosen)
-        for size in range(depth + 1)
-        for chosen in combinations(range(len(ATTRIBUTES)), size)
-    ]
-    values = [
-        F.when(F.col("mask").bitwiseAND(1 << position) > 0, F.col(name)).alias(name)
+    """Repeat each cell for every segment of up to ``depth`` attributes that it belongs to.
+
+    The bits of ``mask`` say which attributes a segment names, and ``segment`` is its hash.
+    """
+    masks = [mask for mask in range(2 ** len(ATTRIBUTES)) if mask.bit_count() <= depth]
+    repeated = cells.withColumn("mask", F.explode(F.lit(masks)))
+    return repeated.withColumn("segment", F.xxhash64("mask", *_named_values().values()))
+
+
+def _named_values() -> dict[str, Column]:
+    return {
+        name: F.when(F.col("mask").bitwiseAND(1 << position) > 0, F.col(name))
         for position, name in enumerate(ATTRIBUTES)
-    ]
-    return cells.withColumn("mask", F.explode(F.lit(masks))).withColumn("segment", F.struct(values))
+    }
 
 
 def _hourly_rates(cells: DataFrame) -> DataFrame:
-    """Each segment's hourly totals, with its smoothed failure rate over all time."""
-    segment = Window.partitionBy("mask", "segment")
-    usual_rate = (F.sum("failed").over(segment) + 1) / (F.sum("payments").over(segment) + 2)
-    return cells.groupBy("mask", "segment", "hour").agg(*_sums()).withColumn("usual_rate", usual_rate)
+    """Each segment's hourly totals, with its failures and smoothed failure rate over all time."""
+    always = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ever_failed = F.sum("failed").over(always)
+    usual_rate = (ever_failed + 1) / (F.sum("payments").over(always) + 2)
+    hours = cells.groupBy("segment", "mask", "hour").agg(*_sums())
+    return hours.withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
 
 
 def _abnormal_spells(hours: DataFrame) -> DataFrame:
     """Each segment's runs of hours in which an outage is likelier than business as usual."""
-    forwards = Window.partitionBy("mask", "segment").orderBy("hour")
-    backwards = Window.partitionBy("mask", "segment").orderBy(F.desc("hour"))
+    forwards = Window.partitionBy("segment").orderBy("hour")
+    backwards = _backwards()
     gain = F.col("failed") * log(_ODDS_RATIO) - F.col("payments") * F.log1p(
         F.col("usual_rate") * (_ODDS_RATIO - 1)
     )
@@ -126,27 +133,78 @@ def _abnormal_spells(hours: DataFrame) -> DataFrame:
         .withColumn("abnormal", F.col("raised") & raised_forwards)
         .withColumn("spell", F.count_if(~F.col("abnormal")).over(forwards))
         .where("abnormal")
-        .groupBy("mask", "segment", "spell", "usual_rate")
+        .groupBy("mask", "segment", "spell", "ever_failed", "usual_rate")
         .agg(
             F.min("hour").alias("first_hour"),
             F.max("hour").alias("last_hour"),
             *_sums(),
-            (F.sum("gain") - F.bit_count("mask") * _COST_PER_ATTRIBUTE).alias("evidence"),
+            (F.sum("gain") - _naming_cost()).alias("evidence"),
         )
     )
 
 
+def _with_surge(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``surge``: the evidence that a candidate has too many failures for its hours' traffic.
+
+    Rates alone cannot tell causes apart. A payment is put down to the component where it ended, so
+    a broken component draws in failures, even one whose failure rate is always high.
+    """
+    all_payments = cells.select(F.sum("payments")).scalar()
+    hours = cells.groupBy("hour").agg(F.sum("payments").alias("traffic"))
+    failed, expected = F.col("failed"), F.col("traffic") / all_payments * F.col("ever_failed")
+    surge = F.when(failed > expected, failed * F.log(failed / expected) - failed + expected)
+    return (
+        candidates.withColumn("hour", _each_hour())
+        .join(hours, "hour")
+        .groupBy(*candidates.columns)
+        .agg(F.sum("traffic").alias("traffic"))
+        .withColumn("surge", surge.otherwise(0.0) - _naming_cost())
+    )
+
+
 def _best_explanations(candidates: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
-    """Award each cell's failures to its strongest candidate; keep those that win most of theirs."""
-    covered_hour = F.explode(F.sequence("first_hour", "last_hour", F.lit(_HOUR))).alias("hour")
-    covered = candidates.select("segment", "spell", "evidence", covered_hour)
-    claims = _in_each_segment(cells.where("failed > 0"), depth).join(covered, ["segment", "hour"])
-    awarded = (
-        first_per_key(claims, ["hour", *ATTRIBUTES], [F.desc("evidence"), F.asc("mask")])
-        .groupBy("segment", "spell")
-        .agg(F.sum("failed").alias("won"))
+    """The candidates whose failures are mostly not explained by a greater surge.
+
+    Each cell's failures go to the greatest surge that claims them. Candidates that win most of
+    their claims are accepted, and the cells that those leave over are contested again. There are
+    about as many passes as there are outages at one time.
+    """
+    cell = ["hour", *ATTRIBUTES]
+    covered = candidates.select(
+        *_SPELL, "surge", F.col("failed").alias("claimed"), _each_hour().alias("hour")
     )
-    return candidates.join(awarded, ["segment", "spell"]).where("won * 3 >= failed * 2")
+    claims = scratch.spill(
+        _in_each_segment(cells.where("failed > 0"), depth).join(covered, ["segment", "hour"])
+    )
+    accepted = []
+    while not accepted or not claims.isEmpty():
+        won = first_per_key(claims, cell, [F.desc("surge"), F.asc("mask")])
+        accepted.append(scratch.spill(_holding_most(won)))
+        left_over = orphans(claims, matching(claims, accepted[-1], _SPELL), cell)
+        claims = scratch.spill(matching(left_over, _holding_most(left_over), _SPELL))
+    return candidates.join(union_all(accepted), _SPELL)
+
+
+def _holding_most(claims: DataFrame) -> DataFrame:
+    """The spells that these claims give two thirds of their failures, with their named values."""
+    return (
+        claims.withColumns(_named_values())
+        .groupBy(*_SPELL, "claimed", *ATTRIBUTES)
+        .agg(F.sum("failed").alias("held"))
+        .where("held * 3 >= claimed * 2")
+    )
+
+
+def _backwards() -> WindowSpec:
+    return Window.partitionBy("segment").orderBy(F.desc("hour"))
+
+
+def _each_hour() -> Column:
+    return F.explode(F.sequence("first_hour", "last_hour", F.lit(_HOUR)))
+
+
+def _naming_cost() -> Column:
+    return F.bit_count("mask") * _COST_PER_ATTRIBUTE
 
 
 def _sums() -> list[Column]:

@@ -22,12 +22,14 @@ class Cleaner:
     is clean if every condition is false and rejected if any is true. A condition can also be null,
     so a row may be neither; such a row is *dropped*.
 
-    Rules and columns are given as functions because expressions need a running Spark session.
+    ``steps`` standardize a valid row. Each sets some columns and sees what the steps before it set.
+    Rules and steps are given as functions because expressions need a running Spark session.
     """
 
     versions: VersionOrder
     rules: Callable[[], Mapping[str, Column]]
-    clean_columns: Callable[[], Sequence[Column | str]]
+    steps: Callable[[], Sequence[dict[str, Column]]]
+    clean_columns: Sequence[str]
     reject_columns: Sequence[str]
 
     @property
@@ -51,12 +53,15 @@ class Cleaner:
         return F.coalesce(*[F.when(broken, reason) for reason, broken in self.breaks.items()])
 
     @cached_property
-    def _standardized(self) -> Sequence[Column | str]:
-        return self.clean_columns()
+    def _steps(self) -> Sequence[dict[str, Column]]:
+        return self.steps()
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The valid ones among ``rows``, standardized. Each row is judged on its own."""
-        return rows.where(self.is_valid).select(*self._standardized)
+        rows = rows.where(self.is_valid)
+        for step in self._steps:
+            rows = rows.withColumns(step)
+        return rows.select(*self.clean_columns)
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The ones among ``rows`` that break a rule, with raw values and a ``reject_reason``."""

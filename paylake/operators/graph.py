@@ -7,7 +7,7 @@ keeps plans small and limits what a lost executor takes with it.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.operators.joins import lookup, matching, orphans
@@ -22,15 +22,15 @@ _STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that has an edge to another node.
 
-    A component is named after one of its nodes. In each pass every node merges into the member of
-    its neighbourhood with the smallest hash. That shrinks any graph, even a long chain, by a
-    constant factor, so passes are logarithmic in number and total work is linear. See Bögeholz,
-    Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+    A component is named after one of its nodes. In each pass every node merges into a nearby node
+    with a small hash. That shrinks any graph, even a long chain, by a constant factor, so passes
+    are logarithmic in number. See Bögeholz, Brand and Todor, "In-database connected component
+    analysis" (ICDE 2020).
     """
     merges = []
     edges = edges.select("src", "dst").where("src <> dst")
     for salt in count():
-        merged = scratch.spill(_smallest_in_neighbourhood(edges, salt))
+        merged = scratch.spill(_merge_targets(edges, salt))
         merges.append(merged)
         edges, remaining = _spill_and_count(_contract(edges, merged))
         if not remaining:
@@ -63,35 +63,43 @@ def two_core(edges: DataFrame) -> DataFrame:
 
 
 def propagate(arcs: DataFrame, steps: int, own_weight: float) -> DataFrame:
-    """``(node, score)`` after blending every node's own value with its neighbours' scores.
+    """Spread a quantity over a weighted graph, giving ``(node, weight, own_share, score)``.
 
-    ``arcs`` has one row per ``node`` and ``neighbour``, in both directions, with the arc's
-    ``weight`` and the ``own`` value of the node. Scores start at the own values. In each step they
-    all become ``own_weight`` parts own value and the rest the weighted mean of neighbours' scores.
+    ``arcs`` has one row per ``node`` and ``neighbour``, in both directions, with a ``weight`` of
+    which some is ``marked``. A node's score starts at the marked share of its weight. In each step
+    all scores become ``own_weight`` parts that share, and the rest the weighted mean of the
+    neighbours' scores. The steps between two checkpoints share one shuffle of the arcs.
     """
     arcs = scratch.spill(arcs)
-    own = F.max("own")
-    neighbourhood = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
-    blended = own * own_weight + neighbourhood * (1 - own_weight)
-    scores = arcs.groupBy("node").agg(own.alias("score"))
+    weight = F.sum("weight")
+    own_share = F.sum("marked") / weight
+    neighbourhood = F.sum(F.col("weight") * F.col("score")) / weight
+    own = [weight.alias("weight"), own_share.alias("own_share")]
+    blended = (own_share * own_weight + neighbourhood * (1 - own_weight)).alias("score")
+    nodes = arcs.groupBy("node").agg(*own, own_share.alias("score"))
     for step in range(steps):
+        scores = nodes.select(F.col("node").alias("neighbour"), "score")
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = scratch.spill(scores)
-        received = lookup(arcs, scores.toDF("neighbour", "score"), "neighbour", "inner")
-        scores = received.groupBy("node").agg(blended.alias("score"))
-    return scores
+        nodes = lookup(arcs, scores, "neighbour").groupBy("node").agg(*own, blended)
+    return nodes
 
 
-def _smallest_in_neighbourhood(edges: DataFrame, salt: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    ]
-    return (
-        edges.select(F.least(*ranked_ends).alias("best"), _each_end().alias("node"))
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("component"))
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    """For each node, its smallest neighbour by hash or, if smaller, that neighbour's smallest.
+
+    The second hop collapses a hub and all its leaves at once.
+    """
+    both_ways = F.array(
+        F.struct(F.col("src").alias("node"), F.col("dst").alias("neighbour")),
+        F.struct(F.col("dst").alias("node"), F.col("src").alias("neighbour")),
     )
+    ranked = F.struct(F.xxhash64(F.lit(salt), "neighbour").alias("rank"), "neighbour")
+    smallest = edges.select(F.inline(both_ways)).groupBy("node").agg(F.min(ranked).alias("first"))
+    hops = lookup(
+        smallest.withColumn("via", F.col("first.neighbour")), smallest.toDF("via", "second"), "via"
+    )
+    return hops.select("node", F.least("first", "second")["neighbour"].alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
@@ -106,7 +114,8 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.select(_each_end().alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    return ends.groupBy("node").agg(F.count("*").alias("degree"))
 
 
 def _dangling_chains(edges: DataFrame) -> DataFrame:
@@ -120,10 +129,6 @@ def _dangling_chains(edges: DataFrame) -> DataFrame:
     return dangling.select("node").union(leaves)
 
 
-def _each_end() -> Column:
-    return F.explode(F.array("src", "dst"))
-
-
 def _spill_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     spilled = scratch.spill(rows)
     return spilled, spilled.count()

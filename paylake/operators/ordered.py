@@ -18,6 +18,8 @@ from paylake.operators.joins import lookup
 from paylake.sources import scratch
 
 _SLICE = "_slice"
+# A hash of the keys leads every sort and lookup, so most comparisons are of one number.
+_HASH = "_hash"
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted ascending by ``order``. Build one with :meth:`of`."""
 
     sliced: DataFrame
-    boundary_keys: DataFrame
+    boundary_hashes: DataFrame
     keys: list[str]
     order: list[str]
 
@@ -37,18 +39,18 @@ class OrderedGroups:
         """
         sliced = scratch.checkpoint(
             # Ordering ties by their input partition lets even a flood of identical rows be cut.
-            rows.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(*keys, *order, _SLICE)
+            rows.withColumns({_HASH: F.xxhash64(*keys), _SLICE: F.spark_partition_id()})
+            .repartitionByRange(_HASH, *keys, *order, _SLICE)
             .withColumn(_SLICE, F.spark_partition_id())
         )
         # A group can only span slices if it is the last group of one of them.
-        last_keys = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("key")).select("key.*")
-        return cls(sliced, last_keys, list(keys), list(order))
+        last_hashes = sliced.groupBy(_SLICE).agg(F.max(_HASH).alias(_HASH)).select(_HASH)
+        return cls(sliced, last_hashes, [_HASH, *keys], list(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_HASH, _SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Later calculations see only those."""
@@ -99,7 +101,7 @@ class OrderedGroups:
         Both only ever grow, which Spark evaluates in linear time. Looking ahead therefore reverses
         the direction instead of using a shrinking frame.
         """
-        within = Window.partitionBy(_SLICE, *self.keys).orderBy(*map(direction, self.order))
+        within = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(direction, self.order))
         across = Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
         return (
             within.rowsBetween(Window.unboundedPreceding, last_row),
@@ -115,7 +117,7 @@ class OrderedGroups:
         """
         part = [_SLICE, *self.keys]
         carries = (
-            lookup(self.sliced, F.broadcast(self.boundary_keys), self.keys, "left_semi")
+            self.sliced.join(F.broadcast(self.boundary_hashes), _HASH, "left_semi")
             .groupBy(*part)
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .withColumns({name: combine(name) for name in summaries})

@@ -16,6 +16,7 @@ from paylake.silver.logs import clean_logs
 from paylake.silver.merchants import MERCHANTS
 from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources import tables
+from paylake.sources.buckets import Buckets
 from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 
@@ -53,21 +54,30 @@ _CLEAN_TABLES = (
 def clean_entity(warehouse: Warehouse, entity: Entity) -> None:
     """Replace an entity's clean and reject tables, deduplicating its raw rows once for both."""
     cleaner = entity.cleaner
+    buckets = Buckets.if_large(warehouse.spark, cleaner.key, warehouse.path(entity.raw))
     with persisted(cleaner.versions.newest(warehouse.read(entity.raw))) as newest:
+        # Rejects are few, and would otherwise make one tiny file per partition.
+        rejects = cleaner.rejected(newest).hint("rebalance")
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace(entity.clean, cleaner.accepted(newest)),
-            lambda: warehouse.replace(entity.rejects, cleaner.rejected(newest)),
+            lambda: warehouse.replace(entity.clean, cleaner.accepted(newest), buckets=buckets),
+            lambda: warehouse.replace(entity.rejects, rejects),
         )
 
 
 def store_silver(warehouse: Warehouse) -> None:
-    """Replace the four clean and the three reject tables."""
+    """Replace the four clean and the three reject tables.
+
+    Large clean tables keep the partitioning of their deduplication as buckets, so payments and
+    their logs can be joined from then on without a shuffle.
+    """
 
     def clean_payments_then_logs() -> None:
         clean_entity(warehouse, PAYMENT_ENTITY)
         raw, payments = warehouse.read(tables.BRONZE_LOG), warehouse.read(PAYMENT_ENTITY.clean)
-        warehouse.replace(tables.SILVER_LOG, clean_logs(raw, payments))
+        raw_path = warehouse.path(tables.BRONZE_LOG)
+        buckets = Buckets.if_large(warehouse.spark, TRANSACTIONS.key, raw_path)
+        warehouse.replace(tables.SILVER_LOG, clean_logs(raw, payments), buckets=buckets)
 
     run_together(
         warehouse.spark,

@@ -8,6 +8,7 @@ from paylake.domain import DEFAULT_AS_OF, DEFAULT_LOOKBACK
 from paylake.gold.star import recent
 from paylake.layers import Layers
 from paylake.reports import cohorts, dashboard, merchants, revaluation, revenue
+from paylake.sources.inputs import read_input
 
 
 def status_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,13 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(layers.fact, layers.dim_customer)
 
 
-def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the fixed booking rates put revenue from its value at daily market rates."""
-    layers = Layers(spark, data_dir)
-    return revaluation.fx_revaluation(layers.payments, layers.input("fx_quote"))
+def fx_revaluation(spark: SparkSession, data_dir: str, quotes_dir: str | None = None) -> DataFrame:
+    """How far the fixed booking rates put revenue from its value at daily market rates.
+
+    Quotes are read from ``quotes_dir``, or from ``data_dir`` without one.
+    """
+    quotes = read_input(spark, quotes_dir or data_dir, "fx_quote")
+    return revaluation.fx_revaluation(Layers(spark, data_dir).payments, quotes)
 
 
 def headline_kpis(

@@ -36,9 +36,9 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def _clean_columns() -> list[Column | str]:
+def _steps() -> list[dict[str, Column]]:
     status, method = normalize_code("account_status"), normalize_code("primary_payment_method")
-    changed = {
+    standardize = {
         "customer_age": F.col("customer_age").try_cast("int"),
         "customer_country": normalize_code("customer_country"),
         "account_status": conform(status, domain.CUSTOMER_STATUSES, "UNKNOWN"),
@@ -48,13 +48,14 @@ def _clean_columns() -> list[Column | str]:
         "risk_score": F.col("risk_score").try_cast("int"),
         "customer_bank_name": normalize_code("customer_bank_name"),
     }
-    return [changed[name].alias(name) if name in changed else name for name in _COLUMNS]
+    return [standardize]
 
 
 CUSTOMERS = Cleaner(
     versions=VersionOrder(schemas.CUSTOMER, "customer_id", undated_is_newest=False),
     rules=_rules,
-    clean_columns=_clean_columns,
+    steps=_steps,
+    clean_columns=_COLUMNS,
     reject_columns=_COLUMNS,
 )
 

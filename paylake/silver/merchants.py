@@ -23,26 +23,25 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def _clean_columns() -> list[Column | str]:
-    tier = conform(normalize_code("processing_tier"), domain.PROCESSING_TIERS, "STANDARD")
-    return [
-        "merchant_id",
-        normalize_name("merchant_name").alias("merchant_name"),
-        normalize_code("merchant_country").alias("merchant_country"),
-        F.col("merchant_category_code").try_cast("int").alias("merchant_category_code"),
-        tier.alias("processing_tier"),
-        normalize_code("merchant_account_status").alias("merchant_account_status"),
-        normalize_code("merchant_risk_level").alias("merchant_risk_level"),
-        normalize_code("merchant_bank_name").alias("merchant_bank_name"),
-        "registration_date",
-        "load_timestamp",
-    ]
+def _steps() -> list[dict[str, Column]]:
+    tier = normalize_code("processing_tier")
+    standardize = {
+        "merchant_name": normalize_name("merchant_name"),
+        "merchant_country": normalize_code("merchant_country"),
+        "merchant_category_code": F.col("merchant_category_code").try_cast("int"),
+        "processing_tier": conform(tier, domain.PROCESSING_TIERS, "STANDARD"),
+        "merchant_account_status": normalize_code("merchant_account_status"),
+        "merchant_risk_level": normalize_code("merchant_risk_level"),
+        "merchant_bank_name": normalize_code("merchant_bank_name"),
+    }
+    return [standardize]
 
 
 MERCHANTS = Cleaner(
     versions=VersionOrder(schemas.MERCHANT, "merchant_id", undated_is_newest=False),
     rules=_rules,
-    clean_columns=_clean_columns,
+    steps=_steps,
+    clean_columns=schemas.MERCHANT.names,
     reject_columns=schemas.MERCHANT.names,
 )
 

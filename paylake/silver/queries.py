@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.layers import Layers
 from paylake.silver import customers, history, transactions
+from paylake.sources.inputs import read_input
 from paylake.sources.tables import CUSTOMER_HISTORY
 from paylake.sources.warehouse import Warehouse
 
@@ -50,7 +51,7 @@ def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_customer_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer form entries as typed values, each with the reject reason it would get."""
-    return customers.screen_intake(Layers(spark, data_dir).input("customer_intake"))
+    return customers.screen_intake(read_input(spark, data_dir, "customer_intake"))
 
 
 def customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -32,32 +32,44 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def _clean_columns() -> list[Column | str]:
-    currency, status = normalize_currency("currency"), normalize_code("transaction_status")
-    rate = translate_code(currency, domain.BOOKING_RATES)
-    payment_type = conform(normalize_token("payment_type"), domain.PAYMENT_METHODS, domain.OTHER)
-    return [
+def _steps() -> list[dict[str, Column]]:
+    status = F.col("transaction_status")
+    normalize = {
+        "currency": normalize_currency("currency"),
+        "payment_type": normalize_token("payment_type"),
+        "transaction_status": normalize_code(status),
+        "bank_name": normalize_code("bank_name"),
+    }
+    classify = {
+        "payment_type": conform(F.col("payment_type"), domain.PAYMENT_METHODS, domain.OTHER),
+        "is_fraud": status == domain.FRAUD_DETECTED,
+        "failure_category": translate_code(status, domain.FAILURE_CATEGORIES),
+        "rate": translate_code("currency", domain.BOOKING_RATES),
+    }
+    book = {"amount_aud": convert("amount_usd", "rate"), "fx_rate": F.col("rate").cast("double")}
+    return [normalize, classify, book]
+
+
+TRANSACTIONS = Cleaner(
+    versions=VersionOrder(schemas.TRANSACTION, "transaction_id", undated_is_newest=True),
+    rules=_rules,
+    steps=_steps,
+    clean_columns=(
         "transaction_id",
         "merchant_id",
         "customer_id",
         "transaction_date",
         "amount_usd",
-        currency.alias("currency"),
-        convert("amount_usd", rate).alias("amount_aud"),
-        rate.cast("double").alias("fx_rate"),
-        payment_type.alias("payment_type"),
-        status.alias("transaction_status"),
-        (status == domain.FRAUD_DETECTED).alias("is_fraud"),
-        translate_code(status, domain.FAILURE_CATEGORIES).alias("failure_category"),
-        normalize_code("bank_name").alias("bank_name"),
+        "currency",
+        "amount_aud",
+        "fx_rate",
+        "payment_type",
+        "transaction_status",
+        "is_fraud",
+        "failure_category",
+        "bank_name",
         "load_timestamp",
-    ]
-
-
-TRANSACTIONS = Cleaner(
-    versions=VersionOrder(schemas.TRANSACTION, "transaction_id", undated_is_newest=True),
-    rules=_rules,
-    clean_columns=_clean_columns,
+    ),
     reject_columns=schemas.TRANSACTION.names,
 )
 

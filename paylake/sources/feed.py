@@ -25,7 +25,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         name: parsing.unquote_csv_field(F.col("fields")[position])
         for position, name in enumerate(_FIELDS)
     }
-    values = [_READERS[name](F.col(name)).alias(name) if name in _READERS else name for name in _FIELDS]
+    values = [
+        _READERS[name](F.col(name)).alias(name) if name in _READERS else name for name in _FIELDS
+    ]
     unreadable = [F.isnotnull(name) & F.isnull(f"payment.{name}") for name in _READERS]
     outcome = (
         F.when(F.col("raw_line") == ",".join(_FIELDS), HEADER)

@@ -22,6 +22,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files under a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
+def names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``."""
+    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, target = _resolve(spark, path)
@@ -57,5 +69,5 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -3,27 +3,39 @@
 Parquet files cannot be changed, and rewriting a table for every batch costs as much as the table
 is large. So each batch is written as one numbered folder of changes, and a read takes each key's
 latest change. Every so often the current rows are written out as a snapshot, which bounds the
-number of folders that a read has to combine.
+number of folders to combine. A large snapshot is bucketed, so it is never shuffled again.
 
 A folder counts only once Spark has marked it complete, so a batch is applied wholly or not at all.
-Nothing is ever deleted; folders older than the latest snapshot can be expired by the storage.
+Committed folders are never changed or removed, so every earlier version stays readable.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from paylake.operators.frames import empty_frame
-from paylake.operators.joins import matching, orphans
+from paylake.operators.frames import empty_frame, union_all
 from paylake.operators.versions import first_per_key
 from paylake.sources import files
+from paylake.sources.buckets import Buckets
+from paylake.sources.tables import Table
+from paylake.sources.warehouse import Warehouse
 
 DELETED = "_deleted"
 _VERSION = "_version"
+_HASH = "_hash"
+_SNAPSHOTS = "snapshots"
+_BOOKKEEPING = (
+    StructField(DELETED, BooleanType()),
+    StructField(_VERSION, LongType()),
+    StructField(_HASH, LongType()),
+)
 
 
 class KeyedTable:
-    """One row per value of ``keys``, changed by one writer in versions numbered from 0."""
+    """One row per value of ``keys``, changed by one writer in versions numbered from 0.
+
+    :meth:`find` looks rows up by all keys, or by those in ``find_by`` if that is given.
+    """
 
     def __init__(
         self,
@@ -31,19 +43,21 @@ class KeyedTable:
         path: str,
         keys: list[str],
         schema: StructType | str,
+        find_by: list[str] | None = None,
         snapshot_every: int = 16,
     ):
         self.spark = spark
-        self.path = path
         self.keys = keys
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.snapshot_every = snapshot_every
+        self._find_by = find_by or keys
+        self._snapshot_every = snapshot_every
+        self._store = Warehouse(spark, path)
         self._next_version = 0
 
     @property
     def next_version(self) -> int:
         """The number of the first version that is not committed."""
-        while files.is_complete(self.spark, self._folder("changes", self._next_version)):
+        while self._store.has(_changes(self._next_version)):
             self._next_version += 1
         return self._next_version
 
@@ -54,60 +68,100 @@ class KeyedTable:
         """
         expected = self.next_version
         if version > expected:
-            raise ValueError(f"{self.path} expects version {expected}, not {version}")
+            raise ValueError(f"{self._store.root} expects version {expected}, not {version}")
         if version < expected:
             return
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        self._write("changes", version, rows.select(*columns, is_deleted.alias(DELETED)))
-        if version and version % self.snapshot_every == 0:
-            self._write("snapshots", version, self.read().withColumn(DELETED, F.lit(False)))
+        changes = (
+            rows.withColumns({DELETED: is_deleted, _VERSION: F.lit(version)})
+            .to(self._stored_schema)
+            .withColumn(_HASH, F.xxhash64(*self._find_by))
+        )
+        folder = self._store.path(_changes(version))
+        changes.write.options(**files.MARK_COMPLETION).parquet(folder, mode="overwrite")
+        if version % self._snapshot_every == 0:
+            self._take_snapshot(version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` some version."""
-        folders = self._folders(before)
-        rows = self._scan(folders[:1])
-        if folders[1:]:
-            # The first folder holds most rows, and is not shuffled if the changes are few.
-            changed = self._latest(self._scan(folders[1:]))
-            rows = orphans(rows, changed, self.keys).unionByName(changed)
+        rows, *later = self._base_and_changes(before)
+        for changes in later:
+            rows = _join(rows, changes, self.keys, "left_anti").unionByName(self._latest(changes))
         return self._live(rows)
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, for the rows that match a row of ``wanted`` in all its key columns."""
-        candidates = matching(self._scan(self._folders(before)), wanted, wanted.columns)
-        return self._live(self._latest(candidates))
+        """Like :meth:`read`, but only the rows that match a row of ``wanted``."""
+        wanted = wanted.withColumn(_HASH, F.xxhash64(*self._find_by))
+        parts = self._base_and_changes(before)
+        found = union_all(_join(part, wanted, self._find_by, "left_semi") for part in parts)
+        return self._live(self._latest(found) if len(parts) > 1 else found)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote. The column :data:`DELETED` marks its deletes."""
-        return self._scan([self._folder("changes", version)]).drop(_VERSION)
+        return self._scan([_changes(version)]).drop(_VERSION, _HASH)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{version:010d}"
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema.toNullable(), *_BOOKKEEPING])
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _take_snapshot(self, version: int) -> None:
+        folders = [self._store.path(part) for part in self._parts(version + 1)]
+        buckets = Buckets.if_large(self.spark, _HASH, *folders)
+        if len(folders) == 1 and not buckets:
+            return
+        rows = self.read(version + 1).withColumns(
+            {
+                DELETED: F.lit(False),
+                _VERSION: F.lit(version).cast("bigint"),
+                _HASH: F.xxhash64(*self._find_by),
+            }
+        )
+        if buckets:
+            rows = rows.repartition(buckets.count, _HASH)
+        self._store.replace(_snapshot(version), rows, buckets=buckets)
+
+    def _parts(self, before: int | None) -> list[Table]:
         """The latest snapshot before a version, if there is one, and the changes since."""
-        folders = []
+        parts = []
         for version in reversed(range(self.next_version if before is None else before)):
-            snapshot = self._folder("snapshots", version)
-            if version % self.snapshot_every == 0 and files.is_complete(self.spark, snapshot):
-                return [snapshot, *folders]
-            folders.insert(0, self._folder("changes", version))
-        return folders
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write
-        writer.options(**files.MARK_COMPLETION).parquet(self._folder(kind, version), "overwrite")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        bookkeeping = [StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())]
-        stored = StructType([*self.schema, *bookkeeping])
-        if not folders:
-            return empty_frame(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*folders)
+            if version % self._snapshot_every == 0 and self._store.has(_snapshot(version)):
+                return [_snapshot(version), *parts]
+            parts.insert(0, _changes(version))
+        return parts
+
+    def _base_and_changes(self, before: int | None) -> list[DataFrame]:
+        """The oldest part, which holds most rows and each key once, then any later ones."""
+        parts = self._parts(before)
+        return [self._scan(parts[:1]), self._scan(parts[1:])] if parts[1:] else [self._scan(parts)]
+
+    def _scan(self, parts: list[Table]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, self._stored_schema)
+        if parts[0].layer == _SNAPSHOTS:
+            return self._store.read(parts[0])
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._store.path, parts))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc(_VERSION)])
+        return first_per_key(rows, [_HASH, *self.keys], [F.desc(_VERSION)])
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION)
+        return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH)
+
+
+def _changes(version: int) -> Table:
+    return Table("changes", f"v{version:010d}")
+
+
+def _snapshot(version: int) -> Table:
+    return Table(_SNAPSHOTS, f"v{version:010d}")
+
+
+def _join(stored: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A semi or anti join on ``keys``, nulls matching nulls, that leaves buckets in place.
+
+    Spark uses buckets only if their column is the whole join key. So the hash is the one equality,
+    and the keys themselves are compared as a range.
+    """
+    other = other.select(F.col(_HASH).alias("other_hash"), F.struct(*keys).alias("other_key"))
+    same_key = F.struct(*keys).between(F.col("other_key"), F.col("other_key"))
+    return stored.join(other, (F.col(_HASH) == F.col("other_hash")) & same_key, how)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from paylake.operators.frames import empty_frame
 from paylake.sources import files, scratch
+from paylake.sources.buckets import Buckets
 from paylake.sources.schemas import INPUT_SCHEMAS
 from paylake.sources.tables import Table
 
@@ -51,15 +52,26 @@ class Warehouse:
         return self.spark.table(self.identifier(view))
 
     def forget_cached(self, table: Table) -> None:
-        """Drop what the session remembers of a table that another application may have replaced."""
-        self.spark.catalog.refreshTable(self._attach(table))
-
-    def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Look at a table's files afresh, as another application may have changed them."""
+        identifier = self._attach(table)
+        self._find_partitions(identifier)
+        self.spark.catalog.refreshTable(identifier)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Store ``rows`` in place of a table's definition and contents, and read them back."""
         self._create_namespace(table.layer)
-        _writer(rows).option("path", self.path(table)).saveAsTable(
-            self.identifier(table), mode="overwrite", partitionBy=partition_by
-        )
+        writer = _writer(rows).option("path", self.path(table))
+        if buckets:
+            writer = writer.bucketBy(buckets.count, buckets.column)
+        writer.saveAsTable(self.identifier(table), mode="overwrite", partitionBy=partition_by)
+        if buckets:
+            buckets.note_in(self.spark, self.path(table))
         return self.spark.table(self.identifier(table))
 
     def reload(self, table: Table, rows: DataFrame) -> None:
@@ -77,7 +89,7 @@ class Warehouse:
         if origin:
             columns.append(F.col(origin))
         _writer(rows.select(*columns)).mode("append").save(self.path(table))
-        self.forget_cached(table)
+        self.spark.catalog.refreshTable(self.identifier(table))
 
     def origins(self, table: Table, origin: StructType) -> DataFrame:
         """The origins that were appended along with a table's rows."""
@@ -105,16 +117,32 @@ class Warehouse:
         """Make sure that the catalog knows a stored table, and return its identifier."""
         if not self.has(table):
             raise FileNotFoundError(f"no finished table in {self.path(table)}")
-        identifier, catalog = self.identifier(table), self.spark.catalog
+        identifier = self.identifier(table)
         with self._catalog_lock:
-            if not catalog.tableExists(identifier):
-                self._create_namespace(table.layer)
-                schema = INPUT_SCHEMAS.get(table.name)
-                catalog.createTable(identifier, self.path(table), "parquet", schema)
-                if any(column.isPartition for column in catalog.listColumns(identifier)):
-                    catalog.recoverPartitions(identifier)
+            if not self.spark.catalog.tableExists(identifier):
+                self._register(table)
         return identifier
 
+    def _register(self, table: Table) -> None:
+        identifier, path = self.identifier(table), self.path(table)
+        self._create_namespace(table.layer)
+        if buckets := Buckets.noted_in(self.spark, path):
+            self.spark.sql(
+                f"CREATE TABLE {identifier} ({self.spark.read.parquet(path).schema.toDDL()}) "
+                f"USING parquet CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS "
+                "LOCATION :path",
+                args={"path": path},
+            )
+        else:
+            self.spark.catalog.createTable(
+                identifier, path, "parquet", INPUT_SCHEMAS.get(table.name)
+            )
+            self._find_partitions(identifier)
+
+    def _find_partitions(self, identifier: str) -> None:
+        if any(column.isPartition for column in self.spark.catalog.listColumns(identifier)):
+            self.spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
+
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**files.MARK_COMPLETION)

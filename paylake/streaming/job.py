@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paylake.operators.frames import persisted
 from paylake.session import using_settings
 from paylake.sources.inputs import input_path
 from paylake.sources.schemas import INPUT_SCHEMAS
@@ -18,6 +17,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs an extra read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _BYTES_PER_BATCH = 64 * 2**30
 
@@ -71,10 +72,10 @@ class UpsertJob(StreamJob):
     """A job that applies each batch to stored tables in a way that is safe to repeat."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        return self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The stream whose batches go to :meth:`apply`. By default it is the input itself."""
+        """The stream whose batches are applied. By default it is the input itself."""
         (stream,) = streams
         return stream
 
@@ -82,14 +83,25 @@ class UpsertJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the stored tables. After a failure, Spark hands over the same batch again."""
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stateful stream, but what is done with one batch
-        # is ordinary batch work and needs it to split dominant keys.
-        adaptive = using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        with persisted(batch), adaptive:
-            # This commits the stream's state exactly once and tells the optimizer the batch's size.
-            batch.count()
-            self.apply(batch, batch_id)
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+
+
+class StatefulJob(UpsertJob):
+    """An upsert job whose :meth:`changes` keep state in Spark's state store.
+
+    Every use of such a batch updates the state again, and runs without adaptive execution. So the
+    batch is written down once, and :meth:`apply` gets an ordinary table of known size.
+    """
+
+    def digest(self, batch: DataFrame) -> DataFrame:
+        """What to write down of a batch. It must use the batch only once."""
+        return batch
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows, path = self.digest(batch), f"{self.folder}/current_batch"
+        rows.write.parquet(path, mode="overwrite")
+        self.apply(self.spark.read.schema(rows.schema).parquet(path), batch_id)
 
 
 def first_seen(stream: DataFrame) -> DataFrame:

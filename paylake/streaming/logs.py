@@ -14,7 +14,7 @@ from paylake.operators.frames import union_all
 from paylake.silver.logs import EVENT_IDENTITY, standardize_logs
 from paylake.sources import schemas
 from paylake.sources.keyed_table import KeyedTable
-from paylake.streaming.job import StreamJob, UpsertJob, first_seen
+from paylake.streaming.job import StatefulJob, StreamJob, first_seen
 
 
 class LogIngest(StreamJob):
@@ -33,7 +33,7 @@ class LogIngest(StreamJob):
         return self.spark.read.schema(schemas.LOG).parquet(self.path)
 
 
-class ComponentErrors(UpsertJob):
+class ComponentErrors(StatefulJob):
     """Keeps each component's error rate over one-hour periods that start every quarter hour."""
 
     inputs = ("bronze_log",)
@@ -49,20 +49,22 @@ class ComponentErrors(UpsertJob):
         )
 
     def changes(self, logs: DataFrame) -> DataFrame:
-        # Messages can be very long, so the state remembers an event by a digest of all its values.
+        # Messages can be very long, so the state remembers an event by a hash of all its values.
         values = F.array(*[F.col(name).cast("string") for name in EVENT_IDENTITY])
-        digest = F.unhex(F.sha2(F.to_json(values), 256))
-        events = standardize_logs(logs.where(F.isnotnull("event_time")).withColumn("id", digest))
+        hashed = F.unhex(F.sha2(F.to_json(values), 256))
+        events = standardize_logs(logs.where(F.isnotnull("event_time")).withColumn("id", hashed))
         is_error = (F.col("error_code") != domain.NONE).alias("is_error")
         return first_seen(events.select("id", "event_time", "system_component", is_error))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counted = (
+    def digest(self, batch: DataFrame) -> DataFrame:
+        return (
             batch.select(F.window("event_time", "1 hour", "15 minutes"), *batch.columns)
             .groupBy(F.col("window.start").alias("window_start"), "system_component")
             .agg(F.count("*").alias("event_count"), F.count_if("is_error").alias("error_count"))
         )
-        totals = add_to_totals(self.periods, batch_id, counted)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        totals = add_to_totals(self.periods, batch_id, batch)
         rate = percent("error_count", "event_count")
         self.periods.commit(batch_id, totals.withColumn("error_rate_pct", rate))
 
@@ -70,17 +72,18 @@ class ComponentErrors(UpsertJob):
         return self.periods.read()
 
 
-class LogMatch(UpsertJob):
+class LogMatch(StatefulJob):
     """Keeps, for each payment attempt, the first closing event within five seconds, if any.
 
     A stream-to-stream join would pair every attempt of a payment with every one of its events, and
     could not report an unconfirmed attempt without a watermark. Instead, both streams are folded
-    into five-second cells of each payment, so a payment that is logged all year spreads over many
+    into half-minute cells of each payment, so a payment that is logged all year spreads over many
     cells. Whenever either side changes a cell, its attempts are judged again.
     """
 
     inputs = ("bronze_transaction", "bronze_log")
     deadline = timedelta(seconds=5)
+    cell_length = timedelta(seconds=30)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -95,49 +98,52 @@ class LogMatch(UpsertJob):
     def changes(self, payments: DataFrame, logs: DataFrame) -> DataFrame:
         attempts = payments.select(
             "transaction_id",
-            floor_time("transaction_date", self.deadline).alias("cell"),
+            floor_time("transaction_date", self.cell_length).alias("cell"),
             "transaction_date",
         )
-        # An event can confirm attempts in its own cell and in the one before.
-        cell = floor_time("event_time", self.deadline)
+        # An event early in its cell can also confirm attempts in the cell before.
+        time = F.col("event_time")
+        cells = [floor_time(moment, self.cell_length) for moment in (time, time - self.deadline)]
         events = (
             standardize_logs(logs)
             .where(F.col("event_type").isin(*domain.CLOSING_EVENT_TYPES.values()))
-            .withColumn("cell", F.explode(F.array(cell, cell - self.deadline)))
+            .withColumn("cell", F.explode(F.array_distinct(F.array(*cells))))
             .select("transaction_id", "cell", "event_time")
         )
-        time = F.col("event_time")
-        inside = time < F.col("cell") + self.deadline
         return (
             union_all([attempts, events])
             .dropna(subset=["transaction_id", "cell"])
             .groupBy("transaction_id", "cell")
-            # The sets hold different instants within one cell, so its length bounds their size.
+            # The sets hold different instants of one cell, so its length bounds their size.
             .agg(
                 F.collect_set("transaction_date").alias("attempts"),
-                F.collect_set(F.when(inside, time)).alias("events"),
-                F.min(F.when(~inside, time)).alias("first_event_after"),
+                F.collect_set("event_time").alias("events"),
             )
             .where(F.size("attempts") > 0)
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cell = ["transaction_id", "cell"]
-        attempts = batch.select(*cell, F.explode("attempts").alias("transaction_date"))
-        all_events = F.array_append("events", F.col("first_event_after"))
-        events = batch.select(*cell, F.explode(all_events).alias("event_time")).dropna()
-        from_then_on = Window.partitionBy(*cell).orderBy(
-            F.coalesce("transaction_date", "event_time").desc()
-        )
-        in_time = F.col("next_event") <= F.col("transaction_date") + self.deadline
-        judged = (
-            union_all([attempts, events])
-            .withColumn("next_event", F.min("event_time").over(from_then_on))
-            .where(F.isnotnull("transaction_date"))
-            .withColumn("confirmed_at", F.when(in_time, F.col("next_event")))
-            .withColumn("confirmed", F.isnotnull("confirmed_at"))
+    def digest(self, batch: DataFrame) -> DataFrame:
+        timeline = batch.select(
+            "transaction_id",
+            "cell",
+            F.size("attempts").alias("attempt_count"),
+            F.concat("attempts", "events").alias("times"),
+        ).select("*", F.posexplode("times").alias("position", "time"))
+        time, is_attempt = F.col("time"), F.col("position") < F.col("attempt_count")
+        from_then_on = Window.partitionBy("transaction_id", "cell").orderBy(time.desc())
+        in_time = F.col("next_event") <= time + self.deadline
+        return (
+            timeline.withColumn("next_event", F.min(F.when(~is_attempt, time)).over(from_then_on))
+            .where(is_attempt)
+            .select(
+                "transaction_id",
+                time.alias("transaction_date"),
+                F.when(in_time, F.col("next_event")).alias("confirmed_at"),
+            )
         )
-        self.attempts.commit(batch_id, judged)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.attempts.commit(batch_id, batch.withColumn("confirmed", F.isnotnull("confirmed_at")))
 
     def result(self) -> DataFrame:
         return self.attempts.read()

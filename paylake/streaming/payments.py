@@ -16,10 +16,10 @@ from paylake.reports.dashboard import kpi_columns
 from paylake.silver.customers import is_high_risk
 from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources.keyed_table import KeyedTable
-from paylake.streaming.job import UpsertJob, first_seen
+from paylake.streaming.job import StatefulJob, UpsertJob, first_seen
 
 
-class CleanTransactions(UpsertJob):
+class CleanTransactions(StatefulJob):
     """Keeps the clean and the reject table of payments current.
 
     The stream's state holds each payment's newest version, so a batch reads no stored table.
@@ -42,7 +42,7 @@ class CleanTransactions(UpsertJob):
 
 
 class HourlyKpis(UpsertJob):
-    """Keeps the headline figures of each clock hour, taking back what a superseded version added."""
+    """Keeps the headline figures of each clock hour, taking superseded versions back out."""
 
     inputs = ("bronze_transaction",)
 
@@ -82,7 +82,7 @@ class FraudBands(UpsertJob):
         return self.bands.read()
 
 
-class FraudAlerts(UpsertJob):
+class FraudAlerts(StatefulJob):
     """Raises one alert, never withdrawn, when any valid version of a payment reports fraud."""
 
     inputs = ("bronze_transaction",)

@@ -15,7 +15,7 @@ from paylake.streaming.sessions import CustomerSessions
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream log rows into a bronze table across restarts, and count what each load date brought."""
+    """Stream log rows into a bronze table across restarts, and count them by load date."""
     return daily_log_loads(replay(LogIngest(spark, _folder(spark)), Layers(spark, data_dir)))
 
 

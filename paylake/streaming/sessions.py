@@ -33,6 +33,7 @@ class CustomerSessions(UpsertJob):
             ["customer_id", "session_start"],
             "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
             "attempts bigint",
+            find_by=["customer_id"],
         )
 
     def changes(self, payments: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ class CustomerSessions(UpsertJob):
             F.min("transaction_date").alias("session_start"),
             F.max("transaction_date").alias("session_end"),
         )
-        stored = self.sessions.find(arrived.select("customer_id"), before=batch_id)
+        stored = self.sessions.find(arrived, before=batch_id)
         with persisted(self._changed_spans(union_all([arrived, stored]))) as spans:
             sessions = spans.where("opens").select("customer_id", "session.*")
             absorbed = spans.where("cell IS NULL AND session_start > session.session_start").select(
