@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paylake.silver.transactions import clean_transactions
 from paylake.sources.schemas import INPUT_SCHEMAS
@@ -89,6 +90,13 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def table_of(spark, columns, rows):
+    """Tuples as a DataFrame whose ``columns`` are given as DDL."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def clean_payments(spark, rows):
     return clean_transactions(frame(spark, "bronze_transaction", rows))
 
