@@ -34,6 +34,8 @@ ATTRIBUTES = (
 )
 
 _HOUR = timedelta(hours=1)
+# A cell is the finest slice of traffic, and a spell is one run of a segment's abnormal hours.
+_CELL = ["hour", *ATTRIBUTES]
 _SPELL = ["segment", "spell"]
 _MEASURES = ("payments", "failed", "failed_cents")
 # The test is tuned to spells in which the odds of failing are this many times the usual ones.
@@ -60,17 +62,20 @@ def failure_root_causes(
     """One row per episode: when it ran, the segment behind it and what it cost.
 
     A cause names up to ``depth`` attributes, and the others are null. ``evidence`` is the log
-    likelihood ratio against business as usual, less a cost for each attribute named.
+    likelihood ratio against business as usual, less a cost for each attribute named. No payment
+    counts in two episodes.
     """
     hour = floor_time("transaction_date", _HOUR).alias("hour")
-    cells = scratch.spill(tally(traffic, hour, *ATTRIBUTES).select("hour", *ATTRIBUTES, *_MEASURES))
-    spells = _abnormal_spells(_hourly_rates(_in_each_segment(cells, depth)))
-    convincing = spells.where(F.col("evidence") >= least_evidence)
-    candidates = scratch.spill(_with_surge(convincing, cells))
+    cells = scratch.spill(tally(traffic, hour, *ATTRIBUTES).select(*_CELL, *_MEASURES))
+    segmented = _in_each_segment(cells, depth)
+    convincing = F.col("evidence") >= least_evidence
+    candidates = _with_surge(_abnormal_spells(segmented).where(convincing), cells)
+    claims = scratch.spill(segmented.join(candidates, ["segment", "hour"]))
     named = [F.concat(F.lit(f"{name}="), name) for name in ATTRIBUTES]
     excess = F.col("failed") - F.col("payments") * F.col("usual_rate")
     return (
-        _best_explanations(candidates, cells, depth)
+        _episodes(_settle(claims))
+        .where(convincing)
         .select(
             F.col("first_hour").alias("episode_start"),
             (F.col("last_hour") + _HOUR).alias("episode_end"),
@@ -98,109 +103,104 @@ def _in_each_segment(cells: DataFrame, depth: int) -> DataFrame:
     return repeated.withColumn("segment", F.xxhash64("mask", *_named_values().values()))
 
 
-def _named_values() -> dict[str, Column]:
-    return {
-        name: F.when(F.col("mask").bitwiseAND(1 << position) > 0, F.col(name))
-        for position, name in enumerate(ATTRIBUTES)
-    }
-
-
-def _hourly_rates(cells: DataFrame) -> DataFrame:
-    """Each segment's hourly totals, with its failures and smoothed failure rate over all time."""
-    always = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ever_failed = F.sum("failed").over(always)
-    usual_rate = (ever_failed + 1) / (F.sum("payments").over(always) + 2)
-    hours = cells.groupBy("segment", "mask", "hour").agg(*_sums())
-    return hours.withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
-
-
-def _abnormal_spells(hours: DataFrame) -> DataFrame:
+def _abnormal_spells(segmented: DataFrame) -> DataFrame:
     """Each segment's runs of hours in which an outage is likelier than business as usual."""
     forwards = Window.partitionBy("segment").orderBy("hour")
-    backwards = _backwards()
-    gain = F.col("failed") * log(_ODDS_RATIO) - F.col("payments") * F.log1p(
-        F.col("usual_rate") * (_ODDS_RATIO - 1)
-    )
-    # A cumulative sum stays raised for a while after an outage ends, and when run backwards, before
-    # it starts. The outage is where both are raised.
+    backwards = Window.partitionBy("segment").orderBy(F.desc("hour"))
+    always = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ever_failed = F.sum("failed").over(always)
+    usual_rate = (ever_failed + 1) / (F.sum("payments").over(always) + 2)
+    # A cumulative sum stays raised for a while after an outage ends and, when run backwards,
+    # before it starts. The outage is where both are raised.
     raised_forwards = F.col("ahead") > F.least(F.lit(0), F.min("ahead").over(forwards))
     raised_backwards = F.col("behind") > F.least(F.lit(0), F.min("behind").over(backwards))
     return (
-        hours.withColumn("gain", gain)
-        .withColumn("behind", F.sum("gain").over(backwards))
+        segmented.groupBy("segment", "mask", "hour")
+        .agg(*_sums())
+        .withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
+        .withColumn("behind", F.sum(_gain()).over(backwards))
         .withColumn("raised", raised_backwards)
-        .withColumn("ahead", F.sum("gain").over(forwards))
+        .withColumn("ahead", F.sum(_gain()).over(forwards))
         .withColumn("abnormal", F.col("raised") & raised_forwards)
         .withColumn("spell", F.count_if(~F.col("abnormal")).over(forwards))
         .where("abnormal")
-        .groupBy("mask", "segment", "spell", "ever_failed", "usual_rate")
-        .agg(
-            F.min("hour").alias("first_hour"),
-            F.max("hour").alias("last_hour"),
-            *_sums(),
-            (F.sum("gain") - _naming_cost()).alias("evidence"),
-        )
+        .groupBy(*_SPELL, "mask", "ever_failed", "usual_rate")
+        .agg(*_spell_totals())
     )
 
 
-def _with_surge(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``surge``: the evidence that a candidate has too many failures for its hours' traffic.
+def _with_surge(spells: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each hour of each spell, with the spell's ``surge``: how far its failures exceed its traffic.
 
     Rates alone cannot tell causes apart. A payment is put down to the component where it ended, so
-    a broken component draws in failures, even one whose failure rate is always high.
+    a broken component draws in failures, even one whose failure rate is always high. The surge
+    therefore compares the count of failures with that expected from *all* traffic in those hours.
     """
     all_payments = cells.select(F.sum("payments")).scalar()
     hours = cells.groupBy("hour").agg(F.sum("payments").alias("traffic"))
     failed, expected = F.col("failed"), F.col("traffic") / all_payments * F.col("ever_failed")
     surge = F.when(failed > expected, failed * F.log(failed / expected) - failed + expected)
     return (
-        candidates.withColumn("hour", _each_hour())
+        spells.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour", F.lit(_HOUR))))
         .join(hours, "hour")
-        .groupBy(*candidates.columns)
-        .agg(F.sum("traffic").alias("traffic"))
+        .withColumn("traffic", F.sum("traffic").over(Window.partitionBy(*_SPELL)))
         .withColumn("surge", surge.otherwise(0.0) - _naming_cost())
+        .select(*_SPELL, "hour", "usual_rate", "surge", failed.alias("claimed"))
     )
 
 
-def _best_explanations(candidates: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
-    """The candidates whose failures are mostly not explained by a greater surge.
+def _settle(claims: DataFrame) -> DataFrame:
+    """Choose the spells that explain the claimed cells, and give each cell to one of them.
 
-    Each cell's failures go to the greatest surge that claims them. Candidates that win most of
-    their claims are accepted, and the cells that those leave over are contested again. There are
-    about as many passes as there are outages at one time.
+    A cell goes to the greatest surge that claims it. Spells that win most of their failures are
+    accepted, and the cells that those leave over are contested again. There are about as many
+    passes as there are outages at one time.
     """
-    cell = ["hour", *ATTRIBUTES]
-    covered = candidates.select(
-        *_SPELL, "surge", F.col("failed").alias("claimed"), _each_hour().alias("hour")
-    )
-    claims = scratch.spill(
-        _in_each_segment(cells.where("failed > 0"), depth).join(covered, ["segment", "hour"])
-    )
-    accepted = []
-    while not accepted or not claims.isEmpty():
-        won = first_per_key(claims, cell, [F.desc("surge"), F.asc("mask")])
-        accepted.append(scratch.spill(_holding_most(won)))
-        left_over = orphans(claims, matching(claims, accepted[-1], _SPELL), cell)
-        claims = scratch.spill(matching(left_over, _holding_most(left_over), _SPELL))
-    return candidates.join(union_all(accepted), _SPELL)
+    accepted, contested = [], claims
+    while not accepted or not contested.isEmpty():
+        accepted.append(scratch.spill(_holding_most(_strongest(contested))))
+        left_over = orphans(contested, matching(contested, accepted[-1], _SPELL), _CELL)
+        contested = scratch.spill(matching(left_over, _holding_most(left_over), _SPELL))
+    return _strongest(matching(claims, union_all(accepted), _SPELL))
+
+
+def _strongest(claims: DataFrame) -> DataFrame:
+    return first_per_key(claims, _CELL, [F.desc("surge"), F.asc("mask")])
 
 
 def _holding_most(claims: DataFrame) -> DataFrame:
-    """The spells that these claims give two thirds of their failures, with their named values."""
+    """The spells to which these claims give at least two thirds of their failures."""
+    held = claims.groupBy(*_SPELL, "claimed").agg(F.sum("failed").alias("held"))
+    return held.where("held * 3 >= claimed * 2")
+
+
+def _episodes(owned: DataFrame) -> DataFrame:
+    """Total each spell's own cells, without outer hours that only another outage made abnormal."""
+    episode = [*_SPELL, "mask", "usual_rate", *ATTRIBUTES]
+    spell, bad_hour = Window.partitionBy(*_SPELL), F.when(_gain() > 0, F.col("hour"))
+    inside = F.col("hour").between(F.min(bad_hour).over(spell), F.max(bad_hour).over(spell))
     return (
-        claims.withColumns(_named_values())
-        .groupBy(*_SPELL, "claimed", *ATTRIBUTES)
-        .agg(F.sum("failed").alias("held"))
-        .where("held * 3 >= claimed * 2")
+        owned.withColumns(_named_values())
+        .groupBy(*episode, "hour")
+        .agg(*_sums())
+        .withColumn("inside", inside)
+        .where("inside")
+        .groupBy(*episode)
+        .agg(*_spell_totals())
     )
 
 
-def _backwards() -> WindowSpec:
-    return Window.partitionBy("segment").orderBy(F.desc("hour"))
+def _named_values() -> dict[str, Column]:
+    return {
+        name: F.when(F.col("mask").bitwiseAND(1 << position) > 0, F.col(name))
+        for position, name in enumerate(ATTRIBUTES)
+    }
 
 
-def _each_hour() -> Column:
-    return F.explode(F.sequence("first_hour", "last_hour", F.lit(_HOUR)))
+def _gain() -> Column:
+    """The log likelihood ratio of an outage against business as usual, for one row of totals."""
+    cost_per_payment = F.log1p(F.col("usual_rate") * (_ODDS_RATIO - 1))
+    return F.col("failed") * log(_ODDS_RATIO) - F.col("payments") * cost_per_payment
 
 
 def _naming_cost() -> Column:
@@ -209,3 +209,12 @@ def _naming_cost() -> Column:
 
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _MEASURES]
+
+
+def _spell_totals() -> list[Column]:
+    return [
+        F.min("hour").alias("first_hour"),
+        F.max("hour").alias("last_hour"),
+        (F.sum(_gain()) - _naming_cost()).alias("evidence"),
+        *_sums(),
+    ]
