@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from paylake.catalog import named_queries
-from paylake.domain import DEFAULT_AS_OF, DEFAULT_LOOKBACK
+from paylake.domain import DEFAULT_AS_OF, DEFAULT_LOOKBACK, PAYMENT_METHODS
 from paylake.layers import Layers
 from paylake.session import create_session
-from paylake.sources.demo import DemoData
+from paylake.sources.demo import EVENTFUL_STATUSES, DemoData
 from paylake.sources.tables import Table
 from paylake.streaming import logs, payments, sessions
 from paylake.streaming.job import StreamJob
@@ -117,4 +117,7 @@ def _demo(options: argparse.Namespace) -> None:
         customer_count=options.customers,
         payment_count=options.payments,
         seed=options.seed,
+        merchant_offset=0,
+        payment_types=PAYMENT_METHODS,
+        status_weights=EVENTFUL_STATUSES,
     ).write(options.data_dir)

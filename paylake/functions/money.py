@@ -10,26 +10,36 @@ from pyspark.sql import functions as F
 from paylake.functions import ColumnOrName, as_column
 from paylake.functions.ratios import divide_half_up
 
-RATE_TYPE = "decimal(12,6)"
-SIGNED_CENTS_TYPE = "decimal(38,0)"
+_RATE_TYPE = "decimal(12,6)"
+_RATE_UNITS = 10**6
+# Below this, doubles hold whole numbers and their quotients by _RATE_UNITS exactly enough.
+_EXACT_PRODUCT_LIMIT = 1e15
 
-# An amount may have 25 digits if its product with a rate is to stay exact. Each scale keeps all 17
-# significant digits of a double over a range of sizes.
+# An amount may have 25 digits if its decimal product with a rate is to stay exact. Each scale
+# keeps all 17 significant digits of a double over one range of sizes.
 _AMOUNT_DIGITS = 25
 _AMOUNT_SCALES = (20, 12, 4)
 
 
 def convert(amount: ColumnOrName, rate: ColumnOrName) -> Column:
-    """The decimal product of an amount and a rate, rounded half-up to cents, as a double."""
-    amount, rate = as_column(amount), as_column(rate).cast(RATE_TYPE)
-    exact = [
-        F.when(
+    """The decimal product of an amount and a rate, rounded half-up to cents, as a double.
+
+    An ordinary amount in whole cents takes whole-number arithmetic. Only the others pay for
+    decimals, and those too large for any decimal are multiplied as doubles.
+    """
+    amount, rate = as_column(amount), as_column(rate).cast(_RATE_TYPE)
+    cents = to_cents(amount)
+    product = cents * F.rint(rate.cast("double") * _RATE_UNITS)
+    converted = F.when(
+        (cents / 100 == amount) & product.between(0, _EXACT_PRODUCT_LIMIT),
+        F.floor((product + _RATE_UNITS / 2) / _RATE_UNITS) / 100,
+    )
+    for scale in _AMOUNT_SCALES:
+        converted = converted.when(
             F.abs(amount) < 10.0 ** (_AMOUNT_DIGITS - scale),
             F.round(amount.cast(f"decimal({_AMOUNT_DIGITS},{scale})") * rate, 2).cast("double"),
         )
-        for scale in _AMOUNT_SCALES
-    ]
-    return F.coalesce(*exact, amount * rate)
+    return converted.otherwise(amount * rate)
 
 
 def to_cents(amount: ColumnOrName) -> Column:
@@ -45,7 +55,7 @@ def to_signed_cents(amount: ColumnOrName) -> Column:
 
     In a double, a huge amount that is added and later taken back would erase the small ones.
     """
-    return to_cents(amount).cast(SIGNED_CENTS_TYPE)
+    return to_cents(amount).cast("decimal(38,0)")
 
 
 def from_cents(cents: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from paylake.functions.money import from_cents, to_signed_cents
 from paylake.gold.measures import contributions
 from paylake.gold.star import DATE_KEY
 from paylake.incremental.ledger import REPLACED, VersionLedger
-from paylake.operators.frames import empty_frame
+from paylake.operators.frames import empty_frame, persisted
 from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources import schemas
 from paylake.sources.keyed_table import KeyedTable
@@ -41,8 +41,9 @@ class PaymentTotals:
         for version in range(self.table.next_version, latest + 1):
             newest = self.ledger.changes(version)
             signed = _signed(newest, 1).union(_signed(newest.select(f"{REPLACED}.*"), -1))
-            totals = add_to_totals(self.table, version, self._add_up(signed))
-            self.table.commit(version, totals, deleted=F.col("payments") == 0)
+            with persisted(self._add_up(signed), now=True) as differences:
+                totals = add_to_totals(self.table, version, differences)
+                self.table.commit(version, totals, deleted=F.col("payments") == 0)
         return latest
 
     def _add_up(self, signed: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ _HOUR = timedelta(hours=1)
 # A cell is the finest slice of traffic, and a spell is one run of a segment's abnormal hours.
 _CELL = ["hour", *ATTRIBUTES]
 _SPELL = ["segment", "spell"]
+_BASELINE = ("usual_rate", "dispersion")
 _MEASURES = ("payments", "failed", "failed_cents")
 # The test is tuned to spells in which the odds of failing are this many times the usual ones.
 _ODDS_RATIO = 6.0
@@ -63,13 +64,13 @@ def failure_root_causes(
 
     A cause names up to ``depth`` attributes, and the others are null. ``evidence`` is the log
     likelihood ratio against business as usual, less a cost for each attribute named. No payment
-    counts in two episodes.
+    counts in two episodes. What is usual is learned from ``traffic``, which should span weeks.
     """
     hour = floor_time("transaction_date", _HOUR).alias("hour")
     cells = scratch.spill(tally(traffic, hour, *ATTRIBUTES).select(*_CELL, *_MEASURES))
     segmented = _in_each_segment(cells, depth)
     convincing = F.col("evidence") >= least_evidence
-    candidates = _with_surge(_abnormal_spells(segmented).where(convincing), cells)
+    candidates = scratch.spill(_with_surge(_abnormal_spells(segmented).where(convincing), cells))
     claims = scratch.spill(segmented.join(candidates, ["segment", "hour"]))
     named = [F.concat(F.lit(f"{name}="), name) for name in ATTRIBUTES]
     excess = F.col("failed") - F.col("payments") * F.col("usual_rate")
@@ -110,6 +111,10 @@ def _abnormal_spells(segmented: DataFrame) -> DataFrame:
     always = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ever_failed = F.sum("failed").over(always)
     usual_rate = (ever_failed + 1) / (F.sum("payments").over(always) + 2)
+    # Retries and bursts make failures come in clumps. Evidence is discounted by how much more the
+    # segment's hours vary than they would if payments failed independently.
+    expected = F.col("payments") * F.col("usual_rate")
+    deviation = (F.col("failed") - expected) ** 2 / (expected * (1 - F.col("usual_rate")))
     # A cumulative sum stays raised for a while after an outage ends and, when run backwards,
     # before it starts. The outage is where both are raised.
     raised_forwards = F.col("ahead") > F.least(F.lit(0), F.min("ahead").over(forwards))
@@ -118,13 +123,14 @@ def _abnormal_spells(segmented: DataFrame) -> DataFrame:
         segmented.groupBy("segment", "mask", "hour")
         .agg(*_sums())
         .withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
+        .withColumn("dispersion", F.greatest(F.lit(1.0), F.avg(deviation).over(always)))
         .withColumn("behind", F.sum(_gain()).over(backwards))
         .withColumn("raised", raised_backwards)
         .withColumn("ahead", F.sum(_gain()).over(forwards))
         .withColumn("abnormal", F.col("raised") & raised_forwards)
         .withColumn("spell", F.count_if(~F.col("abnormal")).over(forwards))
         .where("abnormal")
-        .groupBy(*_SPELL, "mask", "ever_failed", "usual_rate")
+        .groupBy(*_SPELL, "mask", "ever_failed", *_BASELINE)
         .agg(*_spell_totals())
     )
 
@@ -145,7 +151,7 @@ def _with_surge(spells: DataFrame, cells: DataFrame) -> DataFrame:
         .join(hours, "hour")
         .withColumn("traffic", F.sum("traffic").over(Window.partitionBy(*_SPELL)))
         .withColumn("surge", surge.otherwise(0.0) - _naming_cost())
-        .select(*_SPELL, "hour", "usual_rate", "surge", failed.alias("claimed"))
+        .select(*_SPELL, "hour", *_BASELINE, "surge", failed.alias("claimed"))
     )
 
 
@@ -176,7 +182,7 @@ def _holding_most(claims: DataFrame) -> DataFrame:
 
 def _episodes(owned: DataFrame) -> DataFrame:
     """Total each spell's own cells, without outer hours that only another outage made abnormal."""
-    episode = [*_SPELL, "mask", "usual_rate", *ATTRIBUTES]
+    episode = [*_SPELL, "mask", *_BASELINE, *ATTRIBUTES]
     spell, bad_hour = Window.partitionBy(*_SPELL), F.when(_gain() > 0, F.col("hour"))
     inside = F.col("hour").between(F.min(bad_hour).over(spell), F.max(bad_hour).over(spell))
     return (
@@ -200,7 +206,8 @@ def _named_values() -> dict[str, Column]:
 def _gain() -> Column:
     """The log likelihood ratio of an outage against business as usual, for one row of totals."""
     cost_per_payment = F.log1p(F.col("usual_rate") * (_ODDS_RATIO - 1))
-    return F.col("failed") * log(_ODDS_RATIO) - F.col("payments") * cost_per_payment
+    gain = F.col("failed") * log(_ODDS_RATIO) - F.col("payments") * cost_per_payment
+    return gain / F.col("dispersion")
 
 
 def _naming_cost() -> Column:

@@ -27,11 +27,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions in a block. Their lineage stays, so lost parts are recomputed."""
+def persisted(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
+    """Cache rows for the actions in a block. Their lineage stays, so lost parts are recomputed.
+
+    With ``now`` the cache is filled at once, so that joins are planned on its true size.
+    """
     with _CACHE_LOCK, using_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
+        if now:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,7 +1,7 @@
 """Named jobs that build or change a warehouse.
 
 Each writes to the warehouse in ``target``, or to a scratch one if none is given, and returns a
-report read from what it stored.
+report on what it stored. With a ``name``, tables are known to SQL as ``NAME_LAYER.TABLE``.
 """
 
 from datetime import date, datetime
@@ -20,25 +20,31 @@ from paylake.sources.inputs import read_input
 from paylake.sources.warehouse import Warehouse
 
 
-def bronze_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bronze_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
     """Replace the four bronze tables with the delivered inputs, and count their rows and ids."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, name)
     bronze.load_bronze(warehouse, data_dir)
     return counts.bronze_counts(Layers(spark, warehouse))
 
 
-def silver_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def silver_build(
+    spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
     """Rebuild, check and publish the silver layer, loading bronze first if it is missing."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, name)
     bronze.ensure_bronze(warehouse, data_dir)
     silver.store_silver(warehouse)
     silver.publish_silver(warehouse)
     return counts.silver_counts(Layers(spark, warehouse))
 
 
-def gold_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def gold_build(
+    spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
     """Rebuild, check and publish the star schema, building silver first if it is missing."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, name)
     if not all(map(warehouse.has, tables.SILVER)):
         bronze.ensure_bronze(warehouse, data_dir)
         silver.store_silver(warehouse)
@@ -54,13 +60,19 @@ def dashboard_refresh(
     as_of: date = DEFAULT_AS_OF,
     days: int = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    """Store all dashboard datasets for one lookback, and return its headline figures."""
+    """Store all dashboard datasets for one lookback, and return its headline figures.
+
+    They are computed from the gold tables as they are now: those stored in ``data_dir`` if it is a
+    warehouse, and otherwise those that its inputs give.
+    """
     return refresh_dashboard(Warehouse(spark, target), Layers(spark, data_dir), as_of, days)
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
     """Take delivered files through bronze, silver and gold to the reports, and count each table."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, name)
     refresh(warehouse, data_dir)
     return counts.warehouse_counts(warehouse)
 

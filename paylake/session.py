@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     # Joins depend on adaptive execution to split the partition of a dominant key.
     "spark.sql.adaptive.enabled": "true",

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from paylake.session import SHUFFLE_PARTITIONS
 from paylake.sources import files
 
 # A session setting: the size, in bytes, from which tables are bucketed. Below the default, a
@@ -29,7 +30,7 @@ class Buckets(NamedTuple):
         lie in their buckets.
         """
         threshold = int(spark.conf.get(THRESHOLD_SETTING, str(_DEFAULT_THRESHOLD)))
-        count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        count = int(spark.conf.get(SHUFFLE_PARTITIONS))
         allowed = count <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         large = sum(files.size(spark, folder) for folder in sources) >= threshold
         return cls(column, count) if allowed and large else None

@@ -22,16 +22,24 @@ from paylake.sources.inputs import input_path, with_load_time
 _COUNTRIES = ("US", "CA", "UK", "DE", "FR", "JP", "AU", "BR", "IN", "SG")
 _TRADING_NAMES = ("Harbour Grocer", "Lantern Books", "Northway Fuel", "Pebble Cafe", "Tern Travel")
 _BANKS = ("Alder Bank", "Birch Mutual", "Cedar Trust", "Dogwood Savings", "Elm Credit Union")
+# What some senders put in place of a payment method.
+_PAYMENT_KINDS = ("PURCHASE", "REFUND", "PREAUTH", "RECURRING")
+
+# Shares of each status in percent: of calm traffic, and of traffic with more to look at.
+CALM_STATUSES = dict(zip(domain.STATUSES, (85, 13.95, 1.0185, 0.0312, 0.0003)))
+EVENTFUL_STATUSES = dict(zip(domain.STATUSES, (85, 8, 4, 2, 1)))
 
 _FIRST_CUSTOMER_ID = 1_000_000
-_STATUS_WEIGHTS = dict(zip(domain.STATUSES, (85, 8, 4, 2, 1)))
 _RESENT_ONE_IN = 101
 _RESEND_DELAY = timedelta(seconds=3)
 
 
 @dataclass(frozen=True)
 class DemoData:
-    """Valid merchants, customers, payments and logs for the ``days`` up to ``load_time``."""
+    """Valid merchants, customers, payments and logs for the ``days`` up to ``load_time``.
+
+    Payments name merchants from number ``merchant_offset`` on, so that many payees are unknown.
+    """
 
     spark: SparkSession
     load_time: datetime = domain.DEFAULT_LOAD_TIME
@@ -40,8 +48,9 @@ class DemoData:
     payment_count: int = 50_000
     days: int = 30
     seed: int = 0
-    payment_types: Sequence[str] = domain.PAYMENT_METHODS
-    status_weights: Mapping[str, float] = field(default_factory=_STATUS_WEIGHTS.copy)
+    merchant_offset: int = 1
+    payment_types: Sequence[str] = _PAYMENT_KINDS
+    status_weights: Mapping[str, float] = field(default_factory=CALM_STATUSES.copy)
 
     def merchants(self) -> DataFrame:
         """One raw row per merchant."""
@@ -82,7 +91,7 @@ class DemoData:
     def payments(self) -> DataFrame:
         """One raw row per payment, and a second, slightly later one for about 1% of them."""
         draws = Draws("id", self.seed)
-        payee = draws.integer("payee", 0, self.merchant_count - 1)
+        payee = draws.integer("payee", 0, self.merchant_count - 1) + self.merchant_offset
         payer = draws.integer("payer", 0, self.customer_count - 1)
         age = F.make_dt_interval(mins=draws.integer("minutes", 0, self.days * 24 * 60).cast("int"))
         rows = self.spark.range(self.payment_count).withColumns(

@@ -90,7 +90,7 @@ class KeyedTable:
         return self._live(rows)
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows that match a row of ``wanted``."""
+        """Like :meth:`read`, but only the rows that match one of the distinct rows ``wanted``."""
         wanted = wanted.withColumn(_HASH, F.xxhash64(*self._find_by))
         parts = self._base_and_changes(before)
         found = union_all(_join(part, wanted, self._find_by, "left_semi") for part in parts)

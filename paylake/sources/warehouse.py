@@ -2,6 +2,7 @@
 
 import hashlib
 from threading import RLock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,20 @@ from paylake.sources.tables import Table
 class Warehouse:
     """Tables kept in ``ROOT/LAYER/TABLE`` and known to SQL as ``NAME_LAYER.TABLE``.
 
-    The files are the truth: a table that the catalog does not know is registered on first use, so
-    any session can open an existing warehouse. Without a ``root`` the warehouse lies in a scratch
-    folder that lasts as long as the application. Without a ``name`` one is derived from the root,
-    which keeps several warehouses in one catalog apart.
+    The files are the truth, so any session can open an existing warehouse, whatever its catalog
+    knows. Without a ``root`` the warehouse lies in a scratch folder that lasts as long as the
+    application. Without a ``name`` one is derived from the root, which keeps several warehouses in
+    one catalog apart.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         self.spark = spark
         self.root = files.qualify(spark, root or scratch.new_folder(spark, "warehouse"))
         self.name = name or f"paylake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        if not (self.name.isascii() and self.name.isidentifier()):
-            raise ValueError(f"a warehouse name takes letters, digits and '_', not {self.name!r}")
         self._catalog_lock = RLock()
+        self._namespaces: set[str] = set()
+        if name:
+            self._check_name()
 
     def path(self, table: Table) -> str:
         """The folder that holds a table."""
@@ -44,8 +46,11 @@ class Warehouse:
         return files.is_complete(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of a stored table."""
-        return self.spark.table(self._attach(table))
+        """The rows of a stored table. Only a bucketed one has to be registered for reading."""
+        path = self._finished_path(table)
+        if self._is_registered(table) or Buckets.noted_in(self.spark, path):
+            return self.spark.table(self._attach(table))
+        return self.spark.read.load(path, "parquet", INPUT_SCHEMAS.get(table.name))
 
     def read_view(self, view: Table) -> DataFrame:
         """The rows of a published view."""
@@ -53,9 +58,9 @@ class Warehouse:
 
     def forget_cached(self, table: Table) -> None:
         """Look at a table's files afresh, as another application may have changed them."""
-        identifier = self._attach(table)
-        self._find_partitions(identifier)
-        self.spark.catalog.refreshTable(identifier)
+        if self._is_registered(table):
+            self._find_partitions(self.identifier(table))
+            self.spark.catalog.refreshTable(self.identifier(table))
 
     def replace(
         self,
@@ -77,7 +82,7 @@ class Warehouse:
     def reload(self, table: Table, rows: DataFrame) -> None:
         """Empty a table and refill it by column name, keeping its definition."""
         ordered = rows.select(*self.read(table).columns)
-        _writer(ordered).insertInto(self.identifier(table), overwrite=True)
+        _writer(ordered).insertInto(self._attach(table), overwrite=True)
 
     def append(self, table: Table, rows: DataFrame, origin: str | None = None) -> None:
         """Add rows to a table, matching columns by name.
@@ -89,7 +94,7 @@ class Warehouse:
         if origin:
             columns.append(F.col(origin))
         _writer(rows.select(*columns)).mode("append").save(self.path(table))
-        self.spark.catalog.refreshTable(self.identifier(table))
+        self.spark.catalog.refreshTable(self._attach(table))
 
     def origins(self, table: Table, origin: StructType) -> DataFrame:
         """The origins that were appended along with a table's rows."""
@@ -106,25 +111,41 @@ class Warehouse:
         text = query.format(**{keyword: self._attach(table) for keyword, table in tables.items()})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {text}")
 
+    def _check_name(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"a warehouse name takes letters, digits and '_', not {self.name!r}")
+        for namespace in self.spark.catalog.listDatabases(f"{self.name}_*"):
+            owner, _, layer = namespace.name.rpartition("_")
+            folder = unquote(namespace.locationUri)
+            if owner == self.name.lower() and folder != f"{self.root}/{layer}":
+                raise ValueError(f"{namespace.name} already belongs to {folder}")
+
     def _create_namespace(self, layer: str) -> None:
         with self._catalog_lock:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION :folder",
-                args={"folder": f"{self.root}/{layer}"},
-            )
+            if layer not in self._namespaces:
+                self.spark.sql(
+                    f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION :folder",
+                    args={"folder": f"{self.root}/{layer}"},
+                )
+                self._namespaces.add(layer)
+
+    def _finished_path(self, table: Table) -> str:
+        if not self.has(table):
+            raise FileNotFoundError(f"no finished table in {self.path(table)}")
+        return self.path(table)
+
+    def _is_registered(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.identifier(table))
 
     def _attach(self, table: Table) -> str:
         """Make sure that the catalog knows a stored table, and return its identifier."""
-        if not self.has(table):
-            raise FileNotFoundError(f"no finished table in {self.path(table)}")
-        identifier = self.identifier(table)
         with self._catalog_lock:
-            if not self.spark.catalog.tableExists(identifier):
+            if not self._is_registered(table):
                 self._register(table)
-        return identifier
+        return self.identifier(table)
 
     def _register(self, table: Table) -> None:
-        identifier, path = self.identifier(table), self.path(table)
+        identifier, path = self.identifier(table), self._finished_path(table)
         self._create_namespace(table.layer)
         if buckets := Buckets.noted_in(self.spark, path):
             self.spark.sql(

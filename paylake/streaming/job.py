@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paylake.session import using_settings
+from paylake.session import SHUFFLE_PARTITIONS, using_settings
 from paylake.sources.inputs import input_path
 from paylake.sources.schemas import INPUT_SCHEMAS
 
@@ -20,6 +20,8 @@ _STATE_DEFAULTS = {
     # Counting state rows for the progress report costs an extra read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark skips a file that is over a week older than the newest that it has seen.
+_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -36,28 +38,35 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(
-        self, landing: str, every: str | None = None, bytes_per_batch: int = _BYTES_PER_BATCH
+        self,
+        landing: str,
+        every: str | None = None,
+        bytes_per_batch: int = _BYTES_PER_BATCH,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Follow the Parquet files that arrive under ``LANDING/INPUT.parquet`` for each input.
 
         With ``every``, such as ``"1 minute"``, the job runs until it is stopped. Without it, the
-        job works through the files that have landed and then stops by itself.
+        job works through the files that have landed and then stops by itself. The first start fixes
+        the ``state_partitions``, which default to the session's shuffle partitions.
         """
         streams = [
             self.spark.readStream.schema(INPUT_SCHEMAS[name])
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+            .options(maxBytesPerTrigger=bytes_per_batch, **_SOURCE_OPTIONS)
             .parquet(input_path(landing, name))
             for name in self.inputs
         ]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         state = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            state[SHUFFLE_PARTITIONS] = str(state_partitions)
         with using_settings(self.spark, state):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, landing: str) -> None:
+    def catch_up(self, landing: str, state_partitions: int | None = None) -> None:
         """Process the files that have landed since the last run, and wait for the job to stop."""
-        self.start(landing).awaitTermination()
+        self.start(landing, state_partitions=state_partitions).awaitTermination()
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:

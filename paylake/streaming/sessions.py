@@ -1,95 +1,125 @@
-"""Customer sessions: runs of payment attempts without a long pause."""
+"""Customer sessions: runs of payment attempts without a long pause.
+
+``session_window`` needs a watermark, and sends all of a customer's rows to one task. Here time is
+cut into *cells* as long as the allowed pause. All attempts in a cell belong to one session, so
+sessions are formed from cells, of which even the busiest customer has only 48 a day.
+
+A *visit* is one payment in one cell. Visits add up when sessions grow or unite, so a long session
+is never counted again. Only a payment whose versions have different dates can visit several cells;
+these few are tracked apart, and their repeat visits are taken off a session's count.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.times import floor_time
 from paylake.operators.frames import persisted, union_all
 from paylake.operators.joins import lookup
+from paylake.session import run_together
 from paylake.sources.keyed_table import KeyedTable
 from paylake.streaming.job import UpsertJob
 
-_VISITS = "customer_id bigint, cell timestamp_ntz, transaction_id string"
+_PAYMENT = ["customer_id", "transaction_id"]
+_CELL = ["customer_id", "cell"]
+_VISIT = [*_PAYMENT, "cell"]
+_SESSION = ["customer_id", "session_start"]
 
+_VISIT_SCHEMA = "customer_id bigint, transaction_id string, cell timestamp_ntz"
+_SESSION_SCHEMA = (
+    "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "attempts bigint, visits bigint"
+)
 
-class CustomerSessions(UpsertJob):
-    """Keeps each customer's sessions. A late attempt can lengthen a session or unite two.
 
-    ``session_window`` needs a watermark, and sends all of a customer's rows to one task. Here time
-    is cut into cells as long as the allowed pause. All attempts in a cell belong to one session, so
-    sessions are formed from cells, of which even the busiest customer has only 48 a day.
-    """
+class CustomerSessions(UpsertJob):
+    """Keeps each customer's sessions. A late attempt can lengthen a session or unite two."""
 
     inputs = ("bronze_transaction",)
     pause = timedelta(minutes=30)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = KeyedTable(
-            spark,
-            f"{folder}/sessions",
-            ["customer_id", "session_start"],
-            "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "attempts bigint",
-            find_by=["customer_id"],
-        )
+        customer = ["customer_id"]
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION, _SESSION_SCHEMA, customer)
+        self._visits = KeyedTable(spark, f"{folder}/visits", _VISIT, _VISIT_SCHEMA, _PAYMENT)
+        self._recurring = KeyedTable(spark, f"{folder}/recurring", _VISIT, _VISIT_SCHEMA)
 
     def changes(self, payments: DataFrame) -> DataFrame:
-        attempts = payments.select("customer_id", "transaction_id", "transaction_date").dropna()
+        attempts = payments.select(*_PAYMENT, "transaction_date").dropna()
         return attempts.withColumn("cell", floor_time("transaction_date", self.pause))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visits = self._record_visits(batch, batch_id)
-        arrived = batch.groupBy("customer_id", "cell").agg(
-            F.min("transaction_date").alias("session_start"),
-            F.max("transaction_date").alias("session_end"),
-        )
-        stored = self.sessions.find(arrived, before=batch_id)
-        with persisted(self._changed_spans(union_all([arrived, stored]))) as spans:
-            sessions = spans.where("opens").select("customer_id", "session.*")
-            absorbed = spans.where("cell IS NULL AND session_start > session.session_start").select(
-                "customer_id", "session_start"
+        with persisted(self._visits_of_payments(batch, batch_id), now=True) as visits:
+            run_together(
+                self.spark,
+                lambda: self._visits.commit(batch_id, visits.where("is_new")),
+                lambda: self._recurring.commit(batch_id, visits.where("recurs")),
             )
-            rows = union_all([self._count_attempts(sessions, visits), absorbed])
-            self.sessions.commit(batch_id, rows, deleted=F.isnull("attempts"))
+            arrived = visits.where(F.isnotnull("session_start"))
+            cells = arrived.groupBy(*_CELL).agg(*_bounds(), F.count_if("is_new").alias("visits"))
+            stored = self.sessions.find(arrived.select("customer_id").distinct(), before=batch_id)
+            with persisted(self._join_up(union_all([cells, stored]))) as changed:
+                counted = self._with_attempts(changed)
+                self.sessions.commit(batch_id, counted, deleted=F.col("absorbed"))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("visits")
 
-    def _record_visits(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Note which payments each cell of the batch holds, and return all such notes so far."""
-        visits = batch.select("customer_id", "cell", "transaction_id").distinct()
-        visits.write.parquet(f"{self.folder}/visits/batch={batch_id}", mode="overwrite")
-        return self.spark.read.schema(_VISITS).parquet(f"{self.folder}/visits")
+    def _visits_of_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """All visits, old and new, of the batch's payments. Those in the batch have time bounds."""
+        arrived = batch.withColumns(
+            dict.fromkeys(("session_start", "session_end"), F.col("transaction_date"))
+        )
+        known = self._visits.find(batch.select(*_PAYMENT).distinct(), before=batch_id)
+        return (
+            union_all([arrived, known])
+            .groupBy(*_VISIT)
+            .agg(*_bounds(), F.every(F.isnotnull("transaction_date")).alias("is_new"))
+            .withColumn("recurs", F.count("*").over(Window.partitionBy(*_PAYMENT)) > 1)
+        )
 
-    def _changed_spans(self, spans: DataFrame) -> DataFrame:
-        """Join up new cells and stored sessions; keep the parts of each session with a new cell.
+    def _join_up(self, spans: DataFrame) -> DataFrame:
+        """Merge arrived cells with stored sessions, which have no ``cell``.
 
-        Each part gets the bounds of its whole ``session``, and the first part ``opens`` it.
+        Gives each session that holds an arrived cell, and the stored ones that it ``absorbed``.
         """
         in_order = Window.partitionBy("customer_id").orderBy("session_start", "cell")
         reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(F.col("session_start") > reach + self.pause, F.lit(True))
+        absorbed = (F.col("session_start") <= reach + self.pause).eqNullSafe(True)
         session = Window.partitionBy("customer_id", "number")
-        bounds = F.struct(
-            F.min("session_start").over(session).alias("session_start"),
-            F.max("session_end").over(session).alias("session_end"),
-        )
+        whole_session = {
+            "session_end": F.max("session_end").over(session),
+            "visits": F.sum("visits").over(session),
+            "arrived_cells": F.count("cell").over(session),
+        }
         return (
-            spans.withColumn("opens", opens)
-            .withColumn("number", F.count_if("opens").over(in_order))
-            .withColumns({"session": bounds, "new_cells": F.count("cell").over(session)})
-            .where("new_cells > 0")
+            spans.withColumn("absorbed", absorbed)
+            .withColumn("number", F.count_if(~F.col("absorbed")).over(in_order))
+            .withColumns(whole_session)
+            .where("arrived_cells > 0 AND (NOT absorbed OR cell IS NULL)")
+            .select(*_SESSION, "session_end", "visits", "absorbed")
         )
 
-    def _count_attempts(self, sessions: DataFrame, visits: DataFrame) -> DataFrame:
-        """Count each session's different payments. One payment can lie in several of its cells."""
-        first_cell = floor_time("session_start", self.pause)
-        cell = F.explode(F.sequence(first_cell, "session_end", F.lit(self.pause)))
-        return (
-            lookup(visits, sessions.withColumn("cell", cell), ["customer_id", "cell"], "inner")
-            .groupBy(*sessions.columns)
-            .agg(F.count_distinct("transaction_id").alias("attempts"))
+    def _with_attempts(self, changed: DataFrame) -> DataFrame:
+        """Add each session's ``attempts``: its visits, less repeat visits of one payment."""
+        first, last = (floor_time(bound, self.pause) for bound in ("session_start", "session_end"))
+        cells = changed.where(~F.col("absorbed") & (first < last)).select(
+            *_SESSION, F.explode(F.sequence(first, last, F.lit(self.pause))).alias("cell")
         )
+        # Spark underestimates exploded rows, so the hint keeps it from broadcasting them.
+        repeats = (
+            lookup(self._recurring.read(), cells.hint("merge"), _CELL, "inner")
+            .groupBy(*_SESSION)
+            .agg((F.count("*") - F.count_distinct("transaction_id")).alias("repeats"))
+        )
+        attempts = F.col("visits") - F.zeroifnull("repeats")
+        return changed.join(repeats, _SESSION, "left").withColumn("attempts", attempts)
+
+
+def _bounds() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    ]

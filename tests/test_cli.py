@@ -53,6 +53,12 @@ def test_demo_data_depends_on_the_seed_and_not_on_partitioning(spark):
     assert payments(0, 1) == payments(0, 7) != payments(1, 7)
 
 
+def test_by_default_one_payee_is_unknown(spark):
+    demo = DemoData(spark, merchant_count=10, payment_count=500)
+    unknown = demo.payments().join(demo.merchants(), "merchant_id", "left_anti")
+    assert set(tuples(unknown, "merchant_id")) == {("MER-000010",)}
+
+
 def test_a_stream_and_a_query_with_the_same_options_agree(spark, demo_dir, tmp_path):
     period = ["--as-of", "2025-06-15", "--days", "5"]
     main(["run", "customer_fraud_bands", demo_dir, "--output", str(tmp_path / "bands"), *period])

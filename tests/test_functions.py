@@ -14,6 +14,7 @@ from tests.compare import by_key, tuples
 from tests.rows import table_of
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
+whole_cents = st.integers(1, 10**12).map(lambda cents: cents / 100)
 
 
 def evaluate(spark, function, values, data_type="string"):
@@ -61,10 +62,11 @@ def test_long_ids_are_not_cut(spark):
 
 @few_examples
 @given(
-    amounts=st.lists(st.floats(1e-4, 1e15), min_size=50, max_size=50),
+    amounts=st.lists(st.floats(1e-4, 1e15) | whole_cents, min_size=100, max_size=100),
     rate=st.decimals("0.000001", "999999", places=6),
 )
 @example(amounts=[0.1, 0.3, 0.29999999999999993, 99999.99999999999, 1e5], rate=Decimal("1.65"))
+@example(amounts=[cents / 100 for cents in range(-50, 20_000)], rate=Decimal("1.53"))
 @example(amounts=[1.005, 0.004999999999999999, 5e-324], rate=Decimal(1))
 def test_conversion_is_the_decimal_product_rounded_half_up(spark, amounts, rate):
     with localcontext() as context:

@@ -55,11 +55,21 @@ def test_a_warehouse_opens_under_another_name_and_sees_outside_changes(spark, tm
     writer, reader = (Warehouse(spark, str(tmp_path), name) for name in ("writing", "reading"))
     writer.replace(PAIRS, table_of(spark, COLUMNS, [("a", 1), (None, 2)]), partition_by="key")
     assert by_key(reader.read(PAIRS), "key", "value") == {"a": 1, None: 2}
+    assert not spark.catalog.databaseExists("reading_bronze")
+    reader.publish_view(Table("bronze", "all_pairs"), "SELECT * FROM {pairs}", pairs=PAIRS)
+    assert spark.table("reading_bronze.all_pairs").count() == 2
     writer.replace(PAIRS, table_of(spark, COLUMNS, [("b", 3)]), partition_by="key")
     reader.forget_cached(PAIRS)
     assert by_key(spark.table("reading_bronze.pairs"), "key", "value") == {"b": 3}
 
 
+def test_a_name_cannot_stand_for_two_folders(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "the first"), "taken").replace(PAIRS, spark.range(1))
+    assert Warehouse(spark, str(tmp_path / "the first"), "taken").has(PAIRS)
+    with pytest.raises(ValueError, match="already belongs"):
+        Warehouse(spark, str(tmp_path / "the second"), "taken")
+
+
 def test_a_half_written_table_is_not_read(spark, tmp_path):
     (tmp_path / "bronze" / "pairs").mkdir(parents=True)
     pq.write_table(pa.table({"key": ["a"]}), tmp_path / "bronze" / "pairs" / "part-0.parquet")
