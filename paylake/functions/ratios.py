@@ -15,7 +15,7 @@ def divide_half_up(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     numerator, denominator = as_column(numerator), as_column(denominator)
     remainder = F.try_mod(numerator, denominator)
     rounds_up = (remainder * 2 >= denominator).cast("int")
-    return F.try_divide(numerator - remainder, denominator) + rounds_up
+    return F.rint(F.try_divide(numerator - remainder, denominator)) + rounds_up
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:

@@ -1,9 +1,7 @@
 -- Every raw payment row with its rank among the versions of its id and its outcome if it were
 -- the newest: CLEAN, a reject reason or DROPPED.
-WITH rates (known_currency, rate) AS (
-  VALUES ('USD', 1.53), ('EUR', 1.65), ('GBP', 1.90), ('JPY', 0.013), ('CAD', 1.12), ('AUD', 1.00)
-),
-statuses (known_status, failure_category) AS (
+-- uses: booking_rates
+WITH statuses (known_status, failure_category) AS (
   VALUES ('APPROVED', 'NONE'), ('DECLINED', 'DECLINED'), ('TIMED_OUT', 'TIMEOUT'),
     ('FRAUD_DETECTED', 'FRAUD'), ('ERROR', 'SYSTEM_ERROR')
 )
@@ -26,5 +24,5 @@ SELECT
     ELSE 'CLEAN'
   END AS outcome
 FROM bronze_transaction
-LEFT JOIN rates ON known_currency = regexp_replace(currency, '[^A-Z]', '', 'g')
+LEFT JOIN booking_rates ON known_currency = regexp_replace(currency, '[^A-Z]', '', 'g')
 LEFT JOIN statuses ON known_status = upper(trim(transaction_status, ' '))

@@ -3,6 +3,8 @@
 Every value is made up for the tests, and the malformed ones are malformed on purpose.
 """
 
+import csv
+import io
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
@@ -132,6 +134,17 @@ class _Maker:
             "load_timestamp": self.pick(_LOADS),
         }
 
+    def feed_line(self, line_id):
+        """A payment as a CSV line, which in half the cases gets one character wrong."""
+        buffer = io.StringIO()
+        quoting = self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(buffer, quoting=quoting).writerow(list(self.payment().values())[:-1])
+        line = buffer.getvalue().removesuffix("\r\n")
+        if self.random.random() < 0.5:
+            position = self.random.randrange(len(line))
+            line = line[:position] + self.random.choice(',"9 .-\n') + line[position + 1 :]
+        return {"line_id": line_id, "file_name": "a", "received_at": _LOADS[0], "raw_line": line}
+
     def many(self, make, count):
         """Rows from ``make``; a tenth come again unchanged, and a tenth in another load."""
         rows = [make() for _ in range(count)]
@@ -150,5 +163,6 @@ def awkward_inputs(seed=0):
         "bronze_log": maker.many(maker.log, 5000),
         "manual_transaction": maker.many(maker.payment, 300),
         "customer_intake": maker.many(maker.intake, 600),
+        "transaction_feed": list(map(maker.feed_line, range(1000))),
         "fx_quote": maker.many(maker.quote, 200),
     }

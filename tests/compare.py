@@ -42,7 +42,8 @@ def expected_rows(name, data_dir):
 
 def assert_matches_sql(rows, name, data_dir, ordered=False):
     """Check column names, types and every value against a cross-check statement."""
-    actual, expected = rows.toArrow(), expected_table(name, data_dir)
+    actual = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    expected = expected_table(name, data_dir)
     assert _columns(actual) == _columns(expected)
     actual_rows, wanted_rows = _tuples(actual), _tuples(expected)
     if not ordered:

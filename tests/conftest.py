@@ -24,14 +24,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
+@pytest.fixture(scope="session")
+def cluster_settings():
     """Plan small data like large data: keep all shuffle partitions and broadcast nothing."""
-    settings = {
+    return {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with using_settings(spark, settings):
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, cluster_settings):
+    with using_settings(spark, cluster_settings):
         yield
 
 

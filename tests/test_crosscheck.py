@@ -1,9 +1,12 @@
 """Every query that has cross-check SQL returns exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paylake.catalog import named_queries
 from paylake.crosscheck import statement_names
+from paylake.session import using_settings
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -31,24 +34,28 @@ SORTED = {
 }
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir, ordered=name in SORTED)
-
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def run(spark, request, cluster_settings):
+    """A data folder and the result of each selected query on it.
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_realistic_data(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+    The queries run side by side, since on small data each keeps only one core busy.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["run"] == request.param]
 
+    def result(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    settings = cluster_settings if request.param == "awkward_dir" else {}
+    with using_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        return data_dir, {name: pool.submit(result, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_inputs(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_result_matches_sql(run, name):
+    data_dir, results = run
+    assert_matches_sql(results[name].result(), name, data_dir, ordered=name in SORTED)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

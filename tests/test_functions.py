@@ -97,6 +97,12 @@ def test_percentages_round_half_up_from_the_exact_quotient(spark, pairs):
     assert tuples(rows, ratios.percent("part", "whole")) == exact
 
 
+def test_a_share_of_billions_still_has_two_decimals(spark):
+    cents = [(987_000_044_215.0, 2_615_262_438_301.0), (987e9, 987_000_000_017.0)]
+    rows = table_of(spark, "part double, whole double", cents)
+    assert tuples(rows, ratios.percent("part", "whole")) == [(37.74,), (100.0,)]
+
+
 def test_flooring_a_time_ignores_the_session_zone(spark):
     cases = {
         datetime(2024, 10, 6, 2, 30): datetime(2024, 10, 6, 2),
