@@ -42,7 +42,10 @@ class VersionOrder:
 
     @cached_property
     def precedence(self) -> Column:
-        """The order as one comparable value, which is least for the newest version."""
+        """The order as one struct, which is least for the newest version.
+
+        It also holds every column but the key under its own name.
+        """
         origin = F.lit("1970-01-01").cast("timestamp_ntz")
         parts = []
         for clock in map(F.col, self.clocks):
@@ -50,7 +53,7 @@ class VersionOrder:
             parts += [comes_last, origin - clock]
         for value in map(F.col, self._tie_breakers):
             parts += [value.isNull(), value]
-        return F.struct(*parts)
+        return F.struct(*parts, *self.clocks)
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """The newest version of each key."""
@@ -61,11 +64,11 @@ class VersionOrder:
 
         This is an aggregate and not a window, so it also runs on a stream.
         """
-        version = F.min_by(F.struct(*self.schema.names), self.precedence)
+        columns = [name if name == self.key else f"newest.{name}" for name in self.schema.names]
         return (
             rows.groupBy(self.key)
-            .agg(version.alias("newest"), F.count("*").alias("versions"))
-            .select("newest.*", "versions")
+            .agg(F.min(self.precedence).alias("newest"), F.count("*").alias("versions"))
+            .select(*columns, "versions")
         )
 
     @property

@@ -15,6 +15,7 @@ from paylake.operators.joins import lookup, matching
 from paylake.plans.silver import CUSTOMER_ENTITY, PAYMENT_ENTITY, Entity, clean_entity
 from paylake.silver.customers import type_intake
 from paylake.silver.transactions import TRANSACTIONS, transaction_rejects
+from paylake.sources import scratch
 from paylake.sources.inputs import with_load_time
 from paylake.sources.tables import REPLAYED_REJECTS
 from paylake.sources.warehouse import Warehouse
@@ -63,9 +64,16 @@ def replay_repaired_rejects(warehouse: Warehouse, load_time: datetime) -> DataFr
 
 
 def _count_versions(warehouse: Warehouse, entity: Entity, entered: DataFrame) -> DataFrame:
+    """Each entered id with its number of raw rows. Grouping, unlike a join, merges copies early."""
     key = entity.cleaner.key
-    rows = matching(warehouse.read(entity.raw), entered.select(key).distinct(), key)
-    return rows.groupBy(key).agg(F.count("*").alias("versions"))
+    stored = warehouse.read(entity.raw).select(key, F.lit(True).alias("stored"))
+    return scratch.spill(
+        stored.union(entered.select(key, F.lit(False)))
+        .groupBy(key)
+        .agg(F.count_if("stored").alias("versions"), F.every("stored").alias("untouched"))
+        .where("NOT untouched")
+        .drop("untouched")
+    )
 
 
 def _with_outcome(

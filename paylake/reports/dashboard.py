@@ -19,7 +19,6 @@ from paylake.functions.times import in_lookback
 from paylake.gold.measures import is_approved, roll_up, tally
 from paylake.gold.star import DATE_KEY, recent
 from paylake.operators.frames import union_all
-from paylake.operators.joins import lookup
 from paylake.reports.revenue import GAINED, LOST
 
 GRAINS = ("day", "week", "month")
@@ -110,9 +109,11 @@ def country_failure_ranking(period: DataFrame, customers: DataFrame) -> DataFram
         for name, status in _FAILURE_COLUMNS.items()
     ]
     return (
-        lookup(period, countries, "customer_id", "inner")
-        .groupBy("iso2")
+        period.groupBy("customer_id")
         .agg(F.count_if(~is_approved()).alias("failures"), *by_kind)
+        .join(countries, "customer_id")
+        .groupBy("iso2")
+        .agg(*[F.sum(name).alias(name) for name in ("failures", *_FAILURE_COLUMNS)])
         .withColumn("country_name", country_name("iso2"))
         .orderBy(F.desc("failures"), "iso2")
     )

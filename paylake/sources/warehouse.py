@@ -101,9 +101,12 @@ class Warehouse:
         return self.spark.read.schema(origin).parquet(self.path(table)).dropna()
 
     def create_if_missing(self, table: Table, schema: StructType) -> None:
-        """Create an empty table unless one is stored already."""
-        if not self.has(table):
-            self.replace(table, empty_frame(self.spark, schema))
+        """Create an empty table unless one is stored. Rows of an unfinished write are an error."""
+        if self.has(table):
+            return
+        if files.names(self.spark, self.path(table), prefix="part-"):
+            raise FileExistsError(f"{self.path(table)} holds a half-written table; load it again")
+        self.replace(table, empty_frame(self.spark, schema))
 
     def publish_view(self, view: Table, query: str, **tables: Table) -> None:
         """Create or replace a lasting view. ``query`` names each of ``tables`` as ``{keyword}``."""

@@ -65,12 +65,13 @@ def bucketed_root(spark, small_dir, tmp_path_factory):
     ("name", "joins"),
     [
         ("transactions_analytics", 2),
-        ("corridor_cube", 2),
         ("transaction_anomalies", 2),
         ("daily_country_volume", 1),
-        ("country_failure_ranking", 1),
-        ("issuer_mismatch_fraud", 1),
         ("risk_at_payment_time", 1),
+        # In these, some or all joins come after an aggregation, which leaves no skew to split.
+        ("corridor_cube", 1),
+        ("country_failure_ranking", 0),
+        ("issuer_mismatch_fraud", 0),
     ],
 )
 def test_a_dominant_party_is_split_over_tasks(spark, skewed_dir, name, joins):
@@ -84,6 +85,25 @@ def test_a_dominant_party_is_split_over_tasks(spark, skewed_dir, name, joins):
         assert final_plan(QUERIES[name](spark, skewed_dir)).count("skew=true") == joins
 
 
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("corridor_cube", "merchant_id"),
+        ("merchant_country_failures", "merchant_id"),
+        ("orphan_merchants", "merchant_id"),
+        ("gold_orphan_checks", "merchant_id"),
+        ("referential_integrity", "customer_id"),
+        ("country_failure_ranking", "customer_id"),
+        ("high_risk_customers", "customer_id"),
+        ("issuer_mismatch_fraud", "customer_id"),
+    ],
+)
+def test_totals_are_aggregated_by_party_before_the_join(spark, small_dir, name, key):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    first_input = re.search(rf"Join \[(coalesce\()?{key}.*?(FileScan|Reused)", plan, re.DOTALL)
+    assert f"HashAggregate(keys=[{key}" in first_input.group()
+
+
 def test_cleaning_shuffles_once_and_thins_out_copies_first(spark, small_dir):
     plan = final_plan(QUERIES["clean_transactions"](spark, small_dir))
     assert plan.count("Exchange") == 1

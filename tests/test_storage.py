@@ -70,11 +70,13 @@ def test_a_name_cannot_stand_for_two_folders(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "the second"), "taken")
 
 
-def test_a_half_written_table_is_not_read(spark, tmp_path):
+def test_a_half_written_table_is_neither_read_nor_silently_emptied(spark, tmp_path):
     (tmp_path / "bronze" / "pairs").mkdir(parents=True)
     pq.write_table(pa.table({"key": ["a"]}), tmp_path / "bronze" / "pairs" / "part-0.parquet")
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path)).read(PAIRS)
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).create_if_missing(PAIRS, spark.range(0).schema)
 
 
 @pytest.mark.parametrize("bucket_from", [0, 2**40], ids=["bucketed", "plain"])
