@@ -107,7 +107,9 @@ def _stream(options: argparse.Namespace) -> None:
         arguments += [options.as_of, options.days]
     elif job_type is payments.FraudAlerts:
         arguments += [layers.customers, layers.merchants]
-    job_type(*arguments).start(options.landing, options.every).awaitTermination()
+    job = job_type(*arguments)
+    job.start(options.landing, options.every).awaitTermination()
+    job.result().show(truncate=False)
 
 
 def _demo(options: argparse.Namespace) -> None:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from paylake.operators.joins import lookup, matching, orphans
 from paylake.sources import scratch
 
-# Peeling shortens a dangling chain by one edge per pass. After this many passes, whole chains are
-# removed at once, which takes more work but bounds the number of passes.
+# Peeling shortens a dangling chain by an edge or two per pass. After this many passes, whole chains
+# are removed at once, which takes more work but bounds the number of passes.
 _PASSES_BEFORE_CUTTING_CHAINS = 12
 _STEPS_PER_CHECKPOINT = 5
 
@@ -52,9 +52,10 @@ def two_core(edges: DataFrame) -> DataFrame:
     edges, size = _spill_and_count(edges)
     for number in count(1):
         cut_chains = number % _PASSES_BEFORE_CUTTING_CHAINS == 0
-        doomed = _dangling_chains(edges) if cut_chains else _degrees(edges).where("degree = 1")
+        chains = _dangling_chains(edges) if cut_chains else None
         kept = edges
         for end in ("src", "dst"):
+            doomed = chains if cut_chains else _degrees(kept).where("degree = 1")
             kept = orphans(kept, doomed.withColumnRenamed("node", end), end)
         edges, remaining = _spill_and_count(kept)
         if remaining in (0, size):

@@ -1,6 +1,6 @@
 """Creating a Spark session, and running work on one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -49,17 +50,18 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks leave no cores idle.
 
-    Waits for all of them, then raises the first failure, if any.
+    Waits for all of them, then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], object]) -> None:
+def for_each(
+    spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
     """Apply one action to all items with :func:`run_together`."""
-    run_together(spark, *[partial(action, item) for item in items])
+    return dict(zip(items, run_together(spark, *[partial(action, item) for item in items])))

@@ -6,7 +6,8 @@ latest change. Every so often the current rows are written out as a snapshot, wh
 number of folders to combine. A large snapshot is bucketed, so it is never shuffled again.
 
 A folder counts only once Spark has marked it complete, so a batch is applied wholly or not at all.
-Committed folders are never changed or removed, so every earlier version stays readable.
+Committed folders are never changed or removed here, so every earlier version stays readable. The
+current rows need only the latest snapshot and the changes after it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +53,7 @@ class KeyedTable:
         self._find_by = find_by or keys
         self._snapshot_every = snapshot_every
         self._store = Warehouse(spark, path)
-        self._next_version = 0
+        self._next_version = self._after_latest_snapshot()
 
     @property
     def next_version(self) -> int:
@@ -104,6 +105,11 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema.toNullable(), *_BOOKKEEPING])
 
+    def _after_latest_snapshot(self) -> int:
+        names = files.names(self.spark, f"{self._store.root}/{_SNAPSHOTS}", prefix="v")
+        versions = sorted((int(name[1:]) for name in names), reverse=True)
+        return next((version + 1 for version in versions if self._store.has(_snapshot(version))), 0)
+
     def _take_snapshot(self, version: int) -> None:
         folders = [self._store.path(part) for part in self._parts(version + 1)]
         buckets = Buckets.if_large(self.spark, _HASH, *folders)

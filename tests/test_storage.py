@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from shutil import copytree
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -101,6 +102,17 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path, buc
     }
 
 
+def test_the_latest_snapshot_and_later_changes_are_enough(spark, tmp_path):
+    whole = KeyedTable(spark, str(tmp_path / "whole"), ["id"], "id bigint", snapshot_every=2)
+    for version in range(4):
+        whole.commit(version, spark.range(version, version + 1))
+    for folder in ("snapshots/v0000000002", "changes/v0000000003"):
+        copytree(tmp_path / "whole" / folder, tmp_path / "recent" / folder)
+    recent = KeyedTable(spark, str(tmp_path / "recent"), ["id"], "id bigint", snapshot_every=2)
+    assert recent.next_version == 4
+    assert sorted_tuples(recent.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_version_is_committed_once_wholly_and_in_order(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS)
     table.commit(0, table_of(spark, COLUMNS, [("a", 1)]))
