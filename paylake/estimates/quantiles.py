@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paylake.functions.times import month_start, seconds_between
+from paylake.operators.joins import pair_up
 
 # An estimate is off by at most one part in this many of its group's ranks.
 _ACCURACY = 1000
@@ -23,7 +24,7 @@ def log_latency(payments: DataFrame, logs: DataFrame) -> DataFrame:
     A component whose clock runs behind gives negative times, which stay in.
     """
     groups = (
-        payments.join(logs, "transaction_id")
+        pair_up(payments, logs, "transaction_id")
         .withColumn("latency", seconds_between("transaction_date", "event_time"))
         .dropna(subset=["transaction_date", "event_time"])
         .groupBy("system_component", month_start("transaction_date").alias("month_start"))

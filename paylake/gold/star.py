@@ -14,7 +14,7 @@ MONTH_PARTITION = "transaction_month"
 # Written as SQL because the same text defines the lasting view. The log summary is joined first,
 # as it shares the fact's key. See paylake.operators.joins for why the other joins are null-safe.
 ANALYTICS_QUERY = """
-SELECT
+SELECT /*+ MERGE(log) */
   fact.transaction_id, transaction_date, transaction_date_key,
   customer.customer_id, customer_country, customer_age, risk_score AS customer_risk_score,
   uses_twofactor_auth, account_status AS customer_account_status,

@@ -21,7 +21,7 @@ from paylake.functions.text import fill_blank
 from paylake.functions.times import floor_time
 from paylake.gold.measures import dated, tally
 from paylake.operators.frames import union_all
-from paylake.operators.joins import lookup, matching, orphans
+from paylake.operators.joins import lookup, matching, orphans, pair_up
 from paylake.operators.versions import first_per_key
 from paylake.sources import scratch
 
@@ -51,7 +51,7 @@ def describe_traffic(
 ) -> DataFrame:
     """Dated payments with all :data:`ATTRIBUTES`; a missing one reads ``UNKNOWN``."""
     components = logs.select("transaction_id", "system_component")
-    traffic = dated(payments).join(components, "transaction_id", "left")
+    traffic = pair_up(dated(payments), components, "transaction_id", "left")
     traffic = lookup(traffic, customers.select("customer_id", "customer_country"), "customer_id")
     traffic = lookup(traffic, merchants.select("merchant_id", "merchant_country"), "merchant_id")
     return traffic.withColumns({name: fill_blank(name, "UNKNOWN") for name in ATTRIBUTES})

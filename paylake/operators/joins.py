@@ -1,12 +1,8 @@
-"""Joins of many rows to a table with one row per key.
+"""Joins that hold up on large and skewed data.
 
 None of them forces a broadcast, because every dimension grows with the business. Spark broadcasts
 a side whose size it finds to be small, and otherwise shuffles both sides and splits any partition
 that a dominant key has made too large.
-
-Spark can only split partitions of a shuffle that was made for the join itself, and it skips that
-shuffle for a side that has just been deduplicated or grouped by the same key. The null-safe
-comparison used here hashes differently from a plain key, so the join always gets its own shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +12,12 @@ Keys = str | list[str]
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
-    """Add the other columns of ``dimension`` to each of ``rows``. A null key matches a null key."""
+    """Add the other columns of ``dimension`` to each of ``rows``. A null key matches a null key.
+
+    Spark can only split partitions of a shuffle that was made for the join itself, and it skips
+    that shuffle for a side that has just been deduplicated or grouped by the same key. A null-safe
+    comparison hashes differently from a plain key, so this join always gets its own shuffle.
+    """
     names = [keys] if isinstance(keys, str) else keys
     renamed = {name: f"_other_{name}" for name in names}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
@@ -31,3 +32,12 @@ def matching(rows: DataFrame, parents: DataFrame, keys: Keys) -> DataFrame:
 def orphans(rows: DataFrame, parents: DataFrame, keys: Keys) -> DataFrame:
     """The ``rows`` whose key does not occur in ``parents``."""
     return lookup(rows, parents.select(keys), keys, "left_anti")
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables of similar size that each hold a key at most once.
+
+    After deduplication both are partitioned and sorted by the key, so merging them is nearly free.
+    The hint keeps Spark from broadcasting a side that only looks small because it compresses well.
+    """
+    return left.join(right.hint("merge"), key, how)

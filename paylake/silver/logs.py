@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake import domain
 from paylake.functions.text import conform, fill_blank, normalize_code
+from paylake.operators.joins import pair_up
 from paylake.operators.versions import VersionOrder
 from paylake.sources import schemas
 
@@ -44,9 +45,8 @@ def of_payments(per_payment: DataFrame, payments: DataFrame) -> DataFrame:
     This is an inner join on purpose. Spark may push a semi join below the step that reduces the
     logs to one row per payment, which would send all events of a noisy payment to one task.
     """
-    return per_payment.join(payments.select("transaction_id"), "transaction_id").select(
-        *per_payment.columns
-    )
+    paired = pair_up(per_payment, payments.select("transaction_id"), "transaction_id")
+    return paired.select(*per_payment.columns)
 
 
 def clean_logs(raw: DataFrame, payments: DataFrame) -> DataFrame:
