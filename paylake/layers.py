@@ -49,60 +49,75 @@ class Layers:
 
     @cached_property
     def raw_merchants(self) -> DataFrame:
+        """Every delivered merchant version."""
         return self.raw("bronze_merchant")
 
     @cached_property
     def raw_customers(self) -> DataFrame:
+        """Every delivered customer version."""
         return self.raw("bronze_customer")
 
     @cached_property
     def raw_payments(self) -> DataFrame:
+        """Every delivered payment version."""
         return self.raw("bronze_transaction")
 
     @cached_property
     def raw_logs(self) -> DataFrame:
+        """Every delivered log row."""
         return self.raw("bronze_log")
 
     @_stored_as(tables.SILVER_MERCHANT)
     def merchants(self) -> DataFrame:
+        """Clean merchants."""
         return clean_merchants(self.raw_merchants)
 
     @_stored_as(tables.SILVER_MERCHANT_REJECTS)
     def merchant_rejects(self) -> DataFrame:
+        """Rejected merchants, with their reasons."""
         return merchant_rejects(self.raw_merchants)
 
     @_stored_as(tables.SILVER_CUSTOMER)
     def customers(self) -> DataFrame:
+        """Clean customers."""
         return clean_customers(self.raw_customers)
 
     @_stored_as(tables.SILVER_CUSTOMER_REJECTS)
     def customer_rejects(self) -> DataFrame:
+        """Rejected customers, with their reasons."""
         return customer_rejects(self.raw_customers)
 
     @_stored_as(tables.SILVER_TRANSACTION)
     def payments(self) -> DataFrame:
+        """Clean payments."""
         return clean_transactions(self.raw_payments)
 
     @_stored_as(tables.SILVER_TRANSACTION_REJECTS)
     def payment_rejects(self) -> DataFrame:
+        """Rejected payments, with their reasons."""
         return transaction_rejects(self.raw_payments)
 
     @_stored_as(tables.SILVER_LOG)
     def logs(self) -> DataFrame:
+        """The latest event of each clean payment."""
         return clean_logs(self.raw_logs, self.payments)
 
     @_stored_as(tables.GOLD_MERCHANT)
     def dim_merchant(self) -> DataFrame:
+        """The merchant dimension."""
         return star.dim_merchant(self.merchants)
 
     @_stored_as(tables.GOLD_CUSTOMER)
     def dim_customer(self) -> DataFrame:
+        """The customer dimension."""
         return star.dim_customer(self.customers)
 
     @_stored_as(tables.GOLD_LOG_AGG)
     def dim_log_agg(self) -> DataFrame:
+        """The log summary of each payment."""
         return star.dim_log_agg(self.logs)
 
     @_stored_as(tables.GOLD_FACT)
     def fact(self) -> DataFrame:
+        """The fact table. Where it is stored, it also has its month partition as a column."""
         return star.fact_transactions(self.payments)

@@ -12,7 +12,7 @@ segment's hours.
 from datetime import timedelta
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paylake.functions.money import from_cents
@@ -33,12 +33,17 @@ ATTRIBUTES = (
     "payment_type",
 )
 
-_HOUR = timedelta(hours=1)
 # A cell is the finest slice of traffic, and a spell is one run of a segment's abnormal hours.
 _CELL = ["hour", *ATTRIBUTES]
 _SPELL = ["segment", "spell"]
 _BASELINE = ("usual_rate", "dispersion")
 _MEASURES = ("payments", "failed", "failed_cents")
+
+_HOUR = timedelta(hours=1)
+# A spell ends if its segment has no traffic for longer than this.
+_SILENCE = timedelta(days=1)
+# At least this share of a segment's hours is taken to be free of outages.
+_ORDINARY_HOURS = 0.95
 # The test is tuned to spells in which the odds of failing are this many times the usual ones.
 _ODDS_RATIO = 6.0
 # Evidence, in nats, that naming one more attribute has to add. It makes the simpler cause win
@@ -104,31 +109,43 @@ def _in_each_segment(cells: DataFrame, depth: int) -> DataFrame:
     return repeated.withColumn("segment", F.xxhash64("mask", *_named_values().values()))
 
 
-def _abnormal_spells(segmented: DataFrame) -> DataFrame:
-    """Each segment's runs of hours in which an outage is likelier than business as usual."""
-    forwards = Window.partitionBy("segment").orderBy("hour")
-    backwards = Window.partitionBy("segment").orderBy(F.desc("hour"))
-    always = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _with_baseline(segmented: DataFrame) -> DataFrame:
+    """Each segment's hourly totals, with its usual failure rate and ``dispersion`` over all time.
+
+    Retries and bursts make failures come in clumps. Dispersion is how much more the hours vary than
+    they would if payments failed independently. Extreme hours are clipped, so that an outage cannot
+    pass itself off as noise.
+    """
+    always = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ever_failed = F.sum("failed").over(always)
     usual_rate = (ever_failed + 1) / (F.sum("payments").over(always) + 2)
-    # Retries and bursts make failures come in clumps. Evidence is discounted by how much more the
-    # segment's hours vary than they would if payments failed independently.
     expected = F.col("payments") * F.col("usual_rate")
     deviation = (F.col("failed") - expected) ** 2 / (expected * (1 - F.col("usual_rate")))
+    extreme = F.percentile_approx(deviation, _ORDINARY_HOURS, accuracy=1000).over(always)
+    return (
+        segmented.groupBy("segment", "mask", "hour")
+        .agg(*_sums())
+        .withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
+        .withColumn("deviation", F.least(deviation, extreme))
+        .withColumn("dispersion", F.greatest(F.lit(1.0), F.avg("deviation").over(always)))
+    )
+
+
+def _abnormal_spells(segmented: DataFrame) -> DataFrame:
+    """Each segment's runs of hours in which an outage is likelier than business as usual."""
+    forwards, backwards = Window.partitionBy("segment").orderBy("hour"), _backwards()
     # A cumulative sum stays raised for a while after an outage ends and, when run backwards,
     # before it starts. The outage is where both are raised.
     raised_forwards = F.col("ahead") > F.least(F.lit(0), F.min("ahead").over(forwards))
     raised_backwards = F.col("behind") > F.least(F.lit(0), F.min("behind").over(backwards))
     return (
-        segmented.groupBy("segment", "mask", "hour")
-        .agg(*_sums())
-        .withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
-        .withColumn("dispersion", F.greatest(F.lit(1.0), F.avg(deviation).over(always)))
+        _with_baseline(segmented)
         .withColumn("behind", F.sum(_gain()).over(backwards))
         .withColumn("raised", raised_backwards)
         .withColumn("ahead", F.sum(_gain()).over(forwards))
         .withColumn("abnormal", F.col("raised") & raised_forwards)
-        .withColumn("spell", F.count_if(~F.col("abnormal")).over(forwards))
+        .withColumn("after_silence", F.col("hour") > F.lag("hour").over(forwards) + _SILENCE)
+        .withColumn("spell", F.count_if(~F.col("abnormal") | F.col("after_silence")).over(forwards))
         .where("abnormal")
         .groupBy(*_SPELL, "mask", "ever_failed", *_BASELINE)
         .agg(*_spell_totals())
@@ -196,6 +213,10 @@ def _episodes(owned: DataFrame) -> DataFrame:
     )
 
 
+def _backwards() -> WindowSpec:
+    return Window.partitionBy("segment").orderBy(F.desc("hour"))
+
+
 def _named_values() -> dict[str, Column]:
     return {
         name: F.when(F.col("mask").bitwiseAND(1 << position) > 0, F.col(name))

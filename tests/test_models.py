@@ -189,5 +189,19 @@ def test_planted_outages_are_found_and_named(spark, tmp_path):
     ]
 
 
+def test_a_wrongly_dated_failure_does_not_stretch_an_episode(spark, tmp_path):
+    times = [at(hours=hour) for hour in range(500) for _ in range(20)] + [datetime(1970, 1, 1)]
+    rows = [
+        payment(
+            str(number),
+            transaction_date=time,
+            transaction_status="ERROR" if time < at(hours=2) else "APPROVED",
+        )
+        for number, time in enumerate(times)
+    ]
+    episodes = failure_root_causes(spark, write_inputs(tmp_path, bronze_transaction=rows))
+    assert tuples(episodes, "episode_start", "episode_end") == [(at(), at(hours=2))]
+
+
 def test_failures_at_a_steady_rate_make_no_episode(spark, awkward_dir):
     assert failure_root_causes(spark, awkward_dir).isEmpty()
