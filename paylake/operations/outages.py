@@ -46,6 +46,8 @@ _SILENCE = timedelta(days=1)
 _ORDINARY_HOURS = 0.95
 # The test is tuned to spells in which the odds of failing are this many times the usual ones.
 _ODDS_RATIO = 6.0
+# A calm hour weighs this much more than a bad one, which keeps outages a day apart from merging.
+_CALM_HOUR_WEIGHT = 4
 # Evidence, in nats, that naming one more attribute has to add. It makes the simpler cause win
 # unless the narrower one is clearly better.
 _COST_PER_ATTRIBUTE = 2.5
@@ -136,13 +138,14 @@ def _abnormal_spells(segmented: DataFrame) -> DataFrame:
     forwards, backwards = Window.partitionBy("segment").orderBy("hour"), _backwards()
     # A cumulative sum stays raised for a while after an outage ends and, when run backwards,
     # before it starts. The outage is where both are raised.
+    step = F.least(_gain(), _gain() * _CALM_HOUR_WEIGHT)
     raised_forwards = F.col("ahead") > F.least(F.lit(0), F.min("ahead").over(forwards))
     raised_backwards = F.col("behind") > F.least(F.lit(0), F.min("behind").over(backwards))
     return (
         _with_baseline(segmented)
-        .withColumn("behind", F.sum(_gain()).over(backwards))
+        .withColumn("behind", F.sum(step).over(backwards))
         .withColumn("raised", raised_backwards)
-        .withColumn("ahead", F.sum(_gain()).over(forwards))
+        .withColumn("ahead", F.sum(step).over(forwards))
         .withColumn("abnormal", F.col("raised") & raised_forwards)
         .withColumn("after_silence", F.col("hour") > F.lag("hour").over(forwards) + _SILENCE)
         .withColumn("spell", F.count_if(~F.col("abnormal") | F.col("after_silence")).over(forwards))

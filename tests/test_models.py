@@ -203,5 +203,22 @@ def test_a_wrongly_dated_failure_does_not_stretch_an_episode(spark, tmp_path):
     assert tuples(episodes, "episode_start", "episode_end") == [(at(), at(hours=2))]
 
 
+def test_outages_a_day_apart_are_two_episodes(spark, tmp_path):
+    rows = [
+        payment(
+            f"{hour}-{number}",
+            transaction_date=at(hours=hour),
+            transaction_status="ERROR" if number == 0 or hour // 6 in (20, 25) else "APPROVED",
+        )
+        for hour in range(600)
+        for number in range(10)
+    ]
+    episodes = failure_root_causes(spark, write_inputs(tmp_path, bronze_transaction=rows))
+    assert tuples(episodes, "episode_start", "episode_end") == [
+        (at(hours=120), at(hours=126)),
+        (at(hours=150), at(hours=156)),
+    ]
+
+
 def test_failures_at_a_steady_rate_make_no_episode(spark, awkward_dir):
     assert failure_root_causes(spark, awkward_dir).isEmpty()
