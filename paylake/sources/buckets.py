@@ -13,6 +13,8 @@ from paylake.sources import files
 # shuffle costs less than one file per bucket does.
 THRESHOLD_SETTING = "spark.paylake.bucketing.minBytes"
 _DEFAULT_THRESHOLD = 8 * 2**30
+# With more buckets than this, the threshold rises in proportion, so that files do not get tiny.
+_BUCKETS_AT_THRESHOLD = 1024
 _MARKER = "_BUCKETS"
 
 
@@ -32,7 +34,8 @@ class Buckets(NamedTuple):
         threshold = int(spark.conf.get(THRESHOLD_SETTING, str(_DEFAULT_THRESHOLD)))
         count = int(spark.conf.get(SHUFFLE_PARTITIONS))
         allowed = count <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        large = sum(files.size(spark, folder) for folder in sources) >= threshold
+        size = sum(files.size(spark, folder) for folder in sources)
+        large = size >= threshold * max(1, count / _BUCKETS_AT_THRESHOLD)
         return cls(column, count) if allowed and large else None
 
     @classmethod

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.session import run_together, using_settings
+from paylake.session import SHUFFLE_PARTITIONS, run_together, using_settings
 from paylake.sources import buckets, scratch
 from paylake.sources.inputs import SchemaMismatch, read_input
 from paylake.sources.keyed_table import KeyedTable
@@ -127,6 +127,17 @@ def test_a_version_is_committed_once_wholly_and_in_order(spark, tmp_path):
     assert sorted_tuples(table.read()) == [("a", 1), ("b", 3)]
 
 
+def test_a_table_is_only_bucketed_if_it_fills_its_buckets(spark, tmp_path):
+    (tmp_path / "rows").write_bytes(bytes(1000))
+
+    def chosen(threshold, partitions):
+        settings = {buckets.THRESHOLD_SETTING: str(threshold), SHUFFLE_PARTITIONS: str(partitions)}
+        with using_settings(spark, settings):
+            return buckets.Buckets.if_large(spark, "id", str(tmp_path))
+
+    assert [chosen(1000, 8), chosen(1001, 8), chosen(1000, 4096)] == [("id", 8), None, None]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     spilled = scratch.spill(spark.range(10))
     assert all(scratch.shared_folder(spark) in name for name in spilled.inputFiles())
