@@ -35,11 +35,12 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut ``rows`` into slices. Rows that tie in ``order`` follow each other in any order.
 
-        This runs a job: slice bounds come from a sample, so a checkpoint has to pin them.
+        Without ``keys``, all rows form one group. This runs a job: slice bounds come from a sample,
+        so a checkpoint has to pin them.
         """
         sliced = scratch.checkpoint(
             # Ordering ties by their input partition lets even a flood of identical rows be cut.
-            rows.withColumns({_HASH: F.xxhash64(*keys), _SLICE: F.spark_partition_id()})
+            rows.withColumns({_HASH: F.xxhash64(F.lit(0), *keys), _SLICE: F.spark_partition_id()})
             .repartitionByRange(_HASH, *keys, *order, _SLICE)
             .withColumn(_SLICE, F.spark_partition_id())
         )
@@ -125,5 +126,12 @@ class OrderedGroups:
         return lookup(self.sliced, F.broadcast(carries), part)
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """``rows`` with :meth:`OrderedGroups.with_running_totals` applied."""
+    return OrderedGroups.of(rows, keys, order).with_running_totals(**values).rows
+
+
 def _carry(name: str) -> str:
     return f"_carry_{name}"

@@ -3,6 +3,8 @@
 They go through Hadoop, so they work on every file system that the cluster can reach.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file and any missing parent folders."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and any missing parents."""
     file_system, target = _resolve(spark, path)
@@ -68,6 +80,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed at the end of the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, target = _resolve(spark, folder)
+        file_system.delete(target, True)
+        file_system.cancelDeleteOnExit(target)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,11 +1,16 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.sources import files
 
+Spill = Callable[[DataFrame], DataFrame]
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paylake-")
     if not context.getCheckpointDir():
@@ -37,13 +42,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to Parquet.
 
     Unlike a checkpoint, the result can be read column by column and Spark knows its true size.
     Loops of joins need that, since size estimates multiply with every pass.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'spill')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, f"{new_folder(rows.sparkSession, 'spill')}/rows", compression)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Spill]:
+    """A function like :func:`spill` whose tables are released at the end of the block.
+
+    A result that is to outlast the block has to go through :func:`spill` itself.
+    """
+    with files.temporary_folder(spark, shared_folder(spark), "paylake-work") as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
