@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The linear program stops once it is proven to be this close to its optimum.
-_GAP = 5e-4
+# The linear program stops once it is proven to be this close to its optimum. Every step leaves a
+# solution that meets the whole demand, so it may also stop when its long tail has taken too long.
+_GAP = 1e-3
+_MAX_PRICINGS = 250
 _EPSILON = 1e-7
 
 
@@ -45,16 +47,15 @@ def _relaxation(
     """Patterns and their fractional amounts, by the revised simplex method."""
     # Slightly uneven demands keep pivots from tying, which rules out cycling.
     demand = demand + np.random.default_rng(0).uniform(1e-4, 2e-4, len(sizes))
-    alone = capacity // sizes
-    basis, inverse, amounts = np.diag(alone), np.diag(1 / alone), demand / alone
-    lower_bound = demand @ sizes / capacity
-    while True:
+    basis, amounts = _starting_basis(sizes, demand, capacity)
+    inverse, lower_bound = np.linalg.inv(basis.T), demand @ sizes / capacity
+    for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         columns = _best_patterns(sizes, prices, capacity)
         worth = columns @ prices
         lower_bound = max(lower_bound, amounts.sum() / worth.max())
         if amounts.sum() <= lower_bound * (1 + _GAP):
-            return basis, amounts
+            break
         while worth.max() > 1 + _GAP / 2:
             entering = columns[worth.argmax()]
             used = np.flatnonzero(entering)
@@ -67,6 +68,22 @@ def _relaxation(
             inverse[moved] -= np.outer(direction[moved], row)
             basis[leaving], inverse[leaving], amounts[leaving] = entering, row, step
             worth -= (worth.max() - 1) * (columns @ row)
+    return basis, amounts
+
+
+def _starting_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until one size runs out. That makes them linearly independent."""
+    basis, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    allowed = capacity // sizes
+    for row in range(len(sizes)):
+        basis[row] = _fill(sizes, allowed, capacity)
+        used = np.flatnonzero(basis[row])
+        scarcest = used[(demand[used] / basis[row, used]).argmin()]
+        amounts[row], allowed[scarcest] = demand[scarcest] / basis[row, scarcest], 0
+        demand = np.maximum(demand - amounts[row] * basis[row], 0)
+    return basis, amounts
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -93,10 +110,16 @@ def _first_fit_decreasing(
     """Bins for what rounding down left over, which is less than one bin per pattern."""
     bins = []
     while left.any():
-        column, room = np.zeros_like(left), capacity
-        for index in np.flatnonzero(left):
-            column[index] = min(left[index], room // sizes[index])
-            room -= column[index] * sizes[index]
+        column = _fill(sizes, left, capacity)
         left = left - column
         bins.append((column, 1))
     return bins
+
+
+def _fill(sizes: np.ndarray, allowed: np.ndarray, room: int) -> np.ndarray:
+    """One bin filled largest size first, with no more of each size than ``allowed``."""
+    column = np.zeros_like(allowed)
+    for index in np.flatnonzero(allowed):
+        column[index] = min(allowed[index], room // sizes[index])
+        room -= column[index] * sizes[index]
+    return column
