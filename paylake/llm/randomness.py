@@ -34,6 +34,8 @@ _RUN = "[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+"
 # P-values are ranked on a logarithmic grid with this many steps per factor of e.
 _GRID_STEPS = 32
 _SMALLEST_P = 1e-30
+# On simulated keys, the summed log p-values vary this much more than independent ones would.
+_DEPENDENCE = 1.4
 
 
 def with_randomness(rows: DataFrame, value: Column) -> DataFrame:
@@ -56,7 +58,7 @@ def with_randomness(rows: DataFrame, value: Column) -> DataFrame:
         rows.withColumn("code", F.coalesce(*fitting))
         .where(code.isNotNull() & (runs > 1))
         .withColumns({"encoding": code["name"], **tests})
-        .withColumn("p_value", _fisher(*map(F.col, tests)))
+        .withColumn("p_value", _combined(*map(F.col, tests)))
         .drop("code")
     )
 
@@ -110,14 +112,8 @@ def _uniformity(value: Column, alphabet: Column) -> Column:
     statistic = total(squares) * k / n - n
     variance = 2 * (k - 1) * (n - 1) / n
     third_moment = 4 * (k - 1) * (n - 1) * (k + 2 * n - 6) / n**2
-
-    def tail(freedom: Column) -> Column:
-        # Wilson and Hilferty: the cube root of a chi-squared variable is nearly normal.
-        relative = 1 + (statistic - (k - 1)) * F.sqrt(2 / (freedom * variance))
-        spread = 2 / (9 * freedom)
-        return _normal_tail((F.cbrt(relative) - 1 + spread) / F.sqrt(spread))
-
-    return let(8 * variance**3 / third_moment**2, tail)
+    score = (statistic - (k - 1)) / F.sqrt(variance)
+    return let(8 * variance**3 / third_moment**2, lambda freedom: _chi_squared_tail(score, freedom))
 
 
 def _runs(runs: Column, n: Column, code: Column) -> Column:
@@ -144,11 +140,21 @@ def _serial_correlation(value: Column, alphabet: Column) -> Column:
     return 2 * _normal_tail(F.abs(let(centred, lagged)) / ((k * k - 1) / 12 * F.sqrt(n - 1)))
 
 
-def _fisher(*p_values: Column) -> Column:
-    """Fisher's combination, whose chi-squared tail has a closed form."""
+def _combined(*p_values: Column) -> Column:
+    """Fisher's combination, with Brown's correction for tests that tend to fail together."""
     surprise = -sum(F.log(F.greatest(p, F.lit(_SMALLEST_P))) for p in p_values)
-    terms = [surprise**power / math.factorial(power) for power in range(len(p_values))]
-    return F.greatest(F.exp(-surprise) * sum(terms), F.lit(_SMALLEST_P))
+    score = (surprise - len(p_values)) / math.sqrt(len(p_values) * _DEPENDENCE)
+    freedom = F.lit(2 * len(p_values) / _DEPENDENCE)
+    return F.greatest(_chi_squared_tail(score, freedom), F.lit(_SMALLEST_P))
+
+
+def _chi_squared_tail(score: Column, freedom: Column) -> Column:
+    """The chance that a chi-squared variable lies over ``score`` deviations above its mean.
+
+    Its cube root is nearly normal (Wilson and Hilferty).
+    """
+    spread = 2 / (9 * freedom)
+    return _normal_tail((F.cbrt(1 + score * F.sqrt(2 / freedom)) - 1 + spread) / F.sqrt(spread))
 
 
 def _normal_tail(z: Column) -> Column:
