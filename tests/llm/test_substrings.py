@@ -63,8 +63,9 @@ def test_passages_of_fifty_words_are_caught_and_nothing_else_is_touched(spark, a
         assert (n_repeated > 0) == (doc_id < len(texts))
         assert (n_removed > 0) == (len(passages) <= doc_id < len(texts))
         for span in spans:
-            removed = original[span["start"] : span["end"]].strip()
-            assert any(removed in passage for passage in passages)
+            # The words next to two copies of a passage can be equal by chance.
+            inner = original[span["start"] : span["end"]].strip().split(" ")[1:-1]
+            assert any(" ".join(inner) in passage for passage in passages)
 
 
 def test_a_passage_repeated_within_one_text_stays_once(spark):
