@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from paylake.gold.measures import dated
 from paylake.sources import scratch
 
-# The shape is stable and gains from a long history; the level drifts and needs a short one.
-_SHAPE_WEEKS = 12
-_LEVEL_WEEKS = 3
+# Weights have to be whole numbers. This is the latest week's.
+_FULL_WEIGHT = 2**40
 
 
-def volume_forecast(payments: DataFrame, start: date, days: int = 28) -> DataFrame:
+def volume_forecast(
+    payments: DataFrame,
+    start: date,
+    days: int = 28,
+    level_half_life: float = 2,
+    shape_half_life: float = 12,
+) -> DataFrame:
     """Forecast and actual payment counts for each currency and each of ``days`` from ``start``.
 
-    Only payments dated before ``start`` feed the forecast. Level and shape are medians over weeks,
-    so one sale day or one outage moves neither.
+    Only payments dated before ``start`` feed the forecast. Level and shape are weighted medians
+    over all earlier weeks, so one sale day or one outage moves neither. A week's weight halves with
+    each half-life, in weeks: the level drifts and needs a short one, while the shape is stable.
     """
     if days < 1:
         raise ValueError(f"a forecast covers at least one day, not {days}")
@@ -26,10 +32,10 @@ def volume_forecast(payments: DataFrame, start: date, days: int = 28) -> DataFra
     currencies = (
         daily.where(F.col("day") < start).groupBy("currency").agg(F.min("day").alias("first_day"))
     )
-    history_start = F.greatest("first_day", F.lit(start - timedelta(weeks=_SHAPE_WEEKS)))
-    history = _calendar(currencies, daily, history_start, start - timedelta(days=1))
+    history = _calendar(currencies, daily, F.col("first_day"), start - timedelta(days=1))
+    expected = _by_weekday(history, start, level_half_life, shape_half_life)
     horizon = _calendar(currencies, daily, F.lit(start), start + timedelta(days=days - 1))
-    return horizon.join(_by_weekday(history, start), ["currency", "weekday"], "left").select(
+    return horizon.join(expected, ["currency", "weekday"], "left").select(
         "currency",
         F.col("day").alias("forecast_date"),
         F.col("count").alias("actual_count"),
@@ -46,14 +52,21 @@ def _calendar(currencies: DataFrame, daily: DataFrame, first: Column, last: date
     )
 
 
-def _by_weekday(history: DataFrame, start: date) -> DataFrame:
+def _by_weekday(
+    history: DataFrame, start: date, level_half_life: float, shape_half_life: float
+) -> DataFrame:
     """The ``expected`` count of each currency on each weekday."""
     weeks_back = F.floor((F.datediff(F.lit(start), "day") - 1) / 7)
-    level = F.median(F.when(F.col("weeks_back") < _LEVEL_WEEKS, F.col("week_mean")))
-    shape = F.median(F.try_divide("count", "week_mean"))
+    level = _fading_median(F.col("week_mean"), level_half_life)
+    shape = _fading_median(F.try_divide("count", "week_mean"), shape_half_life)
     return (
         history.withColumn("weeks_back", weeks_back)
         .withColumn("week_mean", F.avg("count").over(Window.partitionBy("currency", "weeks_back")))
         .groupBy("currency", "weekday")
         .agg((level * shape).alias("expected"))
     )
+
+
+def _fading_median(value: Column, half_life: float) -> Column:
+    weight = 1 + F.floor(_FULL_WEIGHT * F.pow(0.5, F.col("weeks_back") / half_life))
+    return F.percentile(value, 0.5, weight)

@@ -2,15 +2,16 @@
 
 A *segment* is the traffic that shares the values of some attributes, such as one component, or one
 bank in one country. Each segment is compared with its own usual failure rate, hour by hour, with
-Page's cumulative sum test (Biometrika, 1954). One outage shows in every segment that it overlaps,
-so the candidates then compete for the failed payments, and only those that win theirs remain.
+Page's cumulative sum test (Biometrika, 1954), run once for each of several degrees of severity. One
+outage shows in every segment that it overlaps, so the candidates then compete for the failed
+payments, and only those that win theirs remain.
 
 Everything after the first aggregation works on hourly totals, and no window spans more than one
 segment's hours.
 """
 
 from datetime import timedelta
-from math import log
+from math import inf, sqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,17 +36,18 @@ ATTRIBUTES = (
 
 # A cell is the finest slice of traffic, and a spell is one run of a segment's abnormal hours.
 _CELL = ["hour", *ATTRIBUTES]
-_SPELL = ["segment", "spell"]
-_BASELINE = ("usual_rate", "dispersion")
+_SPELL = ["segment", "odds_ratio", "spell"]
+_BASELINE = ("usual_rate", "dispersion", "search_cost")
 _MEASURES = ("payments", "failed", "failed_cents")
 
 _HOUR = timedelta(hours=1)
 # A spell ends if its segment has no traffic for longer than this.
 _SILENCE = timedelta(days=1)
-# At least this share of a segment's hours is taken to be free of outages.
-_ORDINARY_HOURS = 0.95
-# The test is tuned to spells in which the odds of failing are this many times the usual ones.
-_ODDS_RATIO = 6.0
+# Hours beyond this quantile of a segment's deviations are clipped as extreme. So are those that
+# exceed a lower one this many times, which works while outages take up to a fifth of the time.
+_EXTREME_QUANTILE, _ORDINARY_QUANTILE, _TIMES_ORDINARY = 0.95, 0.8, 9
+# Each test is tuned to spells in which the odds of failing are this many times the usual ones.
+_ODDS_RATIOS = (1.25, 2.0, 6.0)
 # A calm hour weighs this much more than a bad one, which keeps outages a day apart from merging.
 _CALM_HOUR_WEIGHT = 4
 # Evidence, in nats, that naming one more attribute has to add. It makes the simpler cause win
@@ -64,26 +66,26 @@ def describe_traffic(
     return traffic.withColumns({name: fill_blank(name, "UNKNOWN") for name in ATTRIBUTES})
 
 
-def failure_root_causes(
-    traffic: DataFrame, depth: int = 2, least_evidence: float = 10.0
-) -> DataFrame:
+def failure_root_causes(traffic: DataFrame, least_evidence: float = 5.0) -> DataFrame:
     """One row per episode: when it ran, the segment behind it and what it cost.
 
-    A cause names up to ``depth`` attributes, and the others are null. ``evidence`` is the log
-    likelihood ratio against business as usual, less a cost for each attribute named. No payment
-    counts in two episodes. What is usual is learned from ``traffic``, which should span weeks.
+    A cause names any number of attributes, and the others are null. ``evidence`` is the log
+    likelihood ratio of the episode's own failure rate against business as usual, less the log of
+    the number of places in which such an episode was sought. No payment counts in two episodes.
+    What is usual is learned from ``traffic``, which should span weeks.
     """
     hour = floor_time("transaction_date", _HOUR).alias("hour")
-    cells = scratch.spill(tally(traffic, hour, *ATTRIBUTES).select(*_CELL, *_MEASURES))
-    segmented = _in_each_segment(cells, depth)
     convincing = F.col("evidence") >= least_evidence
-    candidates = scratch.spill(_with_surge(_abnormal_spells(segmented).where(convincing), cells))
-    claims = scratch.spill(segmented.join(candidates, ["segment", "hour"]))
+    with scratch.workspace(traffic.sparkSession) as spill:
+        cells = spill(tally(traffic, hour, *ATTRIBUTES).select(*_CELL, *_MEASURES))
+        segmented = _in_each_segment(cells, spill(_testable_segments(cells, least_evidence)))
+        candidates = spill(_with_surge(_abnormal_spells(segmented).where(convincing), cells))
+        claims = spill(segmented.drop("search_cost").join(candidates, ["segment", "hour"]))
+        episodes = scratch.spill(_episodes(_settle(claims, spill)))
     named = [F.concat(F.lit(f"{name}="), name) for name in ATTRIBUTES]
     excess = F.col("failed") - F.col("payments") * F.col("usual_rate")
     return (
-        _episodes(_settle(claims))
-        .where(convincing)
+        episodes.where(convincing)
         .select(
             F.col("first_hour").alias("episode_start"),
             (F.col("last_hour") + _HOUR).alias("episode_end"),
@@ -101,14 +103,41 @@ def failure_root_causes(
     )
 
 
-def _in_each_segment(cells: DataFrame, depth: int) -> DataFrame:
-    """Repeat each cell for every segment of up to ``depth`` attributes that it belongs to.
+def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
+    """For each combination of attributes, those of its ``segments`` that could ever be convincing.
 
-    The bits of ``mask`` say which attributes a segment names, and ``segment`` is its hash.
+    The bits of ``mask`` say which attributes a segment names, and ``segment`` is its hash. No spell
+    has more evidence than if all of its segment's failures had come in one unbroken run.
     """
-    masks = [mask for mask in range(2 ** len(ATTRIBUTES)) if mask.bit_count() <= depth]
-    repeated = cells.withColumn("mask", F.explode(F.lit(masks)))
-    return repeated.withColumn("segment", F.xxhash64("mask", *_named_values().values()))
+    combinations = (
+        cells.groupBy(*ATTRIBUTES)
+        .agg(F.count("*").alias("hours"), *_sums())
+        .withColumn("mask", F.explode(F.lit(list(range(2 ** len(ATTRIBUTES))))))
+        .withColumn("segment", F.xxhash64("mask", *_named_values().values()))
+    )
+    all_hours = cells.select(F.count_distinct("hour")).scalar()
+    # Segments that name equally many attributes share the cost of searching all their hours.
+    segments = (
+        combinations.groupBy("segment", F.bit_count("mask").alias("depth"))
+        .agg(F.sum("hours").alias("hours"), *_sums())
+        .withColumn("hours", F.least("hours", all_hours))
+    )
+    costs = segments.groupBy("depth").agg(F.log(F.sum("hours")).alias("search_cost"))
+    most_evidence = -F.col("failed") * F.log(_rate(F.col("failed"), F.col("payments")))
+    testable = segments.join(costs, "depth").where(
+        most_evidence - F.col("search_cost") >= least_evidence
+    )
+    return (
+        combinations.join(testable.select("segment", "search_cost"), "segment")
+        .groupBy(*ATTRIBUTES)
+        .agg(F.collect_list(F.struct("mask", "segment", "search_cost")).alias("segments"))
+    )
+
+
+def _in_each_segment(cells: DataFrame, segments: DataFrame) -> DataFrame:
+    """Repeat each cell for every one of the ``segments`` that it belongs to."""
+    listed = lookup(cells.repartition("hour"), segments, list(ATTRIBUTES), "inner")
+    return listed.select(*cells.columns, F.inline("segments"))
 
 
 def _with_baseline(segmented: DataFrame) -> DataFrame:
@@ -120,38 +149,56 @@ def _with_baseline(segmented: DataFrame) -> DataFrame:
     """
     always = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ever_failed = F.sum("failed").over(always)
-    usual_rate = (ever_failed + 1) / (F.sum("payments").over(always) + 2)
+    usual_rate = _rate(ever_failed, F.sum("payments").over(always))
     expected = F.col("payments") * F.col("usual_rate")
     deviation = (F.col("failed") - expected) ** 2 / (expected * (1 - F.col("usual_rate")))
-    extreme = F.percentile_approx(deviation, _ORDINARY_HOURS, accuracy=1000).over(always)
+    quantiles = F.percentile_approx(deviation, [_EXTREME_QUANTILE, _ORDINARY_QUANTILE], 1000)
+    clipped = F.least(deviation, F.col("quantiles")[0], F.col("quantiles")[1] * _TIMES_ORDINARY)
     return (
-        segmented.groupBy("segment", "mask", "hour")
+        segmented.groupBy("segment", "mask", "search_cost", "hour")
         .agg(*_sums())
         .withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
-        .withColumn("deviation", F.least(deviation, extreme))
-        .withColumn("dispersion", F.greatest(F.lit(1.0), F.avg("deviation").over(always)))
+        .withColumn("quantiles", quantiles.over(always))
+        .withColumn("dispersion", F.greatest(F.lit(1.0), F.avg(clipped).over(always)))
+        .drop("quantiles")
     )
 
 
 def _abnormal_spells(segmented: DataFrame) -> DataFrame:
     """Each segment's runs of hours in which an outage is likelier than business as usual."""
     forwards, backwards = Window.partitionBy("segment").orderBy("hour"), _backwards()
+    tests = {f"test_{number}": odds_ratio for number, odds_ratio in enumerate(_ODDS_RATIOS)}
+    hours = _with_baseline(segmented).withColumns(dict.fromkeys(tests, F.lit(True)))
     # A cumulative sum stays raised for a while after an outage ends and, when run backwards,
     # before it starts. The outage is where both are raised.
-    step = F.least(_gain(), _gain() * _CALM_HOUR_WEIGHT)
-    raised_forwards = F.col("ahead") > F.least(F.lit(0), F.min("ahead").over(forwards))
-    raised_backwards = F.col("behind") > F.least(F.lit(0), F.min("behind").over(backwards))
+    for direction in (backwards, forwards):
+        sums, raised = {}, {}
+        for test, odds_ratio in tests.items():
+            gain, so_far = _gain(F.lit(odds_ratio)), F.col(f"sum_{test}")
+            sums[f"sum_{test}"] = F.sum(F.least(gain, gain * _CALM_HOUR_WEIGHT)).over(direction)
+            raised[test] = F.col(test) & (so_far > F.least(F.lit(0), F.min(so_far).over(direction)))
+        hours = hours.withColumns(sums).withColumns(raised)
+
+    hours = hours.withColumn("resumes", F.col("hour") > F.lag("hour").over(forwards) + _SILENCE)
+    numbers = {
+        test: F.when(F.col(test), F.count_if(~F.col(test) | F.col("resumes")).over(forwards))
+        for test in tests
+    }
+    # A mild test blurs the bounds of a severe outage, so it leaves those to the next test.
+    limits = [sqrt(mild * severe) for mild, severe in zip(_ODDS_RATIOS, [*_ODDS_RATIOS[1:], inf])]
+    spells = [
+        F.struct(F.lit(tests[test]).alias("odds_ratio"), F.col(test).alias("spell"), F.lit(limit))
+        for test, limit in zip(tests, limits)
+    ]
+    usual_odds = F.col("usual_rate") / (1 - F.col("usual_rate"))
     return (
-        _with_baseline(segmented)
-        .withColumn("behind", F.sum(step).over(backwards))
-        .withColumn("raised", raised_backwards)
-        .withColumn("ahead", F.sum(step).over(forwards))
-        .withColumn("abnormal", F.col("raised") & raised_forwards)
-        .withColumn("after_silence", F.col("hour") > F.lag("hour").over(forwards) + _SILENCE)
-        .withColumn("spell", F.count_if(~F.col("abnormal") | F.col("after_silence")).over(forwards))
-        .where("abnormal")
-        .groupBy(*_SPELL, "mask", "ever_failed", *_BASELINE)
+        hours.withColumns(numbers)
+        .select("*", F.inline(F.array(*spells)).alias("odds_ratio", "spell", "limit"))
+        .where(F.isnotnull("spell"))
+        .groupBy(*_SPELL, "limit", "mask", "ever_failed", *_BASELINE)
         .agg(*_spell_totals())
+        .where(F.col("failed") <= F.expr("payments - failed + 1") * usual_odds * F.col("limit"))
+        .withColumn("evidence", _evidence())
     )
 
 
@@ -175,7 +222,7 @@ def _with_surge(spells: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _settle(claims: DataFrame) -> DataFrame:
+def _settle(claims: DataFrame, spill: scratch.Spill) -> DataFrame:
     """Choose the spells that explain the claimed cells, and give each cell to one of them.
 
     A cell goes to the greatest surge that claims it. Spells that win most of their failures are
@@ -184,14 +231,14 @@ def _settle(claims: DataFrame) -> DataFrame:
     """
     accepted, contested = [], claims
     while not accepted or not contested.isEmpty():
-        accepted.append(scratch.spill(_holding_most(_strongest(contested))))
+        accepted.append(spill(_holding_most(_strongest(contested))))
         left_over = orphans(contested, matching(contested, accepted[-1], _SPELL), _CELL)
-        contested = scratch.spill(matching(left_over, _holding_most(left_over), _SPELL))
+        contested = spill(matching(left_over, _holding_most(left_over), _SPELL))
     return _strongest(matching(claims, union_all(accepted), _SPELL))
 
 
 def _strongest(claims: DataFrame) -> DataFrame:
-    return first_per_key(claims, _CELL, [F.desc("surge"), F.asc("mask")])
+    return first_per_key(claims, _CELL, [F.desc("surge"), F.asc("mask"), F.desc("odds_ratio")])
 
 
 def _holding_most(claims: DataFrame) -> DataFrame:
@@ -203,7 +250,8 @@ def _holding_most(claims: DataFrame) -> DataFrame:
 def _episodes(owned: DataFrame) -> DataFrame:
     """Total each spell's own cells, without outer hours that only another outage made abnormal."""
     episode = [*_SPELL, "mask", *_BASELINE, *ATTRIBUTES]
-    spell, bad_hour = Window.partitionBy(*_SPELL), F.when(_gain() > 0, F.col("hour"))
+    spell = Window.partitionBy(*_SPELL)
+    bad_hour = F.when(_gain(F.col("odds_ratio")) > 0, F.col("hour"))
     inside = F.col("hour").between(F.min(bad_hour).over(spell), F.max(bad_hour).over(spell))
     return (
         owned.withColumns(_named_values())
@@ -213,6 +261,7 @@ def _episodes(owned: DataFrame) -> DataFrame:
         .where("inside")
         .groupBy(*episode)
         .agg(*_spell_totals())
+        .withColumn("evidence", _evidence())
     )
 
 
@@ -227,11 +276,22 @@ def _named_values() -> dict[str, Column]:
     }
 
 
-def _gain() -> Column:
-    """The log likelihood ratio of an outage against business as usual, for one row of totals."""
-    cost_per_payment = F.log1p(F.col("usual_rate") * (_ODDS_RATIO - 1))
-    gain = F.col("failed") * log(_ODDS_RATIO) - F.col("payments") * cost_per_payment
-    return gain / F.col("dispersion")
+def _rate(failed: Column, payments: Column) -> Column:
+    return (failed + 1) / (payments + 2)
+
+
+def _gain(odds_ratio: Column) -> Column:
+    """The log likelihood ratio of an outage of one severity, for one row of totals."""
+    cost_per_payment = F.log1p(F.col("usual_rate") * (odds_ratio - 1))
+    return F.col("failed") * F.log(odds_ratio) - F.col("payments") * cost_per_payment
+
+
+def _evidence() -> Column:
+    """The log likelihood ratio of a spell's own failure rate, less the cost of having sought it."""
+    failed, payments, usual = F.col("failed"), F.col("payments"), F.col("usual_rate")
+    outcomes = ((failed, usual), (payments - failed, 1 - usual))
+    fit = sum(F.zeroifnull(count * F.log(count / (payments * rate))) for count, rate in outcomes)
+    return F.when(failed > payments * usual, fit / F.col("dispersion") - F.col("search_cost"))
 
 
 def _naming_cost() -> Column:
@@ -243,9 +303,4 @@ def _sums() -> list[Column]:
 
 
 def _spell_totals() -> list[Column]:
-    return [
-        F.min("hour").alias("first_hour"),
-        F.max("hour").alias("last_hour"),
-        (F.sum(_gain()) - _naming_cost()).alias("evidence"),
-        *_sums(),
-    ]
+    return [F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), *_sums()]

@@ -49,10 +49,10 @@ def peak_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput.peak_throughput(Layers(spark, data_dir).payments)
 
 
-def failure_root_causes(spark: SparkSession, data_dir: str, depth: int = 2) -> DataFrame:
+def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of abnormally many failures, each traced to a component, bank, country or type."""
     layers = Layers(spark, data_dir)
     traffic = outages.describe_traffic(
         layers.payments, layers.customers, layers.merchants, layers.logs
     )
-    return outages.failure_root_causes(traffic, depth)
+    return outages.failure_root_causes(traffic)

@@ -9,12 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from paylake.functions.times import timestamp_literal
 from paylake.layers import Layers
 from paylake.models import fraud, queries
 from paylake.models.anomalies import transaction_anomalies
 from paylake.models.forecast import volume_forecast
 from paylake.models.segments import customer_segments
 from paylake.models.signals import with_signals
+from paylake.operations import outages
 from paylake.operations.queries import failure_root_causes
 from paylake.sources.warehouse import Warehouse
 from tests.compare import by_key, expected_rows, sorted_tuples, tuples
@@ -123,6 +125,16 @@ def test_the_forecast_ignores_a_spike_and_the_future(spark):
     assert expected == pytest.approx({day: day.weekday() + 1 for day in expected})
 
 
+def test_the_weekly_shape_is_learned_from_all_history(spark):
+    old_days = [at(days=-back) for back in range(92, 400)]
+    times = [day for day in old_days for _ in range(day.weekday() + 1)]
+    times += [at(days=-back) for back in range(1, 29)] * 4
+    rows = [payment(str(number), transaction_date=time) for number, time in enumerate(times)]
+    forecast = volume_forecast(clean_payments(spark, rows), at().date(), days=7)
+    expected = by_key(forecast, "forecast_date", "forecast_count")
+    assert expected == pytest.approx({day: day.weekday() + 1 for day in expected})
+
+
 def test_payments_that_break_a_habit_score_highest(spark, tmp_path):
     random, night = Random(0), at(hours=-9)
     habits = {1: {}, 2: {"transaction_date": night}, 3: {"amount_usd": 5000.0, "merchant_id": "M2"}}
@@ -189,6 +201,50 @@ def test_planted_outages_are_found_and_named(spark, tmp_path):
     ]
 
 
+def busy_traffic(spark, hours, per_hour, failure_rate):
+    """Made-up payments whose attributes are independent, failing at the rate that SQL gives."""
+
+    def draw(name, choices):
+        return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(choices))
+
+    status = F.when(draw("fate", 10**6) < F.expr(failure_rate) * 10**6, "ERROR")
+    return (
+        spark.range(hours * per_hour)
+        .withColumns({name: draw(name, 3).cast("string") for name in outages.ATTRIBUTES})
+        .withColumn("elapsed", F.floor(F.col("id") / per_hour))
+        .withColumns(
+            {
+                "transaction_date": timestamp_literal(at()) + F.expr("elapsed * INTERVAL 1 HOUR"),
+                "transaction_status": status.otherwise("APPROVED"),
+                "is_fraud": F.lit(False),
+                "amount_aud": F.lit(10.0),
+            }
+        )
+    )
+
+
+@pytest.mark.parametrize("rate_that_day", [0.32, 0.22, 0.17])
+def test_a_moderate_rise_of_busy_traffic_is_one_episode_without_a_false_cause(spark, rate_that_day):
+    traffic = busy_traffic(spark, 24 * 14, 4000, f"if(elapsed div 24 = 8, {rate_that_day}, 0.17)")
+    episodes = tuples(outages.failure_root_causes(traffic), "episode_start", "episode_end", "cause")
+    assert episodes == [(at(days=8), at(days=9), "all traffic")] * (rate_that_day > 0.17)
+
+
+def test_causes_of_three_and_four_attributes_are_named_exactly(spark):
+    causes = {
+        100: "system_component=1, bank_name=2, customer_country=0, payment_type=1",
+        300: "bank_name=0, merchant_country=2, payment_type=2",
+    }
+    broken = " OR ".join(
+        f"elapsed BETWEEN {start} AND {start + 11} AND {cause.replace(',', ' AND')}"
+        for start, cause in causes.items()
+    )
+    episodes = outages.failure_root_causes(busy_traffic(spark, 500, 900, f"if({broken}, 1, 0.17)"))
+    assert tuples(episodes, "episode_start", "episode_end", "cause") == [
+        (at(hours=start), at(hours=start + 12), cause) for start, cause in causes.items()
+    ]
+
+
 def test_a_wrongly_dated_failure_does_not_stretch_an_episode(spark, tmp_path):
     times = [at(hours=hour) for hour in range(500) for _ in range(20)] + [datetime(1970, 1, 1)]
     rows = [
