@@ -2,7 +2,7 @@
 
 An edge table has the non-null columns ``src`` and ``dst``. No step gathers a node's neighbours in
 one place, so a hub costs no more than its edges do. Every pass is written to shared storage, which
-keeps plans small and limits what a lost executor takes with it.
+keeps plans small and limits what a lost executor takes with it. The passes are released at the end.
 """
 
 from itertools import count
@@ -29,19 +29,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = edges.select("src", "dst").where("src <> dst")
-    for salt in count():
-        merged = scratch.spill(_merge_targets(edges, salt))
-        merges.append(merged)
-        edges, remaining = _spill_and_count(_contract(edges, merged))
-        if not remaining:
-            break
-    components = merges.pop()
-    while merges:
-        later = components.toDF("component", "final")
-        components = lookup(merges.pop(), later, "component").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+    with scratch.workspace(edges.sparkSession) as spill:
+        for salt in count():
+            merges.append(spill(_merge_targets(edges, salt)))
+            edges = spill(_contract(edges, merges[-1]))
+            if not edges.count():
+                break
+        components = merges.pop()
+        while merges:
+            later = components.toDF("component", "final")
+            components = lookup(merges.pop(), later, "component").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return scratch.spill(components)
 
 
 def two_core(edges: DataFrame) -> DataFrame:
@@ -49,18 +49,18 @@ def two_core(edges: DataFrame) -> DataFrame:
 
     ``edges`` must hold each pair of nodes at most once, and no edge from a node to itself.
     """
-    edges, size = _spill_and_count(edges)
-    for number in count(1):
-        cut_chains = number % _PASSES_BEFORE_CUTTING_CHAINS == 0
-        chains = _dangling_chains(edges) if cut_chains else None
-        kept = edges
-        for end in ("src", "dst"):
-            doomed = chains if cut_chains else _degrees(kept).where("degree = 1")
-            kept = orphans(kept, doomed.withColumnRenamed("node", end), end)
-        edges, remaining = _spill_and_count(kept)
-        if remaining in (0, size):
-            return edges
-        size = remaining
+    with scratch.workspace(edges.sparkSession) as spill:
+        edges = spill(edges)
+        size = edges.count()
+        for number in count(1):
+            cut_chains = number % _PASSES_BEFORE_CUTTING_CHAINS == 0
+            chains = _dangling_chains(edges, spill) if cut_chains else None
+            for end in ("src", "dst"):
+                doomed = chains if cut_chains else _degrees(edges).where("degree = 1")
+                edges = orphans(edges, doomed.withColumnRenamed("node", end), end)
+            edges, before = spill(edges), size
+            if (size := edges.count()) in (0, before):
+                return scratch.spill(edges)
 
 
 def propagate(arcs: DataFrame, steps: int, own_weight: float) -> DataFrame:
@@ -119,17 +119,12 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count("*").alias("degree"))
 
 
-def _dangling_chains(edges: DataFrame) -> DataFrame:
+def _dangling_chains(edges: DataFrame, spill: scratch.Spill) -> DataFrame:
     """The leaves, and the nodes that reach a leaf through nodes of degree two only."""
-    thin = scratch.spill(_degrees(edges).where("degree <= 2"))
+    thin = spill(_degrees(edges).where("degree <= 2"))
     leaves = thin.where("degree = 1").select("node")
     for end in ("src", "dst"):
         edges = matching(edges, thin.withColumnRenamed("node", end), end)
-    chains = scratch.spill(connected_components(edges))
+    chains = connected_components(edges)
     dangling = matching(chains, matching(chains, leaves, "node"), "component")
     return dangling.select("node").union(leaves)
-
-
-def _spill_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    spilled = scratch.spill(rows)
-    return spilled, spilled.count()
