@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from paylake.functions.money import from_cents
 from paylake.gold.measures import tally
 from paylake.layers import Layers
+from paylake.operators.cleaning import Cleaner
 from paylake.operators.frames import count_rows, union_all
+from paylake.operators.joins import pair_up
+from paylake.silver.customers import CUSTOMERS
+from paylake.silver.merchants import MERCHANTS
+from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources import tables
 from paylake.sources.warehouse import Warehouse
 
@@ -43,7 +48,12 @@ def daily_log_loads(raw_logs: DataFrame) -> DataFrame:
 
 
 def silver_counts(layers: Layers) -> DataFrame:
-    """Clean and rejected rows of each entity. Logs have no reject table, so theirs is null."""
+    """Clean and rejected rows of each entity. Logs have no reject table, so theirs is null.
+
+    Stored tables are simply counted. Otherwise each entity is deduplicated once for all its counts.
+    """
+    if not any(map(layers.warehouse.has, tables.SILVER)):
+        return _counts_of_raw_rows(layers)
     entities = {
         "CUSTOMERS": (layers.customers, _size(layers.customer_rejects)),
         "MERCHANTS": (layers.merchants, _size(layers.merchant_rejects)),
@@ -103,5 +113,25 @@ def build_summary(layers: Layers) -> DataFrame:
     )
 
 
+def _counts_of_raw_rows(layers: Layers) -> DataFrame:
+    def judged(cleaner: Cleaner, raw: DataFrame) -> DataFrame:
+        return cleaner.versions.newest(raw).select(cleaner.key, cleaner.is_valid.alias("valid"))
+
+    def counted(rows: DataFrame, entity: str, *more: str) -> DataFrame:
+        lines = [f"'{entity}', count_if(valid), count_if(NOT valid)", *more]
+        counts = F.expr(f"array({', '.join(f'struct({line})' for line in lines)})")
+        return rows.agg(counts.alias("counts")).select(F.inline("counts"))
+
+    # A clean payment has one clean log if it has any, so the logs need no ranking.
+    logged = layers.raw_logs.where(F.isnotnull("log_id")).groupBy("transaction_id").count()
+    payments = pair_up(judged(TRANSACTIONS, layers.raw_payments), logged, "transaction_id", "left")
+    counts = [
+        counted(judged(CUSTOMERS, layers.raw_customers), "CUSTOMERS"),
+        counted(judged(MERCHANTS, layers.raw_merchants), "MERCHANTS"),
+        counted(payments, "TRANSACTIONS", "'LOGS', count_if(valid AND count > 0), NULL"),
+    ]
+    return union_all(counts).toDF("entity", "clean_rows", "reject_rows")
+
+
 def _size(rows: DataFrame) -> Column:
     return rows.select(F.count("*")).scalar()
