@@ -9,11 +9,14 @@ from datetime import date, datetime
 from paylake.catalog import named_queries
 from paylake.domain import DEFAULT_AS_OF, DEFAULT_LOOKBACK, PAYMENT_METHODS
 from paylake.layers import Layers
+from paylake.plans.refresh import rebuild
 from paylake.session import create_session
 from paylake.sources.demo import EVENTFUL_STATUSES, DemoData
 from paylake.sources.tables import Table
+from paylake.sources.warehouse import Warehouse
 from paylake.streaming import logs, payments, sessions
 from paylake.streaming.job import StreamJob
+from paylake.streaming.warehouse import WarehouseStream
 
 # How to read an option, by the type of its default.
 _OPTION_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -27,6 +30,7 @@ _STREAM_JOBS: dict[str, type[StreamJob]] = {
     "fraud_bands": payments.FraudBands,
     "fraud_alerts": payments.FraudAlerts,
     "customer_sessions": sessions.CustomerSessions,
+    "warehouse": WarehouseStream,
 }
 
 
@@ -57,8 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
     stream.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF)
     stream.add_argument("--days", type=int, default=DEFAULT_LOOKBACK)
+    stream.add_argument("--name", help="the warehouse's name in the catalog")
     stream.set_defaults(command=_stream)
 
+    again = commands.add_parser("rebuild", help="rebuild everything from a warehouse's own bronze")
+    again.add_argument("warehouse")
+    again.add_argument("--name", help="the warehouse's name in the catalog")
+    again.set_defaults(command=_rebuild)
+
     demo = commands.add_parser("demo", help="write made-up inputs to try the warehouse on")
     demo.add_argument("data_dir")
     demo.add_argument("--payments", type=int, default=DemoData.payment_count)
@@ -101,17 +111,28 @@ def _run(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     spark = create_session(options.master)
-    layers, job_type = Layers(spark, options.warehouse), _STREAM_JOBS[options.job]
+    layers = Layers(spark, Warehouse(spark, options.warehouse, options.name))
+    job_type = _STREAM_JOBS[options.job]
     arguments = [spark, layers.warehouse.path(Table("streams", options.job))]
     if job_type is payments.FraudBands:
         arguments += [options.as_of, options.days]
     elif job_type is payments.FraudAlerts:
         arguments += [layers.customers, layers.merchants]
+    elif job_type is WarehouseStream:
+        arguments = [layers.warehouse]
     job = job_type(*arguments)
-    job.start(options.landing, options.every).awaitTermination()
+    query = job.start(options.landing, options.every)
+    if options.every:
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
+    job.finish()
     job.result().show(truncate=False)
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    rebuild(Warehouse(create_session(options.master), options.warehouse, options.name))
+
+
 def _demo(options: argparse.Namespace) -> None:
     DemoData(
         create_session(options.master),

@@ -5,13 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.money import from_cents, to_signed_cents
+from paylake.functions.money import band_units, from_band_units, from_cents, magnitude_band
+from paylake.functions.times import floor_time
 from paylake.gold.measures import dated, is_approved
-from paylake.operators.ordered import OrderedGroups
+from paylake.operators.joins import matching
+from paylake.operators.ordered import running_totals
+from paylake.sources import scratch
 
 # The three moments of a payment, in the order in which they count within one instant. That order
 # puts both ends of a span inside it.
 _ENTERS, _IS_JUDGED, _LEAVES = -1, 0, 1
+_CELL = ["customer_id", "cell"]
 
 
 def payment_velocity(
@@ -22,34 +26,59 @@ def payment_velocity(
     Each payment is added to its customer's running totals when it is made and taken out one span
     later. That is linear in the payments, whereas a sliding window adds up every span afresh.
     """
+    attempts = dated(payments).select(
+        "transaction_id",
+        "customer_id",
+        "transaction_date",
+        (~is_approved()).cast("int").alias("failed"),
+        "amount_aud",
+    )
+    with scratch.workspace(payments.sparkSession) as spill:
+        attempts = scratch.spill(_near_a_burst(spill(attempts), span, least_attempts))
+    attempts = attempts.withColumn("band", magnitude_band("amount_aud"))
+    # There are a few dozen bands in all, and ordinarily just one.
+    bands = sorted({0, *(row.band for row in attempts.select("band").distinct().collect())})
+
     moment, made = F.col("moment"), F.col("transaction_date")
-    moments = (
-        dated(payments)
-        .withColumn("moment", F.explode(F.lit([_ENTERS, _IS_JUDGED, _LEAVES])))
-        .select(
-            "customer_id",
-            F.when(moment == _LEAVES, made + span).otherwise(made).alias("transaction_date"),
-            "moment",
-            F.when(moment == _IS_JUDGED, F.col("transaction_id")).alias("transaction_id"),
-            (~is_approved()).cast("int").alias("failed"),
-            "amount_aud",
-        )
+    moments = attempts.withColumn("moment", F.explode(F.lit([_ENTERS, _IS_JUDGED, _LEAVES])))
+    moments = moments.withColumns(
+        {
+            "transaction_date": F.when(moment == _LEAVES, made + span).otherwise(made),
+            "transaction_id": F.when(moment == _IS_JUDGED, F.col("transaction_id")),
+        }
+    )
+    sign, units = -moment, band_units("amount_aud", "band")
+    totals = running_totals(
+        moments,
+        ["customer_id"],
+        ["transaction_date", "moment"],
+        attempts=sign,
+        failed_attempts=sign * F.col("failed"),
+        **{f"units_{n}": F.when(F.col("band") == n, sign * units).otherwise(0) for n in bands},
+    )
+    cents = sum(from_band_units(f"units_{band}", F.lit(band)) for band in bands)
+    return totals.where((moment == _IS_JUDGED) & (F.col("attempts") >= least_attempts)).select(
+        "transaction_id",
+        "customer_id",
+        "transaction_date",
+        "attempts",
+        "failed_attempts",
+        from_cents(cents).alias("attempted_aud"),
     )
-    sign = -moment
-    return (
-        OrderedGroups.of(moments, ["customer_id"], ["transaction_date", "moment"])
-        .with_running_totals(
-            attempts=sign,
-            failed_attempts=sign * F.col("failed"),
-            cents=to_signed_cents(sign * F.col("amount_aud")),
-        )
-        .rows.where((moment == _IS_JUDGED) & (F.col("attempts") >= least_attempts))
-        .select(
-            "transaction_id",
-            "customer_id",
-            "transaction_date",
-            "attempts",
-            "failed_attempts",
-            from_cents("cents").alias("attempted_aud"),
-        )
+
+
+def _near_a_burst(attempts: DataFrame, span: timedelta, least_attempts: int) -> DataFrame:
+    """The attempts that can lie in a burst, which are usually few, found without any sorting.
+
+    Cut time into cells one span long. A burst then lies within two neighbouring cells.
+    """
+    attempts = attempts.withColumn("cell", floor_time("transaction_date", span))
+    cell = F.col("cell")
+    busy = (
+        attempts.withColumn("cell", F.explode(F.array(cell, cell + span)))
+        .groupBy(*_CELL)
+        .count()
+        .where(F.col("count") >= least_attempts)
+        .withColumn("cell", F.explode(F.array(cell - span, cell)))
     )
+    return matching(attempts, busy, _CELL).drop("cell")

@@ -20,12 +20,18 @@ _EXACT_PRODUCT_LIMIT = 1e15
 _AMOUNT_DIGITS = 25
 _AMOUNT_SCALES = (20, 12, 4)
 
+# Totals that are also subtracted from are kept in bands of magnitude. Band 0 holds all ordinary
+# amounts, each further one spans six powers of ten, and the last holds what overflowed a double.
+_ORDINARY_DIGITS = 16
+_DIGITS_PER_BAND = 6
+_INFINITE_BAND = 60
+
 
 def convert(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """The decimal product of an amount and a rate, rounded half-up to cents, as a double.
 
     An ordinary amount in whole cents takes whole-number arithmetic. Only the others pay for
-    decimals, and those too large for any decimal are multiplied as doubles.
+    decimals. A product beyond the largest double is infinite.
     """
     amount, rate = as_column(amount), as_column(rate).cast(_RATE_TYPE)
     cents = to_cents(amount)
@@ -39,7 +45,7 @@ def convert(amount: ColumnOrName, rate: ColumnOrName) -> Column:
             F.abs(amount) < 10.0 ** (_AMOUNT_DIGITS - scale),
             F.round(amount.cast(f"decimal({_AMOUNT_DIGITS},{scale})") * rate, 2).cast("double"),
         )
-    return converted.otherwise(amount * rate)
+    return converted.otherwise(F.coalesce(_product_of_digits(amount, rate), amount * rate))
 
 
 def to_cents(amount: ColumnOrName) -> Column:
@@ -50,12 +56,32 @@ def to_cents(amount: ColumnOrName) -> Column:
     return F.rint(as_column(amount) * 100)
 
 
-def to_signed_cents(amount: ColumnOrName) -> Column:
-    """Whole cents as a decimal, for totals that are also subtracted from.
+def magnitude_band(amount: ColumnOrName) -> Column:
+    """The band of a positive amount, for totals that are also subtracted from.
 
-    In a double, a huge amount that is added and later taken back would erase the small ones.
+    In a double, a huge amount that is added and later taken back would erase the small ones, and a
+    decimal could not hold it. So each band has a decimal total of its own, in :func:`band_units`.
     """
-    return to_cents(amount).cast("decimal(38,0)")
+    amount = as_column(amount)
+    band = F.floor((F.log10(amount) - _ORDINARY_DIGITS) / _DIGITS_PER_BAND) + 1
+    return (
+        F.when(amount < 10.0**_ORDINARY_DIGITS, 0)
+        .when(amount < float("inf"), band.cast("int"))
+        .otherwise(_INFINITE_BAND)
+    )
+
+
+def band_units(amount: ColumnOrName, band: ColumnOrName) -> Column:
+    """An amount as a whole number of its band's units, which in band 0 are cents."""
+    band = as_column(band)
+    units = F.when(band == _INFINITE_BAND, 1).otherwise(to_cents(as_column(amount) / _unit(band)))
+    return units.cast("decimal(38,0)")
+
+
+def from_band_units(units: ColumnOrName, band: ColumnOrName) -> Column:
+    """A band's total as cents, held in a double."""
+    units = as_column(units).cast("double")
+    return F.when(units == 0, 0.0).otherwise(units * _unit(as_column(band)))
 
 
 def from_cents(cents: ColumnOrName) -> Column:
@@ -65,4 +91,20 @@ def from_cents(cents: ColumnOrName) -> Column:
 
 def mean_amount(cents: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean of ``count`` amounts that total ``cents``, rounded half-up to cents."""
-    return divide_half_up(as_column(cents).cast("double"), count) / 100
+    cents = as_column(cents).cast("double")
+    return F.nanvl(divide_half_up(cents, count), cents) / 100
+
+
+def _unit(band: Column) -> Column:
+    """Cents per unit. Units are small enough to keep all the digits of a double."""
+    return F.pow(10.0, F.greatest(band - 1, F.lit(0)) * _DIGITS_PER_BAND)
+
+
+def _product_of_digits(amount: Column, rate: Column) -> Column:
+    """The decimal product for an amount too large for a decimal: its power of ten is kept apart."""
+    # Casting a double to text can give more digits than it needs, so fifteen are tried first.
+    short = F.format_string("%.14E", amount)
+    written = F.when(short.try_cast("double") == amount, short).otherwise(amount.cast("string"))
+    digits, exponent = (F.substring_index(written, "E", side) for side in (1, -1))
+    product = digits.try_cast("decimal(20,19)") * rate
+    return F.concat(product.cast("string"), F.lit("E"), exponent).try_cast("double")

@@ -92,16 +92,9 @@ def fact_transactions(payments: DataFrame) -> DataFrame:
     )
 
 
-def arranged_by_month(fact: DataFrame) -> DataFrame:
-    """The fact as it is stored: with a month to partition by, and in date order within files.
-
-    Rebalancing splits a busy month over as many tasks as it needs and merges quiet ones.
-    """
-    return (
-        fact.withColumn(MONTH_PARTITION, month_start(DATE_KEY))
-        .hint("rebalance", MONTH_PARTITION)
-        .sortWithinPartitions(MONTH_PARTITION, DATE_KEY)
-    )
+def stored_fact(payments: DataFrame) -> DataFrame:
+    """The fact rows of clean payments as they are stored, with a month to partition by."""
+    return fact_transactions(payments).withColumn(MONTH_PARTITION, month_start(DATE_KEY))
 
 
 def recent(fact: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -2,49 +2,102 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from paylake.operators.frames import union_all
 from paylake.operators.versions import VersionOrder
+from paylake.sources import files
 from paylake.sources.keyed_table import KeyedTable
 
 REPLACED = "replaced"
 
+_COHORT = "cohort"
+
+
+def newer_than_stored(order: VersionOrder, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``arrived`` rows that beat their key's ``stored`` row, each with the row it ``replaced``.
+
+    Both sides hold each key at most once, and the stored row wins a tie.
+    """
+    contenders = union_all(
+        [stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))]
+    )
+    ranking = Window.partitionBy(order.key).orderBy(*order.sort_order, "is_new")
+    judged = contenders.withColumns(
+        {
+            "place": F.row_number().over(ranking),
+            REPLACED: F.lead(F.struct(*order.schema.names)).over(ranking),
+        }
+    )
+    return judged.where("is_new AND place = 1").drop("is_new", "place")
+
 
 class VersionLedger:
     """Decides which rows of an increment are news, and remembers what each of them replaced.
 
-    The clean and reject tables cannot do this: ties are settled on raw values, and a key's newest
-    version may be in neither table. Tables derived from a ledger follow it version by version, so
-    one that a crash left behind catches up in the next merge.
+    Tables derived from a ledger follow it version by version, so one that a crash left behind
+    catches up in the next merge.
     """
 
+    _cluster_by: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, order: VersionOrder):
-        schema = StructType([*order.schema, StructField(REPLACED, order.schema)])
-        self._table = KeyedTable(spark, path, [order.key], schema)
-        self._order = order
+        fields = [*order.schema, StructField(REPLACED, order.schema)]
+        if self._cluster_by:
+            fields.append(StructField(self._cluster_by, LongType()))
+        schema = StructType(fields)
+        self._table = KeyedTable(spark, path, [order.key], schema, cluster_by=self._cluster_by)
+        self._order, self._claims = order, f"{path}/claims"
 
-    def merge(self, increment: DataFrame) -> int:
+    def version_for(self, load: str) -> int:
+        """The version in which the load of that name was merged, or else is to be merged next."""
+        spark, upcoming = self._table.spark, self._table.next_version
+        claims = [name.split("-", 2) for name in sorted(files.names(spark, self._claims, ""))]
+        # A version that a crash left uncommitted is claimed again, and the last claim holds.
+        owners = {int(version): owner for _, version, owner in claims}
+        for version, owner in owners.items():
+            if owner == load:
+                return version
+        files.touch(spark, f"{self._claims}/{len(claims):010d}-{upcoming}-{load}")
+        return upcoming
+
+    def merge(self, increment: DataFrame, version: int | None = None) -> int:
         """Record the rows that beat their key's stored version, and return the version's number.
 
-        Rows that were merged before beat nothing, so merging them again records no change.
+        Rows that were merged before beat nothing, so merging them again records no change. A given
+        ``version`` that is already committed is left as it is.
         """
-        order, version = self._order, self._table.next_version
-        arrived = order.newest(increment.select(*order.schema.names))
-        stored = self._table.find(arrived).drop(REPLACED)
-        # Each key has at most two contenders, and the stored one wins a tie.
-        contenders = stored.withColumn("is_new", F.lit(False)).unionByName(
-            arrived.withColumn("is_new", F.lit(True))
-        )
-        ranking = Window.partitionBy(order.key).orderBy(*order.sort_order, "is_new")
-        judged = contenders.withColumns(
-            {
-                "place": F.row_number().over(ranking),
-                REPLACED: F.lead(F.struct(*order.schema.names)).over(ranking),
-            }
-        )
-        self._table.commit(version, judged.where("is_new AND place = 1"))
+        version = self._table.next_version if version is None else version
+        arrived, stored = self._contenders(increment, version)
+        self._table.commit(version, newer_than_stored(self._order, arrived, stored.drop(REPLACED)))
         return version
 
     def changes(self, version: int) -> DataFrame:
         """The raw rows that became newest in a version, each with the row that it ``replaced``."""
         return self._table.changes(version)
+
+    def _contenders(self, increment: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        arrived = self._order.newest(increment.select(*self._order.schema.names))
+        return arrived, self._table.find(arrived, before=version)
+
+
+class StreamLedger(VersionLedger):
+    """A ledger for the batches of :meth:`newest`, which never searches for a new key.
+
+    The stream's state knows each key's *cohort*: the batch in which it was first seen. Stored rows
+    are clustered by cohort, so a batch reads only the cohorts of the keys that it repeats.
+    """
+
+    _cluster_by = _COHORT
+
+    def newest(self, stream: DataFrame) -> DataFrame:
+        """In each batch, the newest version so far of the keys that the batch holds."""
+        stamped = stream.withColumn(_COHORT, F.unix_millis(F.current_timestamp()))
+        first, last = F.min(_COHORT), F.max(_COHORT)
+        return self._order.newest_with(stamped, **{_COHORT: first, "seen_before": first < last})
+
+    def _contenders(self, increment: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        repeats = increment.where("seen_before")
+        # There is at most one cohort for each earlier batch.
+        cohorts = [cohort for (cohort,) in repeats.select(_COHORT).distinct().collect()]
+        return increment, self._table.find(repeats, version, within=F.col(_COHORT).isin(cohorts))

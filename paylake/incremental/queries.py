@@ -1,69 +1,123 @@
 """Named incremental jobs.
 
-Each stores its result for the rows loaded before ``cutoff``, merges all other rows into it, and
-reports what that changed. The tables are kept in ``target``, or in a scratch folder without one.
+Each stores its result for the rows loaded before ``cutoff``, unless ``target`` already holds it,
+merges all other rows into it, and reports what that changed. A rerun or a restart reports the same
+and changes nothing more. Without a ``target`` the warehouse lies in a scratch folder.
 """
 
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.times import timestamp_literal
-from paylake.incremental.silver import IncrementalSilver
 from paylake.incremental.totals import DailyTotals
+from paylake.incremental.warehouse import apply_increment, change_counts
 from paylake.layers import Layers
-from paylake.silver.customers import CUSTOMERS
-from paylake.silver.merchants import MERCHANTS
-from paylake.silver.transactions import TRANSACTIONS
+from paylake.plans.refresh import publish, rebuild
+from paylake.plans.silver import CUSTOMER_ENTITY, MERCHANT_ENTITY, PAYMENT_ENTITY, Entity
+from paylake.session import for_each
+from paylake.sources import tables
+from paylake.sources.loads import load_name
 from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2025, 6, 1)
 
 
+def warehouse_increment(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    name: str | None = None,
+) -> DataFrame:
+    """Carry the latest loads through a standing warehouse to its reports, and count the changes."""
+    warehouse = Warehouse(spark, target, name)
+    increment = _start(warehouse, data_dir, tables.BRONZE, cutoff)
+    if not all(map(warehouse.has, tables.GOLD)):
+        rebuild(warehouse)
+    patch = apply_increment(warehouse, increment)
+    publish(warehouse)
+    return change_counts(warehouse, patch)
+
+
 def merge_transactions(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    name: str | None = None,
 ) -> DataFrame:
     """Merge the latest loads into the stored silver payments, and list the payments they change."""
-    stored = IncrementalSilver(spark, _folder(spark, target, "transactions"), TRANSACTIONS)
-    version = _merge_around(stored, Layers(spark, data_dir).raw_payments, cutoff)
     shown = {"status": "transaction_status", "amount_aud": "amount_aud"}
-    return stored.clean_changes(version, shown)
+    return _merge(Warehouse(spark, target, name), data_dir, PAYMENT_ENTITY, cutoff, shown)
 
 
 def merge_customers(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    name: str | None = None,
 ) -> DataFrame:
     """Merge the latest loads into the stored silver customers, and list those that change."""
-    stored = IncrementalSilver(spark, _folder(spark, target, "customers"), CUSTOMERS)
-    version = _merge_around(stored, Layers(spark, data_dir).raw_customers, cutoff)
-    return stored.clean_changes(version, {"status": "account_status", "risk_score": "risk_score"})
+    shown = {"status": "account_status", "risk_score": "risk_score"}
+    return _merge(Warehouse(spark, target, name), data_dir, CUSTOMER_ENTITY, cutoff, shown)
 
 
 def merge_merchants(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    name: str | None = None,
 ) -> DataFrame:
     """Merge the latest loads into the stored silver merchants, and list those that change."""
-    stored = IncrementalSilver(spark, _folder(spark, target, "merchants"), MERCHANTS)
-    version = _merge_around(stored, Layers(spark, data_dir).raw_merchants, cutoff)
     shown = {"status": "merchant_account_status", "risk_level": "merchant_risk_level"}
-    return stored.clean_changes(version, shown)
+    return _merge(Warehouse(spark, target, name), data_dir, MERCHANT_ENTITY, cutoff, shown)
 
 
 def restate_daily_totals(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bring stored daily totals up to date with the latest loads, and show each date's change."""
-    stored = DailyTotals(spark, _folder(spark, target, "daily_totals"))
-    return stored.restatement(_merge_around(stored, Layers(spark, data_dir).raw_payments, cutoff))
+    stored = DailyTotals(spark, Warehouse(spark, target).path(tables.DAILY_TOTALS))
+    for rows in _split(Layers(spark, data_dir).raw_payments, cutoff):
+        version = stored.merge(rows, stored.ledger.version_for(load_name(rows)))
+    return stored.restatement(version)
 
 
-def _folder(spark: SparkSession, target: str | None, name: str) -> str:
-    return Warehouse(spark, target).path(Table("incremental", name))
+def _split(raw: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    early = (F.col("load_timestamp") < timestamp_literal(cutoff)).eqNullSafe(True)
+    return raw.where(early), raw.where(~early)
 
 
-def _merge_around(stored: IncrementalSilver | DailyTotals, raw: DataFrame, cutoff: datetime) -> int:
-    early = (F.col("load_timestamp") < timestamp_literal(cutoff)).eqNullSafe(True)
-    stored.merge(raw.where(early))
-    return stored.merge(raw.where(~early))
+def _start(
+    warehouse: Warehouse, data_dir: str, which: Collection[Table], cutoff: datetime
+) -> dict[Table, DataFrame]:
+    """Fill missing bronze tables with the early rows, and return the later rows of each."""
+
+    def start(table: Table) -> DataFrame:
+        early, late = _split(Layers(warehouse.spark, data_dir).raw(table.name), cutoff)
+        if not warehouse.has(table):
+            warehouse.replace(table, early)
+        return late
+
+    return for_each(warehouse.spark, which, start)
+
+
+def _merge(
+    warehouse: Warehouse, data_dir: str, entity: Entity, cutoff: datetime, shown: Mapping[str, str]
+) -> DataFrame:
+    """``shown`` maps a label to a clean column, reported as ``old_LABEL`` and ``new_LABEL``."""
+    patch = apply_increment(warehouse, _start(warehouse, data_dir, [entity.raw], cutoff))
+    change = F.when(F.isnull("old"), "INSERT").when(F.isnull("new"), "DELETE").otherwise("UPDATE")
+    values = [
+        F.col(f"{side}.{column}").alias(f"{side}_{label}")
+        for label, column in shown.items()
+        for side in ("old", "new")
+    ]
+    changes = warehouse.changes(entity.clean, patch)
+    return changes.select(entity.cleaner.key, change.alias("change_type"), *values)

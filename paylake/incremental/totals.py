@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.functions.money import from_cents, to_signed_cents
+from paylake.functions.money import band_units, from_band_units, from_cents, magnitude_band
 from paylake.gold.measures import contributions
 from paylake.gold.star import DATE_KEY
 from paylake.incremental.ledger import REPLACED, VersionLedger
@@ -14,6 +14,8 @@ from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources import schemas
 from paylake.sources.keyed_table import KeyedTable
 
+_BAND = "magnitude_band"
+
 
 def add_to_totals(table: KeyedTable, version: int, differences: DataFrame) -> DataFrame:
     """The rows that ``differences``, one per key, make of the table's rows before ``version``."""
@@ -26,30 +28,48 @@ class PaymentTotals:
     """The measures of clean payments by one ``key``, whose value is ``group``.
 
     A newer version of a payment first takes back what the older one added, wherever that was. A
-    payment whose group is null counts nowhere, and a group without payments has no row.
+    payment whose group is null counts nowhere, and a group without payments has no row. A group is
+    stored as one row per band of magnitude, so that any amount can be taken back exactly.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, group: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        group: Column,
+        ledger_type: type[VersionLedger] = VersionLedger,
+    ):
         self._key, self._group = key, group
-        self.ledger = VersionLedger(spark, f"{folder}/ledger", TRANSACTIONS.versions)
+        self.ledger = ledger_type(spark, f"{folder}/ledger", TRANSACTIONS.versions)
         schema = self._add_up(_signed(empty_frame(spark, schemas.TRANSACTION), 1)).schema
-        self.table = KeyedTable(spark, f"{folder}/totals", [key], schema)
+        self.table = KeyedTable(spark, f"{folder}/totals", [key, _BAND], schema, find_by=[key])
 
-    def merge(self, increment: DataFrame) -> int:
+    def merge(self, increment: DataFrame, version: int | None = None) -> int:
         """Rewrite the groups that raw rows touch, and return the number of the version made."""
-        latest = self.ledger.merge(increment)
-        for version in range(self.table.next_version, latest + 1):
-            newest = self.ledger.changes(version)
+        latest = self.ledger.merge(increment, version)
+        for due in range(self.table.next_version, latest + 1):
+            newest = self.ledger.changes(due)
             signed = _signed(newest, 1).union(_signed(newest.select(f"{REPLACED}.*"), -1))
             with persisted(self._add_up(signed), now=True) as differences:
-                totals = add_to_totals(self.table, version, differences)
-                self.table.commit(version, totals, deleted=F.col("payments") == 0)
+                totals = add_to_totals(self.table, due, differences)
+                self.table.commit(due, totals, deleted=F.col("payments") == 0)
         return latest
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The tally of each group, now or ``before`` some version."""
+        return self.table.read(before).groupBy(self._key).agg(*_sums_over_bands())
+
+    def changes(self, version: int) -> DataFrame:
+        """The new tally of each group that a version touched; all zero if it was emptied."""
+        return self.table.changes(version).groupBy(self._key).agg(*_sums_over_bands())
+
     def _add_up(self, signed: DataFrame) -> DataFrame:
         return (
             signed.where(self._group.isNotNull())
-            .groupBy(self._group.alias(self._key))
+            .withColumn(_BAND, magnitude_band("amount_aud"))
+            .withColumn("units", band_units("amount_aud", _BAND))
+            .groupBy(self._group.alias(self._key), _BAND)
             .agg(*_signed_sums())
         )
 
@@ -63,7 +83,7 @@ class DailyTotals(PaymentTotals):
     def restatement(self, version: int) -> DataFrame:
         """Each date's count and approved value before and after a version, and if they differ."""
         old, new = (
-            self.table.read(before)
+            self.read(before)
             .select(DATE_KEY, "payments", from_cents("approved_cents"))
             .toDF(DATE_KEY, f"{side}_count", f"{side}_approved_aud")
             for side, before in (("old", version), ("new", version + 1))
@@ -83,5 +103,13 @@ def _signed(raw: DataFrame, sign: int) -> DataFrame:
 
 @cache
 def _signed_sums() -> tuple[Column, ...]:
-    parts = contributions(to_signed_cents("amount_aud"))
+    parts = contributions(F.col("units"))
     return tuple(F.sum(part * F.col("sign")).alias(name) for name, part in parts.items())
+
+
+@cache
+def _sums_over_bands() -> tuple[Column, ...]:
+    return tuple(
+        F.sum(from_band_units(name, _BAND) if name.endswith("cents") else name).alias(name)
+        for name in contributions(F.col("units"))
+    )

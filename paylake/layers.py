@@ -1,5 +1,6 @@
 """The bronze, silver and gold tables of a data folder, as DataFrames."""
 
+import logging
 from collections.abc import Callable
 from functools import cached_property, wraps
 
@@ -15,6 +16,8 @@ from paylake.sources.inputs import read_input
 from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def _stored_as(table: Table) -> Callable[[Callable], cached_property]:
     """Make a property that reads ``table`` if it is stored and otherwise calls the method."""
@@ -22,7 +25,11 @@ def _stored_as(table: Table) -> Callable[[Callable], cached_property]:
     def decorate(derive: Callable[["Layers"], DataFrame]) -> cached_property:
         @wraps(derive)
         def rows(layers: "Layers") -> DataFrame:
-            return layers.warehouse.read(table) if layers.warehouse.has(table) else derive(layers)
+            if not layers.warehouse.has(table):
+                return derive(layers)
+            if not layers.warehouse.is_current(table):
+                _log.warning("%s.%s is older than its sources; rebuild the warehouse", *table)
+            return layers.warehouse.read(table)
 
         return cached_property(rows)
 

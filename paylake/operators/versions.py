@@ -59,17 +59,22 @@ class VersionOrder:
         """The newest version of each key."""
         return first_per_key(rows, [self.key], self.sort_order)
 
-    def newest_with_count(self, rows: DataFrame) -> DataFrame:
-        """The newest version of each key, with the key's number of rows as ``versions``.
+    def newest_with(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """The newest version of each key, with some ``aggregates`` over all its versions.
 
         This is an aggregate and not a window, so it also runs on a stream.
         """
-        columns = [name if name == self.key else f"newest.{name}" for name in self.schema.names]
-        return (
-            rows.groupBy(self.key)
-            .agg(F.min(self.precedence).alias("newest"), F.count("*").alias("versions"))
-            .select(*columns, "versions")
-        )
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        grouped = rows.groupBy(self.key).agg(F.min(self.precedence).alias("newest"), *named)
+        return grouped.select(*self.unpacked("newest"), *aggregates)
+
+    def newest_with_count(self, rows: DataFrame) -> DataFrame:
+        """The newest version of each key, with the key's number of rows as ``versions``."""
+        return self.newest_with(rows, versions=F.count("*"))
+
+    def unpacked(self, column: str) -> list[str]:
+        """The raw columns, out of the key and a ``column`` that holds a :attr:`precedence`."""
+        return [name if name == self.key else f"{column}.{name}" for name in self.schema.names]
 
     @property
     def _tie_breakers(self) -> list[str]:

@@ -10,21 +10,26 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylake.functions.times import timestamp_literal
 from paylake.operators.cleaning import CLEAN, DROPPED
-from paylake.operators.joins import lookup, matching
-from paylake.plans.silver import CUSTOMER_ENTITY, PAYMENT_ENTITY, Entity, clean_entity
+from paylake.operators.joins import lookup, matching, orphans
+from paylake.plans.ingest import ingest_feed
+from paylake.plans.silver import CUSTOMER_ENTITY, PAYMENT_ENTITY, Entity, store_silver
 from paylake.silver.customers import type_intake
 from paylake.silver.transactions import TRANSACTIONS, transaction_rejects
-from paylake.sources import scratch
-from paylake.sources.inputs import with_load_time
+from paylake.sources import loads, schemas, scratch
+from paylake.sources.inputs import read_input, with_load_time
 from paylake.sources.tables import REPLAYED_REJECTS
 from paylake.sources.warehouse import Warehouse
 
 
 def append_versions(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
-    """Append raw rows to an entity's bronze table by column name, and clean the entity again."""
-    warehouse.append(entity.raw, rows)
-    clean_entity(warehouse, entity)
+    """Append raw rows to an entity's bronze table by column name, and bring silver up to date.
+
+    Logs come and go with their payments. Appending the same rows again changes nothing.
+    """
+    loads.append_once(warehouse, entity.raw, rows, loads.load_name(rows))
+    store_silver(warehouse, only_stale=True)
 
 
 def append_manual_transactions(
@@ -44,6 +49,16 @@ def append_customer_intake(warehouse: Warehouse, intake: DataFrame) -> DataFrame
     return _with_outcome(warehouse, CUSTOMER_ENTITY, ids, ["account_status", "risk_score"])
 
 
+def append_deliveries(warehouse: Warehouse, data_dir: str, load_time: datetime) -> None:
+    """Append a folder's feed lines, manual entries and customer forms to bronze, each only once."""
+    spark = warehouse.spark
+    ingest_feed(warehouse, read_input(spark, data_dir, "transaction_feed"))
+    entered = with_load_time(read_input(spark, data_dir, "manual_transaction"), load_time)
+    typed = type_intake(read_input(spark, data_dir, "customer_intake"))
+    for entity, rows in ((PAYMENT_ENTITY, entered), (CUSTOMER_ENTITY, typed)):
+        loads.append_once(warehouse, entity.raw, rows, loads.load_name(rows))
+
+
 def replay_repaired_rejects(warehouse: Warehouse, load_time: datetime) -> DataFrame:
     """Resubmit the payments that were rejected only for lower-case letters in their currency.
 
@@ -58,7 +73,11 @@ def replay_repaired_rejects(warehouse: Warehouse, load_time: datetime) -> DataFr
         .where(~TRANSACTIONS.breaks["CURRENCY_INVALID"])
     )
     replayed = warehouse.replace(REPLAYED_REJECTS, with_load_time(repairs, load_time))
-    append_versions(warehouse, PAYMENT_ENTITY, replayed)
+    # A repair that lost to an undated version comes up again, but is already in bronze.
+    columns = schemas.TRANSACTION.names
+    same_load = F.col(schemas.LOAD_TIMESTAMP) == timestamp_literal(load_time)
+    earlier = warehouse.read(PAYMENT_ENTITY.raw).where(same_load)
+    append_versions(warehouse, PAYMENT_ENTITY, scratch.spill(orphans(replayed, earlier, columns)))
     ids = replayed.select("transaction_id", "raw_currency")
     return _with_outcome(warehouse, PAYMENT_ENTITY, ids, ["currency", "amount_aud"])
 

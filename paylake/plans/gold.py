@@ -1,6 +1,10 @@
 """Building the star schema from stored silver tables, and delivering its reports."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylake.fraud.customers import high_risk_customers
 from paylake.gold import star
@@ -12,35 +16,57 @@ from paylake.quality.integrity import gold_orphan_checks
 from paylake.reports import revenue
 from paylake.session import run_together
 from paylake.sources import tables
+from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 10
 
+STANDING_REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
+    "status_revenue": lambda of: revenue.status_revenue(of.fact),
+    "failure_breakdown": lambda of: revenue.failure_breakdown(of.fact),
+    "daily_country_volume": lambda of: revenue.daily_country_volume(of.fact, of.dim_customer),
+    "merchant_country_failures": lambda of: (
+        revenue.merchant_country_failures(of.fact, of.dim_merchant)
+    ),
+    "high_risk_customers": lambda of: high_risk_customers(of.fact, of.dim_customer),
+    "payment_type_performance": lambda of: revenue.payment_type_performance(of.fact),
+    "component_errors": lambda of: component_errors(of.fact, of.dim_log_agg),
+}
+
 
 def store_fact(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
-    """Replace the fact table with clean ``payments``, partitioned by month, and read it back."""
-    fact = star.arranged_by_month(star.fact_transactions(payments))
-    return warehouse.replace(tables.GOLD_FACT, fact, partition_by=star.MONTH_PARTITION)
+    """Replace the fact table with clean ``payments``, partitioned by month and sorted by date.
+
+    Bucketed payments keep their buckets, which takes no shuffle. Others are rebalanced, which
+    splits a busy month over as many tasks as it needs and merges quiet ones.
+    """
+    fact, buckets = star.stored_fact(payments), warehouse.buckets(tables.SILVER_TRANSACTION)
+    if not buckets:
+        fact = fact.hint("rebalance", star.MONTH_PARTITION)
+    return warehouse.replace(
+        tables.GOLD_FACT,
+        fact,
+        partition_by=star.MONTH_PARTITION,
+        buckets=buckets,
+        sort_by=star.DATE_KEY,
+    )
 
 
 def store_party_tables(warehouse: Warehouse) -> None:
     """Replace the customer and the merchant dimension."""
-    customers = warehouse.read(tables.SILVER_CUSTOMER)
-    merchants = warehouse.read(tables.SILVER_MERCHANT)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(tables.GOLD_CUSTOMER, star.dim_customer(customers)),
-        lambda: warehouse.replace(tables.GOLD_MERCHANT, star.dim_merchant(merchants)),
+        lambda: _store_dimension(warehouse, tables.GOLD_CUSTOMER, star.dim_customer),
+        lambda: _store_dimension(warehouse, tables.GOLD_MERCHANT, star.dim_merchant),
     )
 
 
 def store_payment_tables(warehouse: Warehouse) -> None:
     """Replace the fact table and the log summary."""
-    payments, logs = warehouse.read(tables.SILVER_TRANSACTION), warehouse.read(tables.SILVER_LOG)
     run_together(
         warehouse.spark,
-        lambda: store_fact(warehouse, payments),
-        lambda: warehouse.replace(tables.GOLD_LOG_AGG, star.dim_log_agg(logs)),
+        lambda: store_fact(warehouse, warehouse.read(tables.SILVER_TRANSACTION)),
+        lambda: _store_dimension(warehouse, tables.GOLD_LOG_AGG, star.dim_log_agg),
     )
 
 
@@ -53,8 +79,8 @@ def store_gold(warehouse: Warehouse) -> None:
     )
 
 
-def publish_gold(warehouse: Warehouse) -> None:
-    """Publish the wide view, and store the checks and a preview. A failed check stops nothing."""
+def publish_wide_view(warehouse: Warehouse) -> None:
+    """Publish the view with one wide row per payment."""
     warehouse.publish_view(
         tables.ANALYTICS_VIEW,
         star.ANALYTICS_QUERY,
@@ -63,6 +89,26 @@ def publish_gold(warehouse: Warehouse) -> None:
         merchants=tables.GOLD_MERCHANT,
         log_summary=tables.GOLD_LOG_AGG,
     )
+
+
+def analytics_preview(layers: Layers) -> DataFrame:
+    """A few rows of the wide view. The dimensions are cut to their keys first, and not shuffled."""
+    some = layers.fact.take(PREVIEW_ROWS)
+
+    def cut(dimension: DataFrame, key: str) -> DataFrame:
+        return dimension.where(F.col(key).isin([row[key] for row in some]))
+
+    return star.transactions_analytics(
+        layers.spark.createDataFrame(some, layers.fact.schema),
+        cut(layers.dim_customer, "customer_id"),
+        cut(layers.dim_merchant, "merchant_id"),
+        cut(layers.dim_log_agg, "transaction_id"),
+    )
+
+
+def publish_gold(warehouse: Warehouse) -> None:
+    """Publish the wide view, and store the checks and a preview. A failed check stops nothing."""
+    publish_wide_view(warehouse)
     layers = Layers(warehouse.spark, warehouse)
     deliver(
         warehouse,
@@ -70,22 +116,19 @@ def publish_gold(warehouse: Warehouse) -> None:
         gold_orphan_checks=lambda: gold_orphan_checks(layers),
         fact_quality=lambda: fact_quality(layers.fact),
         gold_counts=lambda: gold_counts(layers),
-        analytics_preview=lambda: warehouse.read_view(tables.ANALYTICS_VIEW).limit(PREVIEW_ROWS),
+        analytics_preview=lambda: analytics_preview(layers),
     )
 
 
 def deliver_reports(warehouse: Warehouse) -> None:
     """Store the seven standing reports on the star schema."""
     layers = Layers(warehouse.spark, warehouse)
-    fact, customers, merchants = layers.fact, layers.dim_customer, layers.dim_merchant
-    deliver(
-        warehouse,
-        REPORTS,
-        status_revenue=lambda: revenue.status_revenue(fact),
-        failure_breakdown=lambda: revenue.failure_breakdown(fact),
-        daily_country_volume=lambda: revenue.daily_country_volume(fact, customers),
-        merchant_country_failures=lambda: revenue.merchant_country_failures(fact, merchants),
-        high_risk_customers=lambda: high_risk_customers(fact, customers),
-        payment_type_performance=lambda: revenue.payment_type_performance(fact),
-        component_errors=lambda: component_errors(fact, layers.dim_log_agg),
-    )
+    reports = {name: partial(report, layers) for name, report in STANDING_REPORTS.items()}
+    deliver(warehouse, REPORTS, **reports)
+
+
+def _store_dimension(
+    warehouse: Warehouse, table: Table, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    (source,) = tables.SOURCES[table]
+    warehouse.replace(table, derive(warehouse.read(source)), buckets=warehouse.buckets(source))

@@ -7,18 +7,34 @@ report on what it stored. With a ``name``, tables are known to SQL as ``NAME_LAY
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.domain import DEFAULT_AS_OF, DEFAULT_LOAD_TIME, DEFAULT_LOOKBACK
+from paylake.functions.money import from_cents, to_cents
 from paylake.layers import Layers
-from paylake.plans import bronze, corrections, gold, silver
+from paylake.operators.frames import union_all
+from paylake.plans import archive, bronze, corrections, gold, silver
 from paylake.plans.dashboard import refresh_dashboard
 from paylake.plans.ingest import ingest_feed
-from paylake.plans.refresh import refresh
+from paylake.plans.publishing import REPORTS
+from paylake.plans.refresh import rebuild, refresh
 from paylake.quality import counts
+from paylake.session import for_each
 from paylake.sources import tables
 from paylake.sources.inputs import read_input
+from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 
+DEFAULT_ARCHIVE_CUTOFF = datetime(2025, 4, 1)
+
+_REPORT_TABLES = [Table(REPORTS, report) for report in gold.STANDING_REPORTS]
+# The same money as it appears in three layers, whose totals have to agree.
+_CONTROL_AMOUNTS = {
+    tables.SILVER_TRANSACTION: "amount_aud",
+    tables.GOLD_FACT: "amount_aud",
+    Table(REPORTS, "status_revenue"): "total_amount_aud",
+}
+
 
 def bronze_load(
     spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
@@ -43,11 +59,11 @@ def silver_build(
 def gold_build(
     spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
 ) -> DataFrame:
-    """Rebuild, check and publish the star schema, building silver first if it is missing."""
+    """Rebuild, check and publish the star schema, first building missing or stale silver."""
     warehouse = Warehouse(spark, target, name)
     if not all(map(warehouse.has, tables.SILVER)):
         bronze.ensure_bronze(warehouse, data_dir)
-        silver.store_silver(warehouse)
+    silver.store_silver(warehouse, only_stale=True)
     gold.store_gold(warehouse)
     gold.publish_gold(warehouse)
     return counts.build_summary(Layers(spark, warehouse))
@@ -87,6 +103,39 @@ def warehouse_restart(
     return counts.gold_counts(Layers(spark, warehouse))
 
 
+def warehouse_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    name: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Append feed lines and hand-entered rows, rebuild from stored bronze, and count each table."""
+    warehouse = Warehouse(spark, target, name)
+    stored = (*tables.BRONZE, *tables.SILVER, *tables.GOLD, *_REPORT_TABLES)
+    bronze.ensure_bronze(warehouse, data_dir)
+    if not all(map(warehouse.has, stored)):
+        rebuild(warehouse)
+    before = for_each(spark, stored, lambda table: warehouse.read(table).count())
+    corrections.append_deliveries(warehouse, data_dir, load_time)
+    rebuild(warehouse)
+    return union_all(_before_and_after(warehouse, *counted) for counted in before.items())
+
+
+def archive_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    name: str | None = None,
+    cutoff: datetime = DEFAULT_ARCHIVE_CUTOFF,
+) -> DataFrame:
+    """Move old superseded raw rows to archive tables, compact bronze, and count both."""
+    warehouse = Warehouse(spark, target, name)
+    bronze.ensure_bronze(warehouse, data_dir)
+    archive.archive_superseded(warehouse, cutoff)
+    return archive.archive_counts(warehouse)
+
+
 def rebuild_transaction_logs(
     spark: SparkSession,
     data_dir: str,
@@ -138,3 +187,14 @@ def ingest_transaction_feed(
 ) -> DataFrame:
     """Load each readable CSV line into bronze once, and quarantine the unreadable ones."""
     return ingest_feed(Warehouse(spark, target), read_input(spark, data_dir, "transaction_feed"))
+
+
+def _before_and_after(warehouse: Warehouse, table: Table, rows_before: int) -> DataFrame:
+    amount = _CONTROL_AMOUNTS.get(table, F.lit(None).cast("double"))
+    return warehouse.read(table).select(
+        F.lit("report" if table.layer == REPORTS else table.layer).alias("layer"),
+        F.lit(table.name).alias("table_name"),
+        F.lit(rows_before).cast("long").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        from_cents(F.sum(to_cents(amount))).alias("total_aud"),
+    )

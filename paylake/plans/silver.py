@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from paylake.fraud.overview import fraud_summary
 from paylake.layers import Layers
 from paylake.operators.cleaning import Cleaner
@@ -12,7 +14,7 @@ from paylake.quality.integrity import referential_integrity
 from paylake.quality.reconciliation import QUALITY_SUMMARY_QUERY, QUALITY_SUMMARY_TABLES
 from paylake.session import run_together
 from paylake.silver.customers import CUSTOMERS
-from paylake.silver.logs import clean_logs
+from paylake.silver.logs import LATEST_EVENT, clean_logs
 from paylake.silver.merchants import MERCHANTS
 from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources import tables
@@ -42,6 +44,12 @@ PAYMENT_ENTITY = Entity(
     tables.SILVER_TRANSACTION,
     tables.SILVER_TRANSACTION_REJECTS,
 )
+ENTITIES = {entity.raw: entity for entity in (CUSTOMER_ENTITY, MERCHANT_ENTITY, PAYMENT_ENTITY)}
+# Which of an id's rows counts, for each bronze table.
+ORDERS = {
+    **{raw: entity.cleaner.versions for raw, entity in ENTITIES.items()},
+    tables.BRONZE_LOG: LATEST_EVENT,
+}
 
 _CLEAN_TABLES = (
     tables.SILVER_CUSTOMER,
@@ -51,6 +59,13 @@ _CLEAN_TABLES = (
 )
 
 
+def newest_versions(raw: Table, rows: DataFrame) -> DataFrame:
+    """Of some rows of a bronze table, the one of each id that silver would consider."""
+    if raw == tables.BRONZE_LOG:
+        rows = rows.dropna(subset=["log_id", "transaction_id"])
+    return ORDERS[raw].newest(rows)
+
+
 def clean_entity(warehouse: Warehouse, entity: Entity) -> None:
     """Replace an entity's clean and reject tables, deduplicating its raw rows once for both."""
     cleaner = entity.cleaner
@@ -65,25 +80,34 @@ def clean_entity(warehouse: Warehouse, entity: Entity) -> None:
         )
 
 
-def store_silver(warehouse: Warehouse) -> None:
+def store_silver(warehouse: Warehouse, only_stale: bool = False) -> None:
     """Replace the four clean and the three reject tables.
 
+    With ``only_stale``, tables that are current are kept, and so are those without stored sources.
     Large clean tables keep the partitioning of their deduplication as buckets, so payments and
     their logs can be joined from then on without a shuffle.
     """
 
+    def is_due(*made: Table) -> bool:
+        can_be_made = all(map(warehouse.has, tables.SOURCES[made[0]]))
+        return not only_stale or (can_be_made and not all(map(warehouse.is_current, made)))
+
+    def clean(entity: Entity) -> None:
+        if is_due(entity.clean, entity.rejects):
+            clean_entity(warehouse, entity)
+
     def clean_payments_then_logs() -> None:
-        clean_entity(warehouse, PAYMENT_ENTITY)
-        raw, payments = warehouse.read(tables.BRONZE_LOG), warehouse.read(PAYMENT_ENTITY.clean)
-        raw_path = warehouse.path(tables.BRONZE_LOG)
-        buckets = Buckets.if_large(warehouse.spark, TRANSACTIONS.key, raw_path)
-        warehouse.replace(tables.SILVER_LOG, clean_logs(raw, payments), buckets=buckets)
+        clean(PAYMENT_ENTITY)
+        if is_due(tables.SILVER_LOG):
+            raw, payments = map(warehouse.read, tables.SOURCES[tables.SILVER_LOG])
+            buckets = warehouse.buckets(tables.SILVER_TRANSACTION)
+            warehouse.replace(tables.SILVER_LOG, clean_logs(raw, payments), buckets=buckets)
 
     run_together(
         warehouse.spark,
         clean_payments_then_logs,
-        lambda: clean_entity(warehouse, CUSTOMER_ENTITY),
-        lambda: clean_entity(warehouse, MERCHANT_ENTITY),
+        lambda: clean(CUSTOMER_ENTITY),
+        lambda: clean(MERCHANT_ENTITY),
     )
 
 

@@ -24,6 +24,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker of a finished write in ``folder``, with the present time."""
+    touch(spark, f"{folder}/_SUCCESS")
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds by the file system's clock."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getFileStatus(target).getModificationTime()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files under a folder."""
     file_system, target = _resolve(spark, path)
@@ -92,6 +103,28 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system.cancelDeleteOnExit(target)
 
 
+class OwnFolders:
+    """The folders that one writer creates in this run, which are all that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, set()
+
+    def claim(self, folder: str) -> None:
+        """Note a folder that is about to be written, unless it is there already."""
+        if not exists(self._spark, folder):
+            self._folders.add(folder)
+
+    def release(self, folder: str) -> bool:
+        """Remove a folder if it was claimed, and tell whether it was."""
+        if folder not in self._folders:
+            return False
+        self._folders.remove(folder)
+        file_system, target = _resolve(self._spark, folder)
+        # The marker goes first, so that a half-removed folder never looks complete.
+        file_system.delete(_resolve(self._spark, f"{folder}/_SUCCESS")[1], False)
+        return file_system.delete(target, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

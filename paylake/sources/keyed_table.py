@@ -2,12 +2,12 @@
 
 Parquet files cannot be changed, and rewriting a table for every batch costs as much as the table
 is large. So each batch is written as one numbered folder of changes, and a read takes each key's
-latest change. Every so often the current rows are written out as a snapshot, which bounds the
-number of folders to combine. A large snapshot is bucketed, so it is never shuffled again.
+latest change. Once the changes have grown to a good part of the table, the current rows are written
+out as a snapshot. A large snapshot is bucketed, so it is never shuffled again.
 
 A folder counts only once Spark has marked it complete, so a batch is applied wholly or not at all.
-Committed folders are never changed or removed here, so every earlier version stays readable. The
-current rows need only the latest snapshot and the changes after it.
+Changes are kept, so every earlier version stays readable. Of the snapshots that a writer has made,
+it keeps the latest two. The current rows need only the latest snapshot and the changes after it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,9 @@ DELETED = "_deleted"
 _VERSION = "_version"
 _HASH = "_hash"
 _SNAPSHOTS = "snapshots"
+# A snapshot is put off until the changes reach this share of the table's size or this number.
+_CHANGED_SHARE, _MAX_CHANGES = 0.25, 1024
+_KEPT_SNAPSHOTS = 2
 _BOOKKEEPING = (
     StructField(DELETED, BooleanType()),
     StructField(_VERSION, LongType()),
@@ -35,7 +38,8 @@ _BOOKKEEPING = (
 class KeyedTable:
     """One row per value of ``keys``, changed by one writer in versions numbered from 0.
 
-    :meth:`find` looks rows up by all keys, or by those in ``find_by`` if that is given.
+    :meth:`find` looks rows up by all keys, or by those in ``find_by`` if that is given. Snapshots
+    are sorted by ``cluster_by``, so that a search within some of its values skips the others.
     """
 
     def __init__(
@@ -45,6 +49,7 @@ class KeyedTable:
         keys: list[str],
         schema: StructType | str,
         find_by: list[str] | None = None,
+        cluster_by: str | None = None,
         snapshot_every: int = 16,
     ):
         self.spark = spark
@@ -52,7 +57,9 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._find_by = find_by or keys
         self._snapshot_every = snapshot_every
+        self._cluster_by = cluster_by
         self._store = Warehouse(spark, path)
+        self._own_folders, self._own_snapshots = files.OwnFolders(spark), []
         self._next_version = self._after_latest_snapshot()
 
     @property
@@ -90,10 +97,16 @@ class KeyedTable:
             rows = _join(rows, changes, self.keys, "left_anti").unionByName(self._latest(changes))
         return self._live(rows)
 
-    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows that match one of the distinct rows ``wanted``."""
+    def find(
+        self, wanted: DataFrame, before: int | None = None, within: Column | str = "true"
+    ) -> DataFrame:
+        """Like :meth:`read`, but only the rows that match one of the rows ``wanted``.
+
+        Only stored rows that meet ``within`` are read. If it holds for one version of a key, it
+        must hold for all later ones.
+        """
         wanted = wanted.withColumn(_HASH, F.xxhash64(*self._find_by))
-        parts = self._base_and_changes(before)
+        parts = [part.where(within) for part in self._base_and_changes(before)]
         found = union_all(_join(part, wanted, self._find_by, "left_semi") for part in parts)
         return self._live(self._latest(found) if len(parts) > 1 else found)
 
@@ -113,7 +126,9 @@ class KeyedTable:
     def _take_snapshot(self, version: int) -> None:
         folders = [self._store.path(part) for part in self._parts(version + 1)]
         buckets = Buckets.if_large(self.spark, _HASH, *folders)
-        if len(folders) == 1 and not buckets:
+        base, *changes = [files.size(self.spark, folder) for folder in folders]
+        grown = sum(changes) >= base * _CHANGED_SHARE or len(changes) >= _MAX_CHANGES
+        if not (grown if changes else buckets):
             return
         rows = self.read(version + 1).withColumns(
             {
@@ -124,7 +139,13 @@ class KeyedTable:
         )
         if buckets:
             rows = rows.repartition(buckets.count, _HASH)
-        self._store.replace(_snapshot(version), rows, buckets=buckets)
+        self._own_folders.claim(self._store.path(_snapshot(version)))
+        self._store.replace(_snapshot(version), rows, buckets=buckets, sort_by=self._cluster_by)
+        self._own_snapshots.append(_snapshot(version))
+        if len(self._own_snapshots) > _KEPT_SNAPSHOTS:
+            oldest = self._own_snapshots.pop(0)
+            if self._own_folders.release(self._store.path(oldest)):
+                self._store.detach(oldest)
 
     def _parts(self, before: int | None) -> list[Table]:
         """The latest snapshot before a version, if there is one, and the changes since."""

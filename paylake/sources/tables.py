@@ -47,3 +47,25 @@ FEED_QUARANTINE = Table("bronze", "transaction_feed_quarantine")
 REPLAYED_REJECTS = Table("silver", "replayed_rejects")
 CUSTOMER_HISTORY = Table("silver", "dim_customer_history")
 DAILY_ACTIVITY = Table("gold", "daily_customer_activity")
+DAILY_TOTALS = Table("incremental", "daily_totals")
+
+# For each bronze table: its newest row per id, its archive, and its rows on their way there.
+LEDGERS = {raw: Table("incremental", f"newest_{raw.name}") for raw in BRONZE}
+ARCHIVES = {raw: Table("archive", raw.name) for raw in BRONZE}
+SPLITS = {raw: Table("archive", f"split_{raw.name}") for raw in BRONZE}
+
+# What each derived table is made from.
+SOURCES = {
+    SILVER_CUSTOMER: [BRONZE_CUSTOMER],
+    SILVER_CUSTOMER_REJECTS: [BRONZE_CUSTOMER],
+    SILVER_MERCHANT: [BRONZE_MERCHANT],
+    SILVER_MERCHANT_REJECTS: [BRONZE_MERCHANT],
+    SILVER_TRANSACTION: [BRONZE_TRANSACTION],
+    SILVER_TRANSACTION_REJECTS: [BRONZE_TRANSACTION],
+    SILVER_LOG: [BRONZE_LOG, SILVER_TRANSACTION],
+    GOLD_CUSTOMER: [SILVER_CUSTOMER],
+    GOLD_MERCHANT: [SILVER_MERCHANT],
+    GOLD_LOG_AGG: [SILVER_LOG],
+    GOLD_FACT: [SILVER_TRANSACTION],
+    **{ledger: [raw] for raw, ledger in LEDGERS.items()},
+}

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylake.operators.frames import empty_frame
-from paylake.sources import files, scratch
+from paylake.operators.frames import empty_frame, union_all
+from paylake.operators.joins import lookup
+from paylake.operators.versions import first_per_key
+from paylake.sources import files, patches, scratch
 from paylake.sources.buckets import Buckets
+from paylake.sources.patches import Patch
 from paylake.sources.schemas import INPUT_SCHEMAS
-from paylake.sources.tables import Table
+from paylake.sources.tables import SOURCES, Table
 
 
 class Warehouse:
@@ -21,7 +24,7 @@ class Warehouse:
     The files are the truth, so any session can open an existing warehouse, whatever its catalog
     knows. Without a ``root`` the warehouse lies in a scratch folder that lasts as long as the
     application. Without a ``name`` one is derived from the root, which keeps several warehouses in
-    one catalog apart.
+    one catalog apart. In SQL, a table with :mod:`~paylake.sources.patches` is a view.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
@@ -45,13 +48,32 @@ class Warehouse:
         """Whether a table is stored. One that was only half written is not."""
         return files.is_complete(self.spark, self.path(table))
 
+    def changed_at(self, table: Table) -> int:
+        """When a stored table was last written, appended to or patched."""
+        return files.modified_at(self.spark, f"{self._finished_path(table)}/_SUCCESS")
+
+    def is_current(self, table: Table) -> bool:
+        """Whether a table is stored, and no stored table that it comes from has changed since."""
+        return self.has(table) and all(
+            self.is_current(source) and self.changed_at(source) <= self.changed_at(table)
+            for source in filter(self.has, SOURCES.get(table, ()))
+        )
+
+    def buckets(self, table: Table) -> Buckets | None:
+        """How a stored table is bucketed, if it is."""
+        return Buckets.noted_in(self.spark, self.path(table))
+
     def read(self, table: Table) -> DataFrame:
-        """The rows of a stored table. Only a bucketed one has to be registered for reading."""
+        """The rows of a stored table. Only a bucketed or patched one is registered for reading."""
         path = self._finished_path(table)
-        if self._is_registered(table) or Buckets.noted_in(self.spark, path):
+        if self._is_registered(table) or self.buckets(table) or self._is_patched(table):
             return self.spark.table(self._attach(table))
         return self.spark.read.load(path, "parquet", INPUT_SCHEMAS.get(table.name))
 
+    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in the one column of ``keys``. A bucketed table is not shuffled."""
+        return _with_keys(self.read(table), keys)
+
     def read_view(self, view: Table) -> DataFrame:
         """The rows of a published view."""
         return self.spark.table(self.identifier(view))
@@ -59,8 +81,20 @@ class Warehouse:
     def forget_cached(self, table: Table) -> None:
         """Look at a table's files afresh, as another application may have changed them."""
         if self._is_registered(table):
-            self._find_partitions(self.identifier(table))
-            self.spark.catalog.refreshTable(self.identifier(table))
+            identifier = self._attach(table)
+            parts = _parts(identifier) if self._is_patched(table) else [identifier]
+            self._find_partitions(parts[0])
+            for part in parts:
+                self.spark.catalog.refreshTable(part)
+
+    def detach(self, table: Table) -> None:
+        """Take a table out of the catalog. Its files stay."""
+        identifier = self.identifier(table)
+        with self._catalog_lock:
+            if self._is_view(table):
+                self.spark.sql(f"DROP VIEW IF EXISTS {identifier}")
+            for name in (identifier, *reversed(_parts(identifier))):
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def replace(
         self,
@@ -68,13 +102,22 @@ class Warehouse:
         rows: DataFrame,
         partition_by: str | None = None,
         buckets: Buckets | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
         """Store ``rows`` in place of a table's definition and contents, and read them back."""
         self._create_namespace(table.layer)
+        if self._is_view(table):
+            self.detach(table)
+        if sort_by and not buckets:
+            rows = rows.sortWithinPartitions(*filter(None, [partition_by, sort_by]))
         writer = _writer(rows).option("path", self.path(table))
         if buckets:
             writer = writer.bucketBy(buckets.count, buckets.column)
+            writer = writer.sortBy(sort_by) if sort_by else writer
         writer.saveAsTable(self.identifier(table), mode="overwrite", partitionBy=partition_by)
+        if partition_by and not files.names(self.spark, self.path(table), f"{partition_by}="):
+            # Without rows there are no partitions, and so no file that would record the columns.
+            return self.replace(table, empty_frame(self.spark, rows.schema))
         if buckets:
             buckets.note_in(self.spark, self.path(table))
         return self.spark.table(self.identifier(table))
@@ -96,6 +139,45 @@ class Warehouse:
         _writer(rows.select(*columns)).mode("append").save(self.path(table))
         self.spark.catalog.refreshTable(self._attach(table))
 
+    def patch(
+        self, table: Table, key: str, name: str, entering: DataFrame, leaving: DataFrame
+    ) -> None:
+        """Insert or update the ``entering`` rows and delete the keys of the ``leaving`` ones.
+
+        A patch whose ``name`` the table already has is left alone, which makes retrying safe.
+        """
+        earlier = Patch.all_in(self.spark, self.path(table))
+        patch = self._patch_named(table, name) or Patch(len(earlier) + 1, key, name)
+        folder = patch.folder(self.path(table))
+        if not files.is_complete(self.spark, folder):
+            entering = entering.withColumn(patches.DELETED, F.lit(False))
+            leaving = leaving.select(key, F.lit(True).alias(patches.DELETED))
+            rows = union_all([entering, leaving]).select(
+                *[F.col(field.name).cast(field.dataType) for field in self.read(table).schema],
+                F.lit(patch.number).alias(patches.NUMBER),
+                patches.DELETED,
+            )
+            _writer(rows).mode("overwrite").save(folder)
+        files.mark_complete(self.spark, self.path(table))
+        self.spark.catalog.refreshTable(_parts(self._attach(table))[1])
+
+    def patched_since(self, table: Table, name: str) -> DataFrame:
+        """The present rows of the keys that the named patch or a later one wrote."""
+        patch = self._patch_named(table, name)
+        later = self._patch_rows(table).where(F.col(patches.NUMBER) >= patch.number)
+        latest = first_per_key(later, [patch.key], [F.desc(patches.NUMBER)])
+        return latest.where(~F.col(patches.DELETED)).drop(patches.NUMBER, patches.DELETED)
+
+    def changes(self, table: Table, name: str) -> DataFrame:
+        """The keys that the named patch changed, with their ``old`` and ``new`` row or null."""
+        patch, row = self._patch_named(table, name), F.struct(*self.read(table).columns)
+        written = self._patch_rows(table).where(F.col(patches.NUMBER) == patch.number)
+        after = written.select(patch.key, F.when(~F.col(patches.DELETED), row).alias("new"))
+        earlier = self._patched_query(table, f"{patches.NUMBER} < {patch.number}")
+        before = _with_keys(self.spark.sql(earlier), after.select(patch.key))
+        before = before.select(patch.key, row.alias("old"))
+        return lookup(after, before, patch.key).where("NOT (old <=> new)")
+
     def origins(self, table: Table, origin: StructType) -> DataFrame:
         """The origins that were appended along with a table's rows."""
         return self.spark.read.schema(origin).parquet(self.path(table)).dropna()
@@ -140,33 +222,86 @@ class Warehouse:
     def _is_registered(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.identifier(table))
 
+    def _is_patched(self, table: Table) -> bool:
+        return files.exists(self.spark, f"{self.path(table)}/{patches.FOLDER}")
+
+    def _is_view(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(_parts(self.identifier(table))[0])
+
+    def _patch_named(self, table: Table, name: str) -> Patch | None:
+        stored = Patch.all_in(self.spark, self.path(table))
+        return next((patch for patch in stored if patch.name == name), None)
+
+    def _patch_rows(self, table: Table) -> DataFrame:
+        return self.spark.table(_parts(self._attach(table))[1])
+
+    def _patched_query(self, table: Table, condition: str = "true") -> str:
+        base, changes = _parts(self.identifier(table))
+        return patches.PATCHED_QUERY.format(
+            base=base,
+            patches=changes,
+            condition=condition,
+            columns=", ".join(self.spark.table(base).columns),
+            key=Patch.all_in(self.spark, self.path(table))[0].key,
+        )
+
     def _attach(self, table: Table) -> str:
         """Make sure that the catalog knows a stored table, and return its identifier."""
         with self._catalog_lock:
-            if not self._is_registered(table):
+            if not self._is_registered(table) or self._is_view(table) != self._is_patched(table):
+                self._create_namespace(table.layer)
+                self.detach(table)
                 self._register(table)
         return self.identifier(table)
 
     def _register(self, table: Table) -> None:
-        identifier, path = self.identifier(table), self._finished_path(table)
-        self._create_namespace(table.layer)
-        if buckets := Buckets.noted_in(self.spark, path):
+        identifier = self.identifier(table)
+        if not self._is_patched(table):
+            self._register_files(table, identifier)
+            return
+        base, changes = _parts(identifier)
+        self._register_files(table, base)
+        bookkeeping = StructType.fromDDL(f"{patches.NUMBER} int, {patches.DELETED} boolean")
+        schema = StructType([*self.spark.table(base).schema, *bookkeeping])
+        folder = f"{self.path(table)}/{patches.FOLDER}"
+        self.spark.catalog.createTable(
+            changes, folder, "parquet", schema, recursiveFileLookup="true"
+        )
+        self.spark.sql(f"CREATE VIEW {identifier} AS {self._patched_query(table)}")
+
+    def _register_files(self, table: Table, identifier: str) -> None:
+        path = self._finished_path(table)
+        if buckets := self.buckets(table):
+            columns = {name.split("=")[0] for name in files.names(self.spark, path, prefix="*=")}
+            partitioning = "".join(f"PARTITIONED BY ({column}) " for column in columns)
             self.spark.sql(
                 f"CREATE TABLE {identifier} ({self.spark.read.parquet(path).schema.toDDL()}) "
-                f"USING parquet CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS "
-                "LOCATION :path",
+                f"USING parquet {partitioning}"
+                f"CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS LOCATION :path",
                 args={"path": path},
             )
         else:
             self.spark.catalog.createTable(
                 identifier, path, "parquet", INPUT_SCHEMAS.get(table.name)
             )
-            self._find_partitions(identifier)
+        self._find_partitions(identifier)
 
     def _find_partitions(self, identifier: str) -> None:
         if any(column.isPartition for column in self.spark.catalog.listColumns(identifier)):
             self.spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
 
 
+def _parts(identifier: str) -> list[str]:
+    """The two tables behind the view of a patched table."""
+    return [f"{identifier}_base", f"{identifier}_patches"]
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Buckets need a plain equality, so a null key is looked up apart."""
+    (key,) = keys.columns
+    unnamed = rows.where(F.isnull(key) & keys.where(F.isnull(key)).exists())
+    return rows.join(keys, key, "left_semi").unionByName(unnamed)
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**files.MARK_COMPLETION)

@@ -1,9 +1,11 @@
 """What all streaming jobs share: reading a landing folder, starting, stopping and resuming."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +25,7 @@ _STATE_DEFAULTS = {
 # By default Spark skips a file that is over a week older than the newest that it has seen.
 _SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _BYTES_PER_BATCH = 64 * 2**30
+_MAX_DATE_RANGES = 16
 
 
 class StreamJob(ABC):
@@ -53,7 +56,7 @@ class StreamJob(ABC):
         streams = [
             self.spark.readStream.schema(INPUT_SCHEMAS[name])
             .options(maxBytesPerTrigger=bytes_per_batch, **_SOURCE_OPTIONS)
-            .parquet(input_path(landing, name))
+            .parquet(self.source(landing, name))
             for name in self.inputs
         ]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -68,6 +71,13 @@ class StreamJob(ABC):
         """Process the files that have landed since the last run, and wait for the job to stop."""
         self.start(landing, state_partitions=state_partitions).awaitTermination()
 
+    def source(self, landing: str, name: str) -> str:
+        """The folder in which the files of one input appear."""
+        return input_path(landing, name)
+
+    def finish(self) -> None:
+        """Do what is too costly for every batch, once the job has caught up. Most need nothing."""
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's query and sink, given one stream for each of ``inputs``."""
@@ -126,3 +136,21 @@ def first_seen(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def near_dates(dates: DataFrame, first: str, last: str, margin: int = 0) -> Column:
+    """A filter that keeps every span from date ``first`` to ``last`` near one of ``dates``.
+
+    It consists of a few ranges of constants, so a scan can skip stored rows of other times.
+    """
+    # The calendar bounds the number of different dates.
+    distinct = dates.select(F.unix_date(dates.columns[0])).distinct()
+    days = sorted(day for (day,) in distinct.collect())
+    by_gap = sorted(range(1, len(days)), key=lambda place: days[place - 1] - days[place])
+    bounds = [0, *sorted(by_gap[: _MAX_DATE_RANGES - 1]), len(days)] if days else []
+    ranges = [
+        (F.col(last) >= F.date_from_unix_date(F.lit(days[start] - margin)))
+        & (F.col(first) <= F.date_from_unix_date(F.lit(days[end - 1] + margin)))
+        for start, end in zip(bounds, bounds[1:])
+    ]
+    return reduce(or_, ranges, F.lit(False))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,10 +11,14 @@ from paylake.functions.ratios import percent
 from paylake.functions.times import floor_time
 from paylake.incremental.totals import add_to_totals
 from paylake.operators.frames import union_all
+from paylake.operators.ordered import OrderedGroups
+from paylake.session import run_together
 from paylake.silver.logs import EVENT_IDENTITY, standardize_logs
-from paylake.sources import schemas
+from paylake.sources import schemas, scratch
 from paylake.sources.keyed_table import KeyedTable
-from paylake.streaming.job import StatefulJob, StreamJob, first_seen
+from paylake.streaming.job import StatefulJob, StreamJob, UpsertJob, first_seen, near_dates
+
+_CELL = ["transaction_id", "cell"]
 
 
 class LogIngest(StreamJob):
@@ -72,13 +76,13 @@ class ComponentErrors(StatefulJob):
         return self.periods.read()
 
 
-class LogMatch(StatefulJob):
+class LogMatch(UpsertJob):
     """Keeps, for each payment attempt, the first closing event within five seconds, if any.
 
     A stream-to-stream join would pair every attempt of a payment with every one of its events, and
-    could not report an unconfirmed attempt without a watermark. Instead, both streams are folded
-    into half-minute cells of each payment, so a payment that is logged all year spreads over many
-    cells. Whenever either side changes a cell, its attempts are judged again.
+    could not report an unconfirmed attempt without a watermark. Instead, the different instants of
+    both streams are stored as rows, by half-minute cell of each payment. A batch fetches the cells
+    that it touches and judges their attempts again, with even one crowded cell spread over tasks.
     """
 
     inputs = ("bronze_transaction", "bronze_log")
@@ -94,12 +98,22 @@ class LogMatch(StatefulJob):
             "transaction_id string, transaction_date timestamp_ntz, confirmed boolean, "
             "confirmed_at timestamp_ntz",
         )
+        self._instants = KeyedTable(
+            spark,
+            f"{folder}/instants",
+            [*_CELL, "time", "is_event"],
+            "transaction_id string, cell timestamp_ntz, time timestamp_ntz, is_event boolean, "
+            "day date",
+            find_by=_CELL,
+            cluster_by="day",
+        )
 
     def changes(self, payments: DataFrame, logs: DataFrame) -> DataFrame:
         attempts = payments.select(
             "transaction_id",
             floor_time("transaction_date", self.cell_length).alias("cell"),
-            "transaction_date",
+            F.col("transaction_date").alias("time"),
+            F.lit(False).alias("is_event"),
         )
         # An event early in its cell can also confirm attempts in the cell before.
         time = F.col("event_time")
@@ -108,42 +122,37 @@ class LogMatch(StatefulJob):
             standardize_logs(logs)
             .where(F.col("event_type").isin(*domain.CLOSING_EVENT_TYPES.values()))
             .withColumn("cell", F.explode(F.array_distinct(F.array(*cells))))
-            .select("transaction_id", "cell", "event_time")
+            .select(*_CELL, time.alias("time"), F.lit(True).alias("is_event"))
         )
-        return (
-            union_all([attempts, events])
-            .dropna(subset=["transaction_id", "cell"])
-            .groupBy("transaction_id", "cell")
-            # The sets hold different instants of one cell, so its length bounds their size.
-            .agg(
-                F.collect_set("transaction_date").alias("attempts"),
-                F.collect_set("event_time").alias("events"),
+        instants = union_all([attempts, events]).dropna(subset=_CELL)
+        return instants.withColumn("day", F.col("cell").cast("date"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch.workspace(self.spark) as spill:
+            arrived = spill(batch.distinct())
+            same_days = near_dates(arrived.select("day"), "day", "day")
+            known = self._instants.find(arrived.select(*_CELL).distinct(), batch_id, same_days)
+            timeline = spill(union_all([arrived, known]).distinct())
+            run_together(
+                self.spark,
+                lambda: self._instants.commit(batch_id, arrived),
+                lambda: self.attempts.commit(batch_id, self._judged(timeline)),
             )
-            .where(F.size("attempts") > 0)
-        )
 
-    def digest(self, batch: DataFrame) -> DataFrame:
-        timeline = batch.select(
-            "transaction_id",
-            "cell",
-            F.size("attempts").alias("attempt_count"),
-            F.concat("attempts", "events").alias("times"),
-        ).select("*", F.posexplode("times").alias("position", "time"))
-        time, is_attempt = F.col("time"), F.col("position") < F.col("attempt_count")
-        from_then_on = Window.partitionBy("transaction_id", "cell").orderBy(time.desc())
-        in_time = F.col("next_event") <= time + self.deadline
+    def result(self) -> DataFrame:
+        return self.attempts.read()
+
+    def _judged(self, timeline: DataFrame) -> DataFrame:
+        time, is_event = F.col("time"), F.col("is_event")
+        in_time = (F.col("next_event") <= time + self.deadline).eqNullSafe(True)
+        in_order = OrderedGroups.of(timeline, _CELL, ["time", "is_event"])
         return (
-            timeline.withColumn("next_event", F.min(F.when(~is_attempt, time)).over(from_then_on))
-            .where(is_attempt)
+            in_order.with_next("next_event", F.when(is_event, time))
+            .rows.where(~is_event)
             .select(
                 "transaction_id",
                 time.alias("transaction_date"),
+                in_time.alias("confirmed"),
                 F.when(in_time, F.col("next_event")).alias("confirmed_at"),
             )
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.attempts.commit(batch_id, batch.withColumn("confirmed", F.isnotnull("confirmed_at")))
-
-    def result(self) -> DataFrame:
-        return self.attempts.read()

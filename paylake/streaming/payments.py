@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from paylake.fraud.customers import band_columns
 from paylake.fraud.overview import fraud_transactions
 from paylake.functions.times import floor_time, in_lookback
+from paylake.incremental.ledger import StreamLedger
 from paylake.incremental.silver import CleanedTables
 from paylake.incremental.totals import PaymentTotals
-from paylake.operators.frames import empty_frame
 from paylake.operators.joins import lookup, matching
 from paylake.reports.dashboard import kpi_columns
 from paylake.silver.customers import is_high_risk
 from paylake.silver.transactions import TRANSACTIONS
 from paylake.sources.keyed_table import KeyedTable
-from paylake.streaming.job import StatefulJob, UpsertJob, first_seen
+from paylake.streaming.job import StatefulJob, first_seen
 
 
 class CleanTransactions(StatefulJob):
@@ -41,7 +41,7 @@ class CleanTransactions(StatefulJob):
         return self.tables.clean.read()
 
 
-class HourlyKpis(UpsertJob):
+class HourlyKpis(StatefulJob):
     """Keeps the headline figures of each clock hour, taking superseded versions back out."""
 
     inputs = ("bronze_transaction",)
@@ -49,17 +49,20 @@ class HourlyKpis(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         hour = floor_time("transaction_date", timedelta(hours=1))
-        self.hours = PaymentTotals(spark, folder, "hour_start", hour)
+        self.hours = PaymentTotals(spark, folder, "hour_start", hour, StreamLedger)
+
+    def changes(self, payments: DataFrame) -> DataFrame:
+        return self.hours.ledger.newest(payments)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.merge(batch)
+        self.hours.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         count = F.col("payments").alias("transaction_count")
-        return self.hours.table.read().select("hour_start", count, *kpi_columns())
+        return self.hours.read().select("hour_start", count, *kpi_columns())
 
 
-class FraudBands(UpsertJob):
+class FraudBands(StatefulJob):
     """Keeps the risk band of every customer with fraud in one fixed lookback."""
 
     inputs = ("bronze_transaction",)
@@ -68,15 +71,17 @@ class FraudBands(UpsertJob):
         super().__init__(spark, folder)
         counts = in_lookback(F.col("transaction_date").cast("date"), as_of, days)
         customer = F.when(counts, F.col("customer_id"))
-        self.totals = PaymentTotals(spark, folder, "customer_id", customer)
-        schema = empty_frame(spark, self.totals.table.schema).select(*band_columns()).schema
+        self.totals = PaymentTotals(spark, folder, "customer_id", customer, StreamLedger)
+        schema = self.totals.read(before=0).select(*band_columns()).schema
         self.bands = KeyedTable(spark, f"{folder}/bands", ["customer_id"], schema)
 
+    def changes(self, payments: DataFrame) -> DataFrame:
+        return self.totals.ledger.newest(payments)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = self.totals.merge(batch)
-        for version in range(self.bands.next_version, latest + 1):
-            banded = self.totals.table.changes(version).select(*band_columns())
-            self.bands.commit(version, banded, deleted=F.col("fraud_txns") == 0)
+        self.totals.merge(batch, batch_id)
+        banded = self.totals.changes(batch_id).select(*band_columns())
+        self.bands.commit(batch_id, banded, deleted=F.col("fraud_txns") == 0)
 
     def result(self) -> DataFrame:
         return self.bands.read()

@@ -3,15 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.domain import DEFAULT_AS_OF, DEFAULT_LOOKBACK
+from paylake.functions.money import from_cents, to_cents
 from paylake.layers import Layers
+from paylake.plans.bronze import ensure_bronze
 from paylake.quality.counts import daily_log_loads
-from paylake.sources import scratch
+from paylake.sources import scratch, tables
+from paylake.sources.warehouse import Warehouse
 from paylake.streaming.logs import ComponentErrors, LogIngest, LogMatch
 from paylake.streaming.payments import CleanTransactions, FraudAlerts, FraudBands, HourlyKpis
 from paylake.streaming.replay import replay
 from paylake.streaming.sessions import CustomerSessions
+from paylake.streaming.warehouse import WarehouseStream
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +64,20 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(CustomerSessions(spark, _folder(spark)), Layers(spark, data_dir))
 
 
+def stream_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Stream payments and logs through a warehouse to its reports, and total its wide view."""
+    warehouse = Warehouse(spark, target, name)
+    ensure_bronze(warehouse, data_dir, [tables.BRONZE_CUSTOMER, tables.BRONZE_MERCHANT])
+    wide = replay(WarehouseStream(warehouse), Layers(spark, data_dir))
+    return wide.groupBy("transaction_status", "transaction_type", "last_system_component").agg(
+        F.count("*").alias("transaction_count"),
+        F.count("total_log_events").alias("logged_count"),
+        F.count_if(F.col("has_error") == 1).alias("error_count"),
+        from_cents(F.sum(to_cents("amount_aud"))).alias("total_amount_aud"),
+    )
+
+
 def _folder(spark: SparkSession) -> str:
     return scratch.new_folder(spark, "stream")

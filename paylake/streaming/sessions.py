@@ -5,8 +5,9 @@ cut into *cells* as long as the allowed pause. All attempts in a cell belong to
 sessions are formed from cells, of which even the busiest customer has only 48 a day.
 
 A *visit* is one payment in one cell. Visits add up when sessions grow or unite, so a long session
-is never counted again. Only a payment whose versions have different dates can visit several cells;
-these few are tracked apart, and their repeat visits are taken off a session's count.
+is never counted again. The stream's state tells which visits are new. Only a payment whose versions
+have different dates can visit several cells; these few are stored, and their repeat visits are
+taken off a session's count. A batch reads only the stored sessions around its own dates.
 """
 
 from datetime import timedelta
@@ -16,24 +17,23 @@ from pyspark.sql import functions as F
 
 from paylake.functions.times import floor_time
 from paylake.operators.frames import persisted, union_all
-from paylake.operators.joins import lookup
-from paylake.session import run_together
+from paylake.operators.joins import lookup, matching
 from paylake.sources.keyed_table import KeyedTable
-from paylake.streaming.job import UpsertJob
+from paylake.streaming.job import StatefulJob, near_dates
 
 _PAYMENT = ["customer_id", "transaction_id"]
 _CELL = ["customer_id", "cell"]
 _VISIT = [*_PAYMENT, "cell"]
 _SESSION = ["customer_id", "session_start"]
 
-_VISIT_SCHEMA = "customer_id bigint, transaction_id string, cell timestamp_ntz"
+_VISIT_SCHEMA = "customer_id bigint, transaction_id string, cell timestamp_ntz, day date"
 _SESSION_SCHEMA = (
     "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "attempts bigint, visits bigint"
+    "attempts bigint, visits bigint, first_day date, last_day date"
 )
 
 
-class CustomerSessions(UpsertJob):
+class CustomerSessions(StatefulJob):
     """Keeps each customer's sessions. A late attempt can lengthen a session or unite two."""
 
     inputs = ("bronze_transaction",)
@@ -42,43 +42,51 @@ class CustomerSessions(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         customer = ["customer_id"]
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION, _SESSION_SCHEMA, customer)
-        self._visits = KeyedTable(spark, f"{folder}/visits", _VISIT, _VISIT_SCHEMA, _PAYMENT)
-        self._recurring = KeyedTable(spark, f"{folder}/recurring", _VISIT, _VISIT_SCHEMA)
+        self.sessions = KeyedTable(
+            spark, f"{folder}/sessions", _SESSION, _SESSION_SCHEMA, customer, cluster_by="last_day"
+        )
+        self._recurring = KeyedTable(
+            spark, f"{folder}/recurring", _VISIT, _VISIT_SCHEMA, customer, cluster_by="day"
+        )
 
     def changes(self, payments: DataFrame) -> DataFrame:
+        """The time bounds of each visit and, with a null ``cell``, of each whole payment."""
         attempts = payments.select(*_PAYMENT, "transaction_date").dropna()
-        return attempts.withColumn("cell", floor_time("transaction_date", self.pause))
+        cell = floor_time("transaction_date", self.pause)
+        sighting = F.struct(F.current_timestamp().alias("batch"), cell.alias("cell"))
+        first = F.min("sighting")
+        return (
+            attempts.withColumn("sighting", sighting)
+            .withColumn("cell", F.explode(F.array("sighting.cell", F.lit(None))))
+            .groupBy(*_VISIT)
+            .agg(
+                F.min("transaction_date").alias("session_start"),
+                F.max("transaction_date").alias("session_end"),
+                (first["batch"] == F.max("sighting.batch")).alias("is_new"),
+                first["cell"].alias("first_cell"),
+            )
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(self._visits_of_payments(batch, batch_id), now=True) as visits:
-            run_together(
-                self.spark,
-                lambda: self._visits.commit(batch_id, visits.where("is_new")),
-                lambda: self._recurring.commit(batch_id, visits.where("recurs")),
-            )
-            arrived = visits.where(F.isnotnull("session_start"))
-            cells = arrived.groupBy(*_CELL).agg(*_bounds(), F.count_if("is_new").alias("visits"))
-            stored = self.sessions.find(arrived.select("customer_id").distinct(), before=batch_id)
-            with persisted(self._join_up(union_all([cells, stored]))) as changed:
-                counted = self._with_attempts(changed)
-                self.sessions.commit(batch_id, counted, deleted=F.col("absorbed"))
+        visits = batch.where(F.isnotnull("cell"))
+        self._recurring.commit(batch_id, self._recurring_visits(batch))
+        cells = visits.groupBy(*_CELL).agg(*_bounds(), F.count_if("is_new").alias("visits"))
+        nearby = near_dates(visits.select(_day("cell")), "first_day", "last_day", margin=1)
+        stored = self.sessions.find(visits.select("customer_id").distinct(), batch_id, nearby)
+        with persisted(self._join_up(union_all([cells, stored]))) as changed:
+            days = {"first_day": _day("session_start"), "last_day": _day("session_end")}
+            counted = self._with_attempts(changed).withColumns(days)
+            self.sessions.commit(batch_id, counted, deleted=F.col("absorbed"))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("visits")
+        return self.sessions.read().select(*_SESSION, "session_end", "attempts")
 
-    def _visits_of_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """All visits, old and new, of the batch's payments. Those in the batch have time bounds."""
-        arrived = batch.withColumns(
-            dict.fromkeys(("session_start", "session_end"), F.col("transaction_date"))
-        )
-        known = self._visits.find(batch.select(*_PAYMENT).distinct(), before=batch_id)
-        return (
-            union_all([arrived, known])
-            .groupBy(*_VISIT)
-            .agg(*_bounds(), F.every(F.isnotnull("transaction_date")).alias("is_new"))
-            .withColumn("recurs", F.count("*").over(Window.partitionBy(*_PAYMENT)) > 1)
-        )
+    def _recurring_visits(self, batch: DataFrame) -> DataFrame:
+        """The batch's visits of payments with several, and the first, which may have been alone."""
+        first, last = (floor_time(bound, self.pause) for bound in ("session_start", "session_end"))
+        firsts = batch.where(first < last).select(*_PAYMENT, F.col("first_cell").alias("cell"))
+        later = matching(batch.select(*_VISIT).dropna(), firsts, _PAYMENT)
+        return firsts.union(later).distinct().withColumn("day", _day("cell"))
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         """Merge arrived cells with stored sessions, which have no ``cell``.
@@ -108,9 +116,11 @@ class CustomerSessions(UpsertJob):
         cells = changed.where(~F.col("absorbed") & (first < last)).select(
             *_SESSION, F.explode(F.sequence(first, last, F.lit(self.pause))).alias("cell")
         )
+        same_days = near_dates(cells.select(_day("cell")), "day", "day")
+        recurring = self._recurring.find(cells.select("customer_id").distinct(), within=same_days)
         # Spark underestimates exploded rows, so the hint keeps it from broadcasting them.
         repeats = (
-            lookup(self._recurring.read(), cells.hint("merge"), _CELL, "inner")
+            lookup(recurring, cells.hint("merge"), _CELL, "inner")
             .groupBy(*_SESSION)
             .agg((F.count("*") - F.count_distinct("transaction_id")).alias("repeats"))
         )
@@ -118,6 +128,10 @@ class CustomerSessions(UpsertJob):
         return changed.join(repeats, _SESSION, "left").withColumn("attempts", attempts)
 
 
+def _day(time: str) -> Column:
+    return F.col(time).cast("date")
+
+
 def _bounds() -> list[Column]:
     return [
         F.min("session_start").alias("session_start"),

@@ -5,8 +5,25 @@ import pyarrow as pa
 import pytest
 
 from paylake.crosscheck import crosscheck_sql
+from paylake.plans.gold import STANDING_REPORTS
+from paylake.sources import tables
 from paylake.sources.schemas import INPUT_SCHEMAS
 
+# The statement that says what each silver and gold table holds.
+STORED_TABLES = {
+    tables.SILVER_CUSTOMER: "clean_customers",
+    tables.SILVER_CUSTOMER_REJECTS: "customer_rejects",
+    tables.SILVER_MERCHANT: "clean_merchants",
+    tables.SILVER_MERCHANT_REJECTS: "merchant_rejects",
+    tables.SILVER_TRANSACTION: "clean_transactions",
+    tables.SILVER_TRANSACTION_REJECTS: "transaction_rejects",
+    tables.SILVER_LOG: "clean_logs",
+    tables.GOLD_CUSTOMER: "dim_customer",
+    tables.GOLD_MERCHANT: "dim_merchant",
+    tables.GOLD_LOG_AGG: "dim_log_agg",
+    tables.GOLD_FACT: "fact_transactions",
+}
+
 # Columns that are not rounded, so that the order of additions shows in their last digits.
 _UNROUNDED = {"exposure", "avg_gap_seconds"}
 
@@ -59,6 +76,22 @@ def assert_matches_sql(rows, name, data_dir, ordered=False):
         assert found == tolerant
 
 
+def assert_warehouse_matches(warehouse, data_dir):
+    """Check every table, the two main views and the reports against a data folder's inputs."""
+    for table in tables.BRONZE:
+        delivered = warehouse.spark.read.parquet(f"{data_dir}/{table.name}.parquet")
+        assert sorted_tuples(warehouse.read(table)) == sorted_tuples(delivered)
+    reports = {tables.Table("reports", name): name for name in STANDING_REPORTS}
+    for table, name in (STORED_TABLES | reports).items():
+        assert_matches_sql(warehouse.read(table).drop("transaction_month"), name, data_dir)
+    views = {
+        tables.ANALYTICS_VIEW: "transactions_analytics",
+        tables.QUALITY_SUMMARY_VIEW: "quality_summary",
+    }
+    for view, name in views.items():
+        assert_matches_sql(warehouse.read_view(view), name, data_dir)
+
+
 def _columns(table: pa.Table):
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -11,7 +11,9 @@ from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in statement_names()]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+# These have a row for each table of the warehouse, whatever it holds.
+PER_TABLE = {"warehouse_increment": 11, "warehouse_rebuild": 22}
+WITHOUT_SQL = [name for name in QUERIES if name not in (*WITH_SQL, *PER_TABLE)]
 
 SORTED = {
     "component_errors",
@@ -61,3 +63,9 @@ def test_result_matches_sql(run, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_the_other_queries_give_no_rows_on_empty_inputs(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", PER_TABLE)
+def test_counts_per_table_are_zero_on_empty_inputs(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    assert len(rows) == PER_TABLE[name] and not any(any(row[2:]) for row in rows)

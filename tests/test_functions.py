@@ -80,6 +80,19 @@ def test_an_amount_too_large_for_any_decimal_is_still_converted(spark):
     assert evaluate(spark, lambda x: money.convert(x, F.lit(2)), [1e300], "double") == [2e300]
 
 
+@few_examples
+@given(
+    numbers=st.lists(st.tuples(st.integers(1, 10**15 - 1), st.integers(21, 290)), min_size=50),
+    rate=st.sampled_from(["1.53", "1.65", "1.90", "0.013", "1.12"]).map(Decimal),
+)
+@example(numbers=[(2, 23), (1, 21), (15, 307)], rate=Decimal("1.90"))
+def test_huge_amounts_also_give_the_decimal_product(spark, numbers, rate):
+    amounts = [Decimal(digits).scaleb(exponent) for digits, exponent in numbers]
+    doubles = list(map(float, amounts))
+    converted = evaluate(spark, lambda x: money.convert(x, F.lit(rate)), doubles, "double")
+    assert converted == [float(amount * rate) for amount in amounts]
+
+
 def test_totals_are_exact_to_the_cent(spark):
     dimes = spark.range(1_000_003).select(F.lit(0.1).alias("amount"))
     assert tuples(dimes, money.from_cents(F.sum(money.to_cents("amount")))) == [(100_000.3,)]

@@ -2,54 +2,144 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.incremental.silver import IncrementalSilver
+from paylake.incremental import queries
+from paylake.incremental import warehouse as increments
 from paylake.incremental.totals import DailyTotals
+from paylake.incremental.warehouse import apply_increment
 from paylake.layers import Layers
-from paylake.silver.customers import CUSTOMERS
-from paylake.silver.transactions import TRANSACTIONS
-from paylake.sources.keyed_table import DELETED
-from tests.compare import assert_matches_sql, by_key, sorted_tuples, tuples
-from tests.rows import at, frame, payment
+from paylake.plans.queries import gold_build
+from paylake.plans.silver import CUSTOMER_ENTITY, PAYMENT_ENTITY
+from paylake.session import using_settings
+from paylake.silver.queries import clean_transactions
+from paylake.sources import buckets, loads, tables
+from paylake.sources.keyed_table import DELETED, KeyedTable
+from paylake.sources.schemas import INPUT_SCHEMAS
+from paylake.sources.warehouse import Warehouse
+from tests.compare import (
+    STORED_TABLES,
+    assert_matches_sql,
+    assert_warehouse_matches,
+    by_key,
+    expected_rows,
+    sorted_tuples,
+    tuples,
+)
+from tests.rows import at, frame, payment, write_inputs
 
 
 def raw(spark, *rows):
     return frame(spark, "bronze_transaction", rows)
 
 
+def empty_warehouse(spark, folder, table=tables.BRONZE_TRANSACTION):
+    warehouse = Warehouse(spark, str(folder))
+    warehouse.create_if_missing(table, INPUT_SCHEMAS[table.name])
+    return warehouse
+
+
+def merge(warehouse, *rows):
+    return apply_increment(warehouse, {tables.BRONZE_TRANSACTION: raw(warehouse.spark, *rows)})
+
+
+def crash(*arguments, **keywords):
+    raise OSError("made up for the test")
+
+
 @pytest.mark.parametrize(
-    ("cleaner", "entity"), [(TRANSACTIONS, "transaction"), (CUSTOMERS, "customer")]
+    ("entity", "name"), [(PAYMENT_ENTITY, "transaction"), (CUSTOMER_ENTITY, "customer")]
 )
-def test_any_split_gives_the_rebuilt_tables(spark, awkward_dir, tmp_path, cleaner, entity):
-    rows = Layers(spark, awkward_dir).raw(f"bronze_{entity}")
-    stored = IncrementalSilver(spark, str(tmp_path), cleaner)
+def test_any_split_gives_the_rebuilt_tables(spark, awkward_dir, tmp_path, entity, name):
+    rows = Layers(spark, awkward_dir).raw(entity.raw.name)
+    warehouse = empty_warehouse(spark, tmp_path, entity.raw)
     for part in (2, 0, 1, 0):
-        version = stored.merge(rows.where(F.pmod(F.xxhash64("*"), F.lit(3)) == part))
-    assert stored.ledger.changes(version).isEmpty()
-    assert_matches_sql(stored.clean.read(), f"clean_{entity}s", awkward_dir)
-    assert_matches_sql(stored.rejects.read(), f"{entity}_rejects", awkward_dir)
+        some = rows.where(F.pmod(F.xxhash64("*"), F.lit(3)) == part)
+        apply_increment(warehouse, {entity.raw: some})
+    assert warehouse.read(entity.raw).count() == rows.count()
+    assert warehouse.changes(entity.clean, apply_increment(warehouse, {entity.raw: rows})).isEmpty()
+    assert_matches_sql(warehouse.read(entity.clean), f"clean_{name}s", awkward_dir)
+    assert_matches_sql(warehouse.read(entity.rejects), f"{name}_rejects", awkward_dir)
 
 
-def test_a_dropped_version_still_blocks_an_older_one(spark, tmp_path):
-    stored = IncrementalSilver(spark, str(tmp_path), TRANSACTIONS)
-    stored.merge(raw(spark, payment(currency=None, load_timestamp=at(days=1))))
-    stored.merge(raw(spark, payment()))
-    assert stored.clean.read().isEmpty()
+def test_a_dropped_version_and_one_appended_by_hand_still_block_older_ones(spark, tmp_path):
+    warehouse, later = empty_warehouse(spark, tmp_path), {"load_timestamp": at(days=1)}
+    merge(warehouse, payment("dropped", currency=None, **later))
+    by_hand = raw(spark, payment("by hand", amount_usd=1.0, **later))
+    loads.append_once(warehouse, tables.BRONZE_TRANSACTION, by_hand, "by_hand")
+    merge(warehouse, payment("dropped"), payment("by hand"))
+    assert tuples(warehouse.read(tables.SILVER_TRANSACTION), "amount_usd") == [(1.0,)]
 
 
-def test_tables_catch_up_after_a_crash_behind_the_ledger(spark, tmp_path):
-    crashed = IncrementalSilver(spark, str(tmp_path), TRANSACTIONS)
-    crashed.merge(raw(spark, payment("a"), payment("b", amount_usd=0.0)))
+def test_tables_catch_up_after_a_crash_behind_the_ledger(spark, tmp_path, monkeypatch):
+    crashed = empty_warehouse(spark, tmp_path)
+    merge(crashed, payment("a"), payment("b", amount_usd=0.0))
     later = {"load_timestamp": at(days=1)}
-    increment = raw(spark, payment("a", amount_usd=0.0, **later), payment("b", **later))
-    crashed.ledger.merge(increment)
+    increment = payment("a", amount_usd=0.0, **later), payment("b", **later)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(increments, "patch_entity", crash)
+        merge(crashed, *increment)
+
+    restarted = Warehouse(spark, str(tmp_path), name="merged_again")
+    assert restarted.changes(tables.SILVER_TRANSACTION, merge(restarted, *increment)).count() == 2
+    assert tuples(spark.table("merged_again_silver.fact_transaction"), "transaction_id") == [("b",)]
+    assert tuples(restarted.read(tables.SILVER_TRANSACTION_REJECTS), "transaction_id") == [("a",)]
+    assert restarted.read(tables.BRONZE_TRANSACTION).count() == 4
+
+
+def test_a_restarted_merge_reports_the_same_and_reaches_gold(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    target = str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(increments, "patch_entity", crash)
+        queries.merge_transactions(spark, small_dir, target)
+    report = queries.merge_transactions(spark, small_dir, target)
+    assert_matches_sql(report, "merge_transactions", small_dir)
+    assert_matches_sql(clean_transactions(spark, target), "clean_transactions", small_dir)
+    assert_matches_sql(gold_build(spark, small_dir, target), "gold_build", small_dir)
+
+
+def test_a_restarted_restatement_reports_the_same(spark, small_dir, tmp_path, monkeypatch):
+    commit = KeyedTable.commit
 
-    restarted = IncrementalSilver(spark, str(tmp_path), TRANSACTIONS)
-    restarted.merge(increment)
-    assert tuples(restarted.clean.read(), "transaction_id") == [("b",)]
-    assert tuples(restarted.rejects.read(), "transaction_id") == [("a",)]
+    def crash_behind_the_ledger(table, version, rows, deleted=None):
+        (crash if version == 1 and deleted is not None else commit)(table, version, rows, deleted)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeyedTable, "commit", crash_behind_the_ledger)
+        queries.restate_daily_totals(spark, small_dir, str(tmp_path))
+    report = queries.restate_daily_totals(spark, small_dir, str(tmp_path))
+    assert_matches_sql(report, "restate_daily_totals", small_dir)
+
+
+def test_an_interrupted_increment_ends_like_a_refresh(spark, awkward_dir, tmp_path, monkeypatch):
+    def early_rows(table):
+        rows = pq.read_table(f"{awkward_dir}/{table.name}.parquet").to_pylist()
+        cutoff = queries.DEFAULT_CUTOFF
+        return [row for row in rows if (row["load_timestamp"] or cutoff) < cutoff]
+
+    def state(statement, data_dir):
+        rows = expected_rows(statement, data_dir)
+        return {row.get("transaction_id", next(iter(row.values()))): repr(row) for row in rows}
+
+    early_dir = write_inputs(tmp_path / "early", **{t.name: early_rows(t) for t in tables.BRONZE})
+    expected = []
+    for table, statement in STORED_TABLES.items():
+        old, new = state(statement, early_dir), state(statement, awkward_dir)
+        updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        expected.append((*table, len(new.keys() - old), updated, len(old.keys() - new), len(new)))
+
+    target = str(tmp_path / "warehouse")
+    with using_settings(spark, {buckets.THRESHOLD_SETTING: "0"}):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(increments, "patch_logs", crash)
+            queries.warehouse_increment(spark, awkward_dir, target)
+        counts = queries.warehouse_increment(spark, awkward_dir, target, name="resumed")
+    assert sorted_tuples(counts) == sorted(expected)
+    assert_warehouse_matches(Warehouse(spark, target, "resumed"), awkward_dir)
 
 
 def test_only_touched_dates_are_rewritten_and_an_emptied_one_goes(spark, tmp_path):
@@ -68,3 +158,20 @@ def test_only_touched_dates_are_rewritten_and_an_emptied_one_goes(spark, tmp_pat
         (date(2025, 6, 16), 0, 1, 0.0, 10.0, True),
     ]
     assert stored.table.changes(stored.merge(correction)).isEmpty()
+
+
+def test_any_amount_can_be_added_and_taken_back_to_the_cent(spark, tmp_path):
+    stored, huge = DailyTotals(spark, str(tmp_path)), {0: 1e37, 1: 1e300, 2: 1.5e308}
+
+    def totals_after(*rows):
+        restated = stored.restatement(stored.merge(raw(spark, *rows)))
+        return [row[4] for row in sorted_tuples(restated)]
+
+    def on(day, name, amount, **changes):
+        return payment(f"{name}{day}", transaction_date=at(days=day), amount_usd=amount, **changes)
+
+    small = [on(day, "small", 0.01) for day in huge]
+    large = [on(day, "large", amount, currency="GBP") for day, amount in huge.items()]
+    assert totals_after(*small, *large) == pytest.approx([1.9e37, 1.9e300, float("inf")], 1e-15)
+    corrected = [on(day, "large", 0.02, load_timestamp=at(days=9)) for day in huge]
+    assert totals_after(*corrected) == [0.03] * 3

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake.catalog import named_queries
+from paylake.layers import Layers
+from paylake.plans.gold import analytics_preview
 from paylake.plans.refresh import refresh
 from paylake.session import using_settings
 from paylake.sources import buckets
@@ -15,6 +17,7 @@ from paylake.sources.closing_events import closing_events
 from paylake.sources.demo import DemoData
 from paylake.sources.inputs import input_path
 from paylake.sources.keyed_table import KeyedTable
+from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
 
@@ -141,6 +144,43 @@ def test_stored_payments_and_logs_join_without_a_shuffle(spark, bucketed_root, s
     assert_matches_sql(agreement, "status_log_agreement", small_dir)
 
 
+@pytest.mark.parametrize("name", ["transactions_analytics", "component_errors"])
+def test_the_stored_fact_and_log_summary_join_without_a_shuffle(
+    spark, bucketed_root, small_dir, name
+):
+    rows = QUERIES[name](spark, bucketed_root)
+    assert "hashpartitioning(transaction_id" not in final_plan(rows)
+    assert_matches_sql(rows, name, small_dir)
+
+
+def test_totals_by_customer_meet_the_stored_dimension_in_its_buckets(spark, bucketed_root):
+    plan = final_plan(QUERIES["high_risk_customers"](spark, bucketed_root))
+    assert plan.count("hashpartitioning(customer_id") == 1
+
+
+def test_the_preview_shuffles_no_whole_table(spark, bucketed_root):
+    preview = analytics_preview(Layers(spark, bucketed_root))
+    scans = re.findall(r"FileScan.*", final_plan(preview))
+    assert len(scans) == 3 and all("PushedFilters: [In(" in scan for scan in scans)
+    assert preview.intersect(QUERIES["transactions_analytics"](spark, bucketed_root)).count() == 10
+
+
+@pytest.mark.parametrize("name", ["quality_summary", "silver_counts"])
+def test_counting_raw_rows_shuffles_each_entity_once(spark, small_dir, name):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)_id", plan)
+    assert sorted(keys) == ["customer", "merchant", "transaction", "transaction"]
+
+
+def test_a_patched_table_is_read_and_searched_without_shuffling_its_base(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path)), Table("silver", "numbers")
+    warehouse.replace(table, spark.range(1000), buckets=buckets.Buckets("id", 8))
+    warehouse.patch(table, "id", "first", spark.range(990, 1010), spark.range(5))
+    for rows, size in ((warehouse.read(table), 1005), (warehouse.find(table, spark.range(9)), 4)):
+        join_to_base = re.search(r"Join(?:(?!Join).)*?Bucketed: true", final_plan(rows), re.DOTALL)
+        assert "Exchange" not in join_to_base.group() and rows.count() == size
+
+
 def test_a_bucketed_snapshot_is_never_shuffled(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     with using_settings(spark, {buckets.THRESHOLD_SETTING: "0"}):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake.session import SHUFFLE_PARTITIONS, run_together, using_settings
-from paylake.sources import buckets, scratch
+from paylake.sources import buckets, files, scratch
 from paylake.sources.inputs import SchemaMismatch, read_input
 from paylake.sources.keyed_table import KeyedTable
 from paylake.sources.tables import Table
@@ -113,6 +113,50 @@ def test_the_latest_snapshot_and_later_changes_are_enough(spark, tmp_path):
     assert sorted_tuples(recent.read()) == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_writer_keeps_its_latest_two_snapshots_and_those_of_earlier_runs(spark, tmp_path):
+    def reopen():
+        return KeyedTable(spark, str(tmp_path), ["id"], "id bigint", snapshot_every=1)
+
+    for table, versions in ((reopen(), range(2)), (reopen(), range(2, 6))):
+        for version in versions:
+            table.commit(version, spark.range(version, version + 1))
+    assert sorted(int(path.name[1:]) for path in (tmp_path / "snapshots").iterdir()) == [1, 4, 5]
+    assert [reopen().read(before).count() for before in (4, None)] == [4, 6]
+
+
+def test_small_changes_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint", snapshot_every=1)
+    table.commit(0, spark.range(50_000))
+    table.commit(1, spark.range(3))
+    assert not (tmp_path / "snapshots").exists()
+
+
+def test_patches_show_in_sql_until_the_table_is_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), name="patched")
+
+    def patch(name, entering, leaving):
+        rows = [table_of(spark, COLUMNS, some.items()) for some in (entering, leaving)]
+        warehouse.patch(PAIRS, "key", name, *rows)
+        return by_key(spark.table("patched_bronze.all_pairs"), "key", "value")
+
+    warehouse.replace(PAIRS, table_of(spark, COLUMNS, [("a", 1), ("b", 2), (None, 3)]))
+    warehouse.publish_view(Table("bronze", "all_pairs"), "SELECT * FROM {pairs}", pairs=PAIRS)
+    assert patch("one", {"a": 4, "c": 5}, {"b": 0}) == {"a": 4, "c": 5, None: 3}
+    assert patch("two", {"b": 6, "c": 5}, {None: 0, "a": 0}) == {"b": 6, "c": 5}
+    assert patch("one", {"a": 4, "c": 5}, {"b": 0}) == {"b": 6, "c": 5}
+    changes = warehouse.changes(PAIRS, "two").selectExpr("key", "old.value old", "new.value new")
+    assert by_key(changes, *changes.columns) == {"a": (4, None), "b": (None, 6), None: (3, None)}
+    warehouse.replace(PAIRS, table_of(spark, COLUMNS, [("z", 0)]))
+    assert tuples(spark.table("patched_bronze.all_pairs")) == [("z", 0)]
+
+
+def test_a_workspace_releases_its_tables(spark):
+    with scratch.workspace(spark) as spill:
+        (file,) = spill(spark.range(0, 3, 1, 1)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_a_version_is_committed_once_wholly_and_in_order(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS)
     table.commit(0, table_of(spark, COLUMNS, [("a", 1)]))

@@ -5,15 +5,22 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paylake.domain import DEFAULT_AS_OF
+from paylake.layers import Layers
 from paylake.silver.customers import clean_customers
 from paylake.silver.merchants import clean_merchants
+from paylake.sources import files
+from paylake.sources.warehouse import Warehouse
+from paylake.streaming import warehouse as streamed
 from paylake.streaming.logs import ComponentErrors, LogIngest, LogMatch
 from paylake.streaming.payments import CleanTransactions, FraudAlerts, FraudBands, HourlyKpis
+from paylake.streaming.queries import stream_warehouse
+from paylake.streaming.replay import replay
 from paylake.streaming.sessions import CustomerSessions
-from tests.compare import sorted_tuples, tuples
-from tests.rows import arrow_table, at, customer, frame, fraud, log, payment
+from tests.compare import assert_warehouse_matches, sorted_tuples, tuples
+from tests.rows import arrow_table, at, customer, frame, fraud, log, payment, write_inputs
 
 
 class Feed:
@@ -68,6 +75,75 @@ def test_a_correction_leaves_no_trace_in_the_old_hour(spark, tmp_path):
     assert tuples(hours) == [(at(hours=5), 2, 100.0, 10.01, 0, 0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "total"),
+    [
+        ((HourlyKpis,), "approved_revenue_aud"),
+        ((FraudBands, DEFAULT_AS_OF, 90), "approved_amount_aud"),
+    ],
+)
+def test_huge_payments_pass_through_and_are_taken_back_to_the_cent(spark, tmp_path, job, total):
+    feed, huge = Feed(spark, tmp_path, *job), {"a": 1e37, "b": 1e300}
+    rows = [payment(key, amount_usd=amount) for key, amount in huge.items()]
+    assert tuples(feed.deliver(fraud(), payment("c"), *rows), total) == [(pytest.approx(1e300),)]
+    rows = [payment(key, amount_usd=0.01, load_timestamp=at(days=1)) for key in huge]
+    assert tuples(feed.deliver(*rows), total) == [(10.02,)]
+
+
+@pytest.mark.parametrize("job_type", [HourlyKpis, CustomerSessions, LogMatch])
+def test_a_small_batch_does_not_read_all_stored_payments(spark, tmp_path, job_type):
+    feed, old = Feed(spark, tmp_path, job_type), {"transaction_date": at(days=-30)}
+    feed.deliver(*[payment(f"old {number}", customer_id=number, **old) for number in range(50)])
+    folders = ("ledger", "sessions", "instants")
+    stored = [file for name in folders for file in (tmp_path / "job" / name).rglob("part-*")]
+    assert stored
+    for file in stored:
+        # Deliberate damage: the footer stays, so a scan fails unless it skips the file's rows.
+        content = file.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        damaged = content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:]
+        files.write_bytes(spark, str(file), damaged)
+    for row in (payment(), payment(amount_usd=5.0, load_timestamp=at(days=1))):
+        feed.land(row)
+        feed.new_job().catch_up(str(feed.landing))
+
+
+def test_a_million_events_of_one_payment_in_one_cell(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LogMatch)
+    event = frame(spark, "bronze_log", [log()]).select(F.struct("*")).scalar()
+    spaced = F.expr("event_time + id * INTERVAL '0.000020' SECOND")
+    burst = spark.range(1_000_000).select("id", F.inline(F.array(event)))
+    burst.withColumn("event_time", spaced).write.parquet(f"{feed.landing}/bronze_log.parquet/burst")
+    attempts = feed.deliver(*[payment(transaction_date=at(seconds=s)) for s in (-6, 7.00001, 21)])
+    assert sorted_tuples(attempts, "transaction_date", "confirmed_at") == [
+        (at(seconds=-6), None),
+        (at(seconds=7.00001), at(seconds=7.00002)),
+        (at(seconds=21), None),
+    ]
+
+
+def test_rows_of_one_load_are_replayed_in_several_batches_and_only_once(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "input", bronze_log=[log(str(n)) for n in range(30)])
+    for _ in range(2):
+        job = LogIngest(spark, str(tmp_path / "job"))
+        assert replay(job, Layers(spark, data_dir)).count() == 30
+    assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
+def test_a_streamed_warehouse_ends_like_a_refresh_despite_a_crash(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    def crash(*arguments):
+        raise OSError("made up for the test")
+
+    steps = iter([streamed.patch_logs, crash])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(streamed, "patch_logs", lambda *arguments: next(steps)(*arguments))
+        stream_warehouse(spark, small_dir, str(tmp_path))
+    stream_warehouse(spark, small_dir, str(tmp_path), name="streamed")
+    assert_warehouse_matches(Warehouse(spark, str(tmp_path), "streamed"), small_dir)
+
+
 def test_a_fraud_that_moves_takes_its_band_along(spark, tmp_path):
     feed = Feed(spark, tmp_path, FraudBands, DEFAULT_AS_OF, 90)
     bands = feed.deliver(fraud(), payment("other"))
