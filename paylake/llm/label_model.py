@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 _PRIOR_GOOD_SHARE = (4, 1)
 _PRIOR_ON_GOOD = (49, 1)
 _PRIOR_ON_BAD = (4, 6)
+# However large the corpus, no rule is trusted so far that its objection cannot be outvoted.
+_MAX_ACCURACY = 0.999
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
@@ -47,6 +49,7 @@ class LabelModel:
             goods, bads = counts * good, counts * (1 - good)
             share = _smoothed(goods.sum(), bads.sum(), _PRIOR_GOOD_SHARE)
             on_good = _smoothed(goods @ approvals, goods @ objections, _PRIOR_ON_GOOD)
+            on_good = np.minimum(on_good, _MAX_ACCURACY)
             on_bad = _smoothed(bads @ objections, bads @ approvals, _PRIOR_ON_BAD)
             # A rule may turn out useless, but an objection never speaks for a document.
             on_bad = np.maximum(on_bad, 1 - on_good)
