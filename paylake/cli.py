@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
 from paylake.catalog import named_queries
@@ -42,6 +42,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def add_query_commands(parser: argparse.ArgumentParser, queries: Iterable[Callable]) -> None:
+    """Offer each named query as a subcommand of ``parser``."""
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for query in queries:
+        command = names.add_parser(query.__name__, description=inspect.getdoc(query))
+        _add_query_options(command, query)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paylake", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -50,9 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a named query or job")
-    names = run.add_subparsers(required=True, metavar="NAME")
-    for name, query in named_queries().items():
-        _add_query_options(names.add_parser(name, description=inspect.getdoc(query)), query)
+    add_query_commands(run, named_queries().values())
 
     stream = commands.add_parser("stream", help="follow a landing folder with a streaming job")
     stream.add_argument("job", choices=_STREAM_JOBS)

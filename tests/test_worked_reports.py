@@ -133,6 +133,28 @@ def test_trend_weeks_start_on_monday_and_cross_months(report):
     ]
 
 
+def test_the_cube_tells_an_unknown_country_from_a_subtotal(report):
+    payments = paid(2) + paid(1, DECLINED, 5.0, customer_id=9)
+    cube = sorted_tuples(report("corridor_cube", payments, [customer()], [merchant()]))
+    assert len(cube) == 4 * 2 + 4
+    assert [row for row in cube if row[0] in (0, 3, 7)] == [
+        (0, "AU", "AU", "PAYPAL", 2, 2, 0.0, 20.0, 0.0),
+        (0, None, "AU", "PAYPAL", 1, 0, 100.0, 0.0, 5.0),
+        (3, "AU", None, None, 2, 2, 0.0, 20.0, 0.0),
+        (3, None, None, None, 1, 0, 100.0, 0.0, 5.0),
+        (7, None, None, None, 3, 2, 33.33, 20.0, 5.0),
+    ]
+
+
+def test_a_log_history_takes_the_greatest_code_but_the_latest_component(report):
+    first = log("L1", error_code="zeta", error_message="A", system_component="ROUTING")
+    last = log("L2", error_code="ALPHA", error_message="No error message", event_time=at(days=1))
+    logs = [first, first | {"load_timestamp": at(days=5)}, last, log(None, event_time=at(days=9))]
+    assert tuples(report("log_history_agg", [payment()], logs=logs)) == [
+        ("T1", 2, NOON, at(days=1), 1, 0, "ZETA", "A", "GATEWAY")
+    ]
+
+
 def test_retention_counts_calendar_months_and_approved_payers_once(report):
     joined = {"account_created_date": date(2025, 5, 31)}
     customers = [customer(number, **joined) for number in (1, 2, 3)]
