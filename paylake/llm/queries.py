@@ -114,3 +114,17 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def _checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")
+
+
+NAMED_QUERIES = (
+    near_duplicates,
+    quality_rules,
+    token_output,
+    secret_scan,
+    source_mix,
+    license_scan,
+    repeated_passages,
+    exact_duplicates,
+    url_filter,
+    packed_pieces,
+)

@@ -2,6 +2,7 @@
 
 Explicit rules decide where one fits. All other URLs are judged by gradient-boosted trees on lexical
 features, which learn from labelled URLs or, lacking those, from the URLs that the rules decided.
+The rules become one expression, which suits a hand-kept list of up to some hundreds.
 """
 
 import string

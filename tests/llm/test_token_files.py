@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from paylake.llm import queries, simple8b, tokenizing
+from paylake.llm.__main__ import main
 from paylake.llm.token_files import read_token_files, write_token_files
 from paylake.llm.tokenizing import Encoding
 from tests.compare import sorted_tuples
@@ -102,6 +103,11 @@ def test_stray_files_are_ignored_and_damage_and_overwriting_are_refused(spark, t
         read_token_files(spark, folder).collect()
 
 
+def test_the_command_line_writes_a_token_folder(spark, small_dir, tmp_path):
+    main(["token_output", small_dir, "--target", str(tmp_path), "--show", "1"])
+    assert read_token_files(spark, str(tmp_path)).count() == len(rows_in(spark, small_dir))
+
+
 def test_no_rows(spark, tmp_path):
     write_token_files(frame(spark, []), str(tmp_path), Encoding(end_id=0))
     assert read_token_files(spark, str(tmp_path)).collect() == []
