@@ -27,6 +27,17 @@ def windows(items: Column, width: Column | int, separator: str = " ") -> Column:
     return let(items, joined)
 
 
+def window_hashes(items: Column, width: int) -> Column:
+    """A 64-bit hash of every run of ``width`` consecutive items. Empty if there are fewer."""
+
+    def hashed(bound: Column) -> Column:
+        last = F.size(bound) - width
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+        return F.transform(starts, lambda at: F.xxhash64(*[bound[at + n] for n in range(width)]))
+
+    return let(items, hashed)
+
+
 def total(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm import documents
-from paylake.llm.expressions import let, total, windows
+from paylake.llm.expressions import let, total, window_hashes
 from paylake.llm.label_model import LabelModel
 from paylake.sources import scratch
 
@@ -91,7 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(windows(words, _REPEAT_WINDOW), _words_in_repeats),
+        "n_repeat_words": let(window_hashes(words, _REPEAT_WINDOW), _words_in_repeats),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_short_words": F.size(F.filter(words, lambda word: F.length(word).isin(2, 3))),
