@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm import documents
+from paylake.llm.screening import screen
 from paylake.operators.joins import lookup
 from paylake.sources import scratch
 
@@ -99,6 +100,9 @@ def _split(rows: DataFrame, width: int, spill: scratch.Spill) -> DataFrame:
         .where("count > 1")
         .select(*_SPLIT_BY, F.monotonically_increasing_id().alias("subgroup"))
     )
+    # Most rows are alone, and their unread bytes need not travel to the join.
+    rows = screen(rows, shared, _SPLIT_BY, "may_share")
+    rows = rows.withColumn("rest", F.when(F.col("may_share"), F.col("rest")))
     decided = F.isnull("subgroup") | (F.col("unread") <= width)
     return spill(
         lookup(rows, shared, _SPLIT_BY).select(

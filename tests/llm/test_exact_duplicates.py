@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paylake.crosscheck import crosscheck_sql
 from paylake.llm import queries
 from paylake.llm.exact_duplicates import exact_duplicates
+from paylake.llm.screening import screen
 from tests.compare import by_key, sorted_tuples, tuples
 from tests.llm.corpus import frame, odd_rows, prose, words
 
@@ -64,3 +65,8 @@ def test_another_normalisation_with_derived_columns(spark):
 
 def test_no_rows(spark):
     assert exact_duplicates(frame(spark, [])).collect() == []
+
+
+def test_screening_passes_all_wanted_rows_and_few_others(spark):
+    flagged = screen(spark.range(100_000), spark.range(5000), ["id"], "flag").where("flag")
+    assert flagged.where("id < 5000").count() == 5000 > flagged.count() - 50
