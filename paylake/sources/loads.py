@@ -48,8 +48,8 @@ def is_latest(warehouse: Warehouse, table: Table, name: str) -> bool:
     return files.modified_at(spark, marker) >= warehouse.changed_at(table)
 
 
-def finished_loads(warehouse: Warehouse, table: Table) -> list[str]:
-    """The names of a table's loads, after finishing any that a crash left half moved."""
+def finish_loads(warehouse: Warehouse, table: Table) -> list[str]:
+    """Finish any loads that a crash left half moved, and give the names of all the table's."""
     names = files.names(warehouse.spark, _folder(warehouse, table, ""), prefix="")
     folders = {name: _folder(warehouse, table, name) for name in names}
     written = [name for name in names if files.is_complete(warehouse.spark, folders[name])]

@@ -104,7 +104,13 @@ def test_archiving_loses_and_doubles_nothing_wherever_it_stops(
         spark.range(1).write.options(**unfinished).parquet(warehouse.path(table), "overwrite")
         crash()
 
-    for step, fault in (("_keep", crash), ("_keep", crash_while_writing), ("_move", crash)):
+    def crash_while_emptying(warehouse, table):
+        for file in (tmp_path / table.layer / table.name).glob("part-*"):
+            file.write_bytes(b"")
+        crash()
+
+    faults = [("_keep", crash_while_emptying), ("_keep", crash_while_writing), ("_move", crash)]
+    for step, fault in faults:
         with monkeypatch.context() as patch, pytest.raises(OSError):
             patch.setattr(archive, step, fault)
             queries.archive_bronze(spark, awkward_dir, warehouse.root, cutoff=NOON)
