@@ -46,12 +46,15 @@ def fetch(docs: DataFrame, wanted: DataFrame, also_by: Sequence[str] = ()) -> Da
     """
     key, rank = _unused_name(docs, "key"), _unused_name(docs, "rank")
     others = F.to_json(F.struct(*[_quoted(name) for name in docs.columns if name != "text"]))
+    # With the very same type on both sides, the join reuses the window's shuffle.
+    key_type = wanted.select(*KEY, *also_by).schema.toNullable()
+    keys = wanted.select(F.struct(*KEY, *also_by).cast(key_type).alias(key))
     distinct = (
-        docs.withColumn(key, F.struct(*_key_columns(), *also_by))
+        docs.withColumn(key, F.struct(*_key_columns(), *also_by).cast(key_type))
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(rank) == 1)
     )
-    return distinct.join(wanted.select(F.struct(*KEY, *also_by).alias(key)), key).drop(key, rank)
+    return distinct.join(keys, key).drop(key, rank)
 
 
 def _text() -> Column:

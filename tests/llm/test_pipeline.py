@@ -3,8 +3,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from paylake.llm import documents
+from paylake.sources import scratch
 from tests.compare import tuples
 from tests.llm.corpus import edited, frame, odd_rows, prose, token_ids, unpacked, words
+from tests.test_scaling import final_plan
 
 STAGES = dict(corpus_pipeline.STAGES)
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -54,6 +57,12 @@ def test_mixing_returns_odd_rows_unchanged_and_at_most_twice(spark):
     assert sum(times for row, times in rows.items() if row[0] == 7) == 4
 
 
+def test_decisions_are_applied_with_one_shuffle_of_the_texts(spark, small_dir, as_on_a_cluster):
+    docs = documents.read_table(spark, small_dir)
+    wanted = scratch.spill(documents.keyed(docs).drop("text"))
+    assert final_plan(documents.fetch(docs, wanted)).count("Exchange") == 2
+
+
 def test_no_rows(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
