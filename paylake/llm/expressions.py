@@ -15,18 +15,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def windows(items: Column, width: Column | int, separator: str = " ") -> Column:
-    """Every run of ``width`` consecutive strings, joined. Empty if there are fewer."""
-
-    def joined(bound: Column) -> Column:
-        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - width + 1, F.lit(0)))
-        return F.transform(
-            firsts, lambda _, index: F.concat_ws(separator, F.slice(bound, index + 1, width))
-        )
-
-    return let(items, joined)
-
-
 def window_hashes(items: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` consecutive items. Empty if there are fewer."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import documents
-from paylake.llm.expressions import let, windows
+from paylake.llm.expressions import let, window_hashes
 from paylake.llm.license_templates import Template, standard_templates
 
 # Applied in turn to lower-cased text: the holder's name goes, then spellings of the word licence,
@@ -33,7 +33,7 @@ _REWRITES = (
 _WORD = r"[\p{L}\p{N}]+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
 _SENTENCE_END = r"[.!?;]\s"
-_TEMPLATES = "array<struct<license:string,family:string,paragraphs:int,bigrams:array<string>>>"
+_TEMPLATES = "array<struct<license:string,family:string,paragraphs:int,bigrams:array<long>>>"
 _ROUNDING = 1e-9
 
 
@@ -103,7 +103,7 @@ def _normalised(text: Column) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    return windows(F.regexp_extract_all(text, F.lit(_WORD), 0), 2)
+    return window_hashes(F.regexp_extract_all(text, F.lit(_WORD), 0), 2)
 
 
 def _overlap(template: Column, bigrams: Column) -> Column:
@@ -112,8 +112,14 @@ def _overlap(template: Column, bigrams: Column) -> Column:
 
 def _passages(text: Column, max_paragraphs: Column) -> Column:
     def runs(paragraphs: Column) -> Column:
-        widths = F.sequence(F.lit(1), max_paragraphs)
-        return F.flatten(F.transform(widths, lambda width: windows(paragraphs, width, "\n\n")))
+        def from_here(_: Column, index: Column) -> Column:
+            def up_to(last: Column) -> Column:
+                run = F.transform(F.sequence(index, last), lambda at: F.get(paragraphs, at))
+                return F.array_join(run, "\n\n")
+
+            return F.transform(F.sequence(index, index + max_paragraphs - 1), up_to)
+
+        return F.flatten(F.transform(paragraphs, from_here))
 
     parts = [F.split(text, end) for end in ("\n", _SENTENCE_END, f"\n|{_SENTENCE_END}")]
     paragraph_runs = let(F.split(text, _PARAGRAPH_BREAK), runs)
