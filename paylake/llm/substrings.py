@@ -4,10 +4,14 @@ A text is cut wherever the hash of the last sixteen characters is smaller than a
 nearby. Cuts thus depend only on the text around them, so a passage falls into the same chunks
 wherever it stands, and an insertion disturbs only the chunks next to it. Chunks are then
 deduplicated by digest across the corpus.
+
+A passage rarely starts or ends at a cut. Each stretch of copied chunks therefore grows outwards,
+word by word, for as long as it agrees with the text around the first occurrence of its outer chunk.
 """
 
 from functools import partial
 from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,8 @@ from xxhash import xxh3_64_intdigest
 
 from paylake.llm import documents
 from paylake.llm.batches import Batches, bounded, map_batches
+from paylake.llm.expressions import let
+from paylake.llm.screening import screen
 from paylake.operators.joins import lookup, matching
 from paylake.sources import scratch
 
@@ -24,7 +30,12 @@ _GEAR_BITS = 16
 _GEAR = np.random.default_rng(0).permutation(2**_GEAR_BITS).astype(np.uint16)
 # A cut moves on to the start of the next word, if that is no further than this.
 _MAX_SNAP = 16
+# A stretch grows by at most this many horizons at either end, which is about eight chunks.
+_REACH_IN_HORIZONS = 16
+_PLAIN_SPACES = str.maketrans(dict.fromkeys(documents.WHITESPACE, " "))
 _SPANS = "array<struct<start:int,end:int>>"
+_SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_SURROUNDINGS = pa.schema({"digest": pa.int64(), "before": pa.string(), "after": pa.string()})
 
 
 def remove_repeated_passages(docs: DataFrame, horizon: int = 24, min_chars: int = 80) -> DataFrame:
@@ -32,9 +43,9 @@ def remove_repeated_passages(docs: DataFrame, horizon: int = 24, min_chars: int
 
     A chunk stays where it first occurs, by document id (nulls last) and position. Later copies are
     cut out of ``text`` where they add up to a stretch of ``min_chars`` or more, so that common
-    phrases stay. Spans count code points of the original text, ends excluded. ``n_repeated_chars``
-    also counts first occurrences. Chunks average twice ``horizon`` characters, and about one chunk
-    at either end of a repeated passage goes unnoticed.
+    phrases stay. The copied words on either side of such a stretch go with it. Spans count code
+    points of the original text, ends excluded. ``n_repeated_chars`` also counts the chunks of first
+    occurrences. Chunks average twice ``horizon`` characters.
 
     A null text stays null. Rows that repeat both id and text count as one document and all get the
     same answer. No rows give no rows.
@@ -44,18 +55,31 @@ def remove_repeated_passages(docs: DataFrame, horizon: int = 24, min_chars: int
         partial(_chunk, horizon=horizon),
         "doc_id long, text_hash long, cuts array<int>, digests array<long>",
     )
+    reach = horizon * _REACH_IN_HORIZONS
     with scratch.workspace(docs.sparkSession) as spill:
-        spans = scratch.spill(_repeated_spans(spill(chunked), min_chars, spill))
+        chunks = spill(_recurring_chunks(spill(chunked)))
+        firsts = spill(_first_occurrences(chunks))
+        stretches = spill(_repeated_stretches(chunks, firsts, min_chars))
+        surroundings = spill(_first_surroundings(stretches, firsts, documents.keyed(docs), reach))
+        stretches = scratch.spill(_with_surroundings(stretches, surroundings))
+
     originals = documents.keyed(docs, F.isnotnull("text").alias("has_text"))
-    removed = F.coalesce("removed", F.array().cast(_SPANS))
+    cut_out = F.arrow_udf(
+        lambda texts, copies: _cut_out(texts, copies, reach), f"text string, removed {_SPANS}"
+    )
     # Only texts that lose something are sent to Python.
-    cut_out = F.arrow_udf(_cut_out, "string")(F.when(F.size(removed) > 0, F.col("text")), removed)
-    return lookup(originals, spans, documents.KEY).select(
-        "doc_id",
-        F.coalesce(cut_out, F.when(F.col("has_text"), F.col("text"))).alias("text"),
-        removed.alias("removed_spans"),
-        _covered(removed).alias("n_removed_chars"),
-        F.zeroifnull(_covered(F.col("repeated"))).alias("n_repeated_chars"),
+    cut = cut_out(F.when(F.size("copied") > 0, F.col("text")), F.col("copied"))
+    removed, repeated = (F.coalesce(n, F.array().cast(_SPANS)) for n in ("cut.removed", "repeated"))
+    return (
+        lookup(originals, stretches, documents.KEY)
+        .withColumn("cut", cut)
+        .select(
+            "doc_id",
+            F.coalesce("cut.text", F.when(F.col("has_text"), F.col("text"))).alias("text"),
+            removed.alias("removed_spans"),
+            _covered(removed).alias("n_removed_chars"),
+            _covered(F.concat(removed, repeated)).alias("n_repeated_chars"),
+        )
     )
 
 
@@ -107,8 +131,7 @@ def _chunk(batches: Batches, horizon: int) -> Batches:
         )
 
 
-def _repeated_spans(chunked: DataFrame, min_chars: int, spill: scratch.Spill) -> DataFrame:
-    """The ``repeated`` and the ``removed`` spans of each document that has any."""
+def _recurring_chunks(chunked: DataFrame) -> DataFrame:
     chunks = chunked.select("*", F.posexplode("digests").alias("index", "digest")).select(
         *documents.KEY,
         "digest",
@@ -116,50 +139,134 @@ def _repeated_spans(chunked: DataFrame, min_chars: int, spill: scratch.Spill) ->
         F.expr("cuts[index + 1] - cuts[index]").alias("length"),
     )
     # Most chunks are unique, and a plain count sorts those out more cheaply than a minimum.
-    recurring = chunks.groupBy("digest").count().where("count > 1")
-    chunks = spill(matching(chunks, recurring, "digest"))
-    place = F.struct(*documents.key_order(), "start")
-    firsts = (
+    return matching(chunks, chunks.groupBy("digest").count().where("count > 1"), "digest")
+
+
+def _place() -> Column:
+    return F.struct(*documents.key_order(), "start")
+
+
+def _first_occurrences(chunks: DataFrame) -> DataFrame:
+    """``(digest, length, first)`` for each chunk that stands in more than one place."""
+    return (
         chunks.groupBy("digest", "length")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
         .where("first <> last")
         .drop("last")
     )
-    end, is_copy = F.col("start") + F.col("length"), place != F.col("first")
-    chunk = F.struct("start", end.alias("end"), is_copy.alias("is_copy"))
+
+
+def _repeated_stretches(chunks: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
+    """The stretches of each document that are ``repeated``, and those ``copied`` from earlier."""
+    end, is_copy = F.col("start") + F.col("length"), _place() != F.col("first")
+    chunk = F.struct("start", end.alias("end"), "digest", is_copy.alias("is_copy"))
+    merged = partial(_stretches, min_chars=min_chars)
+    repeated = F.transform(merged(F.col("chunks")), lambda one: one.dropFields("head", "tail"))
+    copied = let(F.filter("chunks", lambda one: one["is_copy"]), lambda copies: merged(copies))
     return (
         lookup(chunks, firsts, ["digest", "length"], "inner")
         .groupBy(*documents.KEY)
         .agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
-        .select(
-            *documents.KEY,
-            _stretches(F.col("chunks"), min_chars).alias("repeated"),
-            _stretches(F.filter("chunks", lambda one: one["is_copy"]), min_chars).alias("removed"),
-        )
+        .select(*documents.KEY, repeated.alias("repeated"), copied.alias("copied"))
         .where(F.size("repeated") > 0)
     )
 
 
 def _stretches(chunks: Column, min_chars: int) -> Column:
-    """Sorted chunks merged where they touch, without the stretches that stay too short."""
-    starts, ends = chunks["start"], chunks["end"]
-    merged = F.arrays_zip(F.array_except(starts, ends), F.array_except(ends, starts)).cast(_SPANS)
-    return F.filter(merged, lambda span: span["end"] - span["start"] >= min_chars)
+    """Sorted chunks merged where they touch, without the stretches that stay too short.
+
+    ``head`` and ``tail`` are the digests of a stretch's outer chunks.
+    """
+
+    def stretch(head: Column, tail: Column) -> Column:
+        fields = {"start": head.start, "end": tail.end, "head": head.digest, "tail": tail.digest}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    heads = F.filter(chunks, lambda one, at: ~one.start.eqNullSafe(F.get(chunks, at - 1).end))
+    tails = F.filter(chunks, lambda one, at: ~one.end.eqNullSafe(F.get(chunks, at + 1).start))
+    return F.filter(F.zip_with(heads, tails, stretch), lambda one: one.end - one.start >= min_chars)
+
+
+def _first_surroundings(
+    stretches: DataFrame, firsts: DataFrame, texts: DataFrame, reach: int
+) -> DataFrame:
+    """``(digest, before, after)``: what stands around the first occurrence of each outer chunk."""
+    outer = stretches.select(F.explode(F.concat("copied.head", "copied.tail")).alias("digest"))
+    wanted = matching(firsts, outer.distinct(), "digest").select("digest", "length", "first.*")
+    places = F.collect_list(F.struct("digest", "start", "length")).alias("places")
+    sources = screen(texts, wanted, documents.KEY, "is_wanted").where("is_wanted")
+    return map_batches(
+        lookup(sources, wanted.groupBy(*documents.KEY).agg(places), documents.KEY, "inner"),
+        partial(_look_around, reach=reach),
+        "digest long, before string, after string",
+    ).distinct()
+
+
+def _look_around(batches: Batches, reach: int) -> Batches:
+    for batch in bounded(batches):
+        found = [
+            {"digest": digest, **_around(text, start, start + length, reach)}
+            for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist())
+            for digest, start, length in map(dict.values, places)
+        ]
+        yield pa.RecordBatch.from_pylist(found, _SURROUNDINGS)
+
+
+def _around(text: str, start: int, end: int, reach: int) -> dict[str, str]:
+    """Both sides of a span, read outwards. All whitespace and the text's ends read as a space."""
+    sides = {"before": text[max(start - reach, 0) : start][::-1], "after": text[end : end + reach]}
+    return {name: f"{side} "[:reach].translate(_PLAIN_SPACES) for name, side in sides.items()}
+
+
+def _with_surroundings(stretches: DataFrame, surroundings: DataFrame) -> DataFrame:
+    """Give each copied stretch what first stood ``before`` its head and ``after`` its tail."""
+    copies = stretches.select(*documents.KEY, F.inline("copied"))
+    for edge, side in (("head", "before"), ("tail", "after")):
+        copies = lookup(copies, surroundings.select(F.col("digest").alias(edge), side), edge)
+    copied = F.collect_list(F.struct("start", "end", "before", "after")).alias("copied")
+    copies = copies.groupBy(*documents.KEY).agg(copied)
+    return lookup(stretches.drop("copied"), copies, documents.KEY)
 
 
 def _covered(spans: Column) -> Column:
-    zero = F.lit(0).cast("long")
-    return F.aggregate(spans, zero, lambda so_far, span: so_far + span["end"] - span["start"])
+    """The number of characters in any of the spans, which may overlap."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        end = F.greatest(so_far.end, span.end)
+        chars = so_far.chars + end - F.greatest(so_far.end, span.start)
+        return F.struct(chars.alias("chars"), end.alias("end"))
+
+    return F.aggregate(F.sort_array(spans), F.expr("struct(0L AS chars, 0 AS end)"), add).chars
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def remainder(text: str, removed: list[dict[str, int]]) -> str:
-        starts = [0, *(span["end"] for span in removed)]
-        ends = [*(span["start"] for span in removed), len(text)]
-        return "".join(text[start:end] for start, end in zip(starts, ends))
+def _cut_out(texts: pa.Array, copies: pa.Array, reach: int) -> pa.Array:
+    def remainder(text: str, copied: list[dict]) -> tuple[str, list[tuple[int, int]]]:
+        removed = []
+        for start, end in sorted(_grown(text, stretch, reach) for stretch in copied):
+            if removed and start <= removed[-1][1]:
+                start, reached = removed.pop()
+                end = max(end, reached)
+            removed.append((start, end))
+        gaps = pairwise([(0, 0), *removed, (len(text), len(text))])
+        return "".join(text[left[1] : right[0]] for left, right in gaps), removed
 
     remainders = [
-        remainder(text.as_py(), removed.as_py()) if text.is_valid else None
-        for text, removed in zip(texts, spans)
+        remainder(text.as_py(), copied.as_py()) if text.is_valid else None
+        for text, copied in zip(texts, copies)
     ]
-    return pa.array(remainders, pa.string())
+    return pa.array(remainders, pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN_TYPE)}))
+
+
+def _grown(text: str, stretch: dict, reach: int) -> tuple[int, int]:
+    """A stretch's bounds with the neighbouring words that its first occurrence has as well."""
+    start, end = stretch["start"], stretch["end"]
+    own = _around(text, start, end, reach)
+    before, after = (_shared_words(own[side], stretch[side]) for side in ("before", "after"))
+    # The space in front stays, to part the words that become neighbours.
+    return start - len(before.removesuffix(" ")), min(end + len(after), len(text))
+
+
+def _shared_words(first: str, second: str) -> str:
+    """The common opening of two texts. It ends inside a word only in scripts without spaces."""
+    words, space, rest = commonprefix([first, second]).rpartition(" ")
+    return words + space + (rest if len(rest) > _MAX_SNAP else "")

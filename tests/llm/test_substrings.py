@@ -1,10 +1,11 @@
 import random
-from itertools import pairwise
+from itertools import compress, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from paylake.llm import queries
+from paylake.llm.documents import WHITESPACE
 from paylake.llm.substrings import chunk_bounds, remove_repeated_passages
 from tests.compare import by_key, tuples
 from tests.llm.corpus import frame, odd_rows, prose, rows_in
@@ -14,19 +15,42 @@ def chunks(text):
     return [text[start:end] for start, end in pairwise(chunk_bounds(text, 24))]
 
 
+def shared_run(text, at, source, source_at, step):
+    """How many characters agree from two places on, up to the last space that both have."""
+
+    def character(of, index):
+        return of[index] if 0 <= index < len(of) and of[index] not in WHITESPACE else " "
+
+    run = whole = 0
+    while -1 <= at <= len(text) and -1 <= source_at <= len(source) and run < 384:
+        if character(text, at) != character(source, source_at):
+            break
+        run += 1
+        whole = run if character(text, at) == " " else whole
+        at, source_at = at + step, source_at + step
+    return run if run - whole > 16 else max(whole - (step < 0), 0)
+
+
 def brute_force(rows, min_chars=80):
-    """What is left of each text when chunks are read in order and remembered in one set."""
-    seen, remainders = set(), {}
+    """What is left of each text when chunks are read in order and remembered in one table."""
+    seen, remainders = {}, {}
     for doc_id, text, *_ in sorted(rows):
-        remainder, stretch = "", ""
+        stays, stretch, end = [True] * len(text), [], 0
         for chunk in [*chunks(text), None]:
             if chunk in seen:
-                stretch += chunk
-                continue
-            remainder += (stretch if len(stretch) < min_chars else "") + (chunk or "")
-            stretch = ""
-            seen |= {chunk} - {None}
-        remainders[doc_id] = remainder
+                stretch.append(chunk)
+            else:
+                start = end - len("".join(stretch))
+                if end - start >= min_chars:
+                    (head, head_at), (tail, tail_at) = seen[stretch[0]], seen[stretch[-1]]
+                    low = start - shared_run(text, start - 1, head, head_at - 1, -1)
+                    high = end + shared_run(text, end, tail, tail_at + len(stretch[-1]), 1)
+                    stays[low:high] = [False] * len(stays[low:high])
+                stretch = []
+                if chunk:
+                    seen[chunk] = text, end
+            end += len(chunk or "")
+        remainders[doc_id] = "".join(compress(text, stays))
     return remainders
 
 
@@ -68,6 +92,16 @@ def test_passages_of_fifty_words_are_caught_and_nothing_else_is_touched(spark, a
             assert any(" ".join(inner) in passage for passage in passages)
 
 
+def test_a_copy_goes_from_its_first_word_to_its_last(spark, as_on_a_cluster):
+    passages = [prose(60, f"whole {number}") for number in range(40)]
+    settings = {"{}": "", "own {}": "own ", "{} own": "own", "é\n{}\n\U0001f600": "é\n\U0001f600"}
+    firsts = [f"unknown {passage} owner" for passage in passages]
+    copies = [setting.format(passage) for setting in settings for passage in passages]
+    found = by_key(remove_repeated_passages(frame(spark, firsts + copies)), "doc_id", "text")
+    left = [remainder for remainder in settings.values() for _ in passages]
+    assert found == dict(enumerate(firsts + left))
+
+
 def test_a_passage_repeated_within_one_text_stays_once(spark):
     passage = prose(200, "twice")
     ((text,),) = tuples(remove_repeated_passages(frame(spark, [f"{passage} {passage}"])), "text")
