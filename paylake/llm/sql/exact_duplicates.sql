@@ -1,13 +1,14 @@
--- Every document with the one that stays among those equal to it but for whitespace.
-SELECT doc_id,
-       first_value(doc_id) OVER best_first AS keep_id,
-       count(*) OVER (PARTITION BY normalised) AS group_size,
-       row_number() OVER best_first = 1 AS kept,
-       sha256(normalised) AS text_sha256
-FROM (
-    SELECT doc_id,
-           length(coalesce(text, '')) AS code_points,
-           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS normalised
-    FROM documents
+WITH normalised AS (
+  SELECT
+    doc_id,
+    length(coalesce(text, '')) AS n_chars,
+    regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+  FROM documents
 )
-WINDOW best_first AS (PARTITION BY normalised ORDER BY code_points DESC, doc_id NULLS LAST)
+SELECT
+  doc_id,
+  first_value(doc_id) OVER (PARTITION BY bare ORDER BY n_chars DESC, doc_id) AS keep_id,
+  count(*) OVER (PARTITION BY bare) AS group_size,
+  doc_id = keep_id AS kept,
+  sha256(bare) AS text_sha256
+FROM normalised

@@ -45,7 +45,8 @@ def remove_repeated_passages(docs: DataFrame, horizon: int = 24, min_chars: int
     cut out of ``text`` where they add up to a stretch of ``min_chars`` or more, so that common
     phrases stay. The copied words on either side of such a stretch go with it. Spans count code
     points of the original text, ends excluded. ``n_repeated_chars`` also counts the chunks of first
-    occurrences. Chunks average twice ``horizon`` characters.
+    occurrences. Chunks average twice ``horizon`` characters. A run of one word over and over has no
+    cut inside it, so such runs are left to the quality rules.
 
     A null text stays null. Rows that repeat both id and text count as one document and all get the
     same answer. No rows give no rows.
