@@ -170,6 +170,7 @@ def test_counting_raw_rows_shuffles_each_entity_once(spark, small_dir, name):
     plan = final_plan(QUERIES[name](spark, small_dir))
     keys = re.findall(r"Exchange hashpartitioning\((\w+)_id", plan)
     assert sorted(keys) == ["customer", "merchant", "transaction", "transaction"]
+    assert len(re.findall(r"Exchange (?:hash|range)partitioning", plan)) == len(keys)
 
 
 def test_a_patched_table_is_read_and_searched_without_shuffling_its_base(spark, tmp_path):
