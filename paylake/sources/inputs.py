@@ -27,13 +27,12 @@ def read_input(
     load time may be absent; it is then ``load_time``, or the present time in UTC.
     """
     path, declared = input_path(data_dir, name), INPUT_SCHEMAS[name]
-    delivered = spark.read.parquet(path).schema
-    if faults := _schema_faults(declared, delivered):
+    rows = spark.read.parquet(path)
+    if faults := _schema_faults(declared, rows.schema):
         raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    rows = spark.read.schema(declared).parquet(path)
-    if LOAD_TIMESTAMP in declared.names and LOAD_TIMESTAMP not in delivered.names:
-        return with_load_time(rows, load_time)
-    return rows
+    if LOAD_TIMESTAMP in declared.names and LOAD_TIMESTAMP not in rows.columns:
+        rows = with_load_time(rows, load_time)
+    return rows if rows.columns == declared.names else rows.select(*declared.names)
 
 
 def with_load_time(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
