@@ -24,6 +24,7 @@ from paylake.gold.measures import dated, tally
 from paylake.operators.frames import union_all
 from paylake.operators.joins import lookup, matching, orphans, pair_up
 from paylake.operators.versions import first_per_key
+from paylake.session import SHUFFLE_PARTITIONS
 from paylake.sources import scratch
 
 ATTRIBUTES = (
@@ -109,9 +110,9 @@ def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
     The bits of ``mask`` say which attributes a segment names, and ``segment`` is its hash. No spell
     has more evidence than if all of its segment's failures had come in one unbroken run.
     """
+    totals = cells.groupBy(*ATTRIBUTES).agg(F.count("*").alias("hours"), *_sums())
     combinations = (
-        cells.groupBy(*ATTRIBUTES)
-        .agg(F.count("*").alias("hours"), *_sums())
+        _spread(totals, *ATTRIBUTES)
         .withColumn("mask", F.explode(F.lit(list(range(2 ** len(ATTRIBUTES))))))
         .withColumn("segment", F.xxhash64("mask", *_named_values().values()))
     )
@@ -127,8 +128,9 @@ def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
     testable = segments.join(costs, "depth").where(
         most_evidence - F.col("search_cost") >= least_evidence
     )
+    listed = combinations.join(testable.select("segment", "search_cost"), "segment")
     return (
-        combinations.join(testable.select("segment", "search_cost"), "segment")
+        _spread(listed, *ATTRIBUTES)
         .groupBy(*ATTRIBUTES)
         .agg(F.collect_list(F.struct("mask", "segment", "search_cost")).alias("segments"))
     )
@@ -136,10 +138,15 @@ def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
 
 def _in_each_segment(cells: DataFrame, segments: DataFrame) -> DataFrame:
     """Repeat each cell for every one of the ``segments`` that it belongs to."""
-    listed = lookup(cells.repartition("hour"), segments, list(ATTRIBUTES), "inner")
+    listed = lookup(_spread(cells, "hour"), segments, list(ATTRIBUTES), "inner")
     return listed.select(*cells.columns, F.inline("segments"))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small but costly rows over all tasks, which Spark would merge because of their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+
+
 def _with_baseline(segmented: DataFrame) -> DataFrame:
     """Each segment's hourly totals, with its usual failure rate and ``dispersion`` over all time.
 
