@@ -1,10 +1,13 @@
 """Recognising licences by the Dice coefficient of word bigrams, with built-in functions only.
 
 A licence may be a whole file, a header above other text or a single sentence. So the whole text,
-runs of paragraphs, lines and sentences are each compared with the templates. Two sets of bigrams
-can only reach a coefficient ``t`` if they share at least ``t / (2 - t)`` times the larger size.
-That bound rules out templates for a whole document first, and then for each passage. The templates
-are constants of the query, so nothing is shuffled.
+runs of paragraphs and all runs of lines and sentences are compared with the templates. A template
+of several lines or sentences may also begin and end at any word. A one-line notice may not, since
+inside a longer sentence it is a mere mention.
+
+Two sets of bigrams can only reach a coefficient ``t`` if they share at least ``t / (2 - t)`` times
+the larger size. That bound rules out templates for a whole document first, and then for each
+passage. The templates are constants of the query, so nothing is shuffled.
 """
 
 import json
@@ -15,25 +18,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import documents
-from paylake.llm.expressions import let, window_hashes
+from paylake.llm.expressions import let, total, window_hashes
 from paylake.llm.license_templates import Template, standard_templates
 
 # Applied in turn to lower-cased text: the holder's name goes, then spellings of the word licence,
-# of version numbers and of "licensed under" are made uniform.
+# of version numbers and of "licensed under" are made uniform, also where a line wraps in them.
 _REWRITES = (
     (r"copyright (?:\(c\)|©|\d{4})[^.,;\n]{0,60}", ""),
     (r"licence", "license"),
-    (r"v(?:ersion |\. ?)?(?=\d)|\.0\b", " "),
+    (r"v(?:ersion\s+|\.\s?)?(?=\d)|\.0\b", " "),
     (
-        r"(?:this \w+ is )?(?:licensed|released|distributed|published|available) under "
-        r"(?:the terms of )?(?:the |an? )?",
+        r"(?:this \w+ is )?(?:licensed|released|distributed|published|available)\s+under\s+"
+        r"(?:the\s+terms\s+of\s+)?(?:the\s+|an?\s+)?",
         "licensed under ",
     ),
 )
 _WORD = r"[\p{L}\p{N}]+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
 _SENTENCE_END = r"[.!?;]\s"
-_TEMPLATES = "array<struct<license:string,family:string,paragraphs:int,bigrams:array<long>>>"
+_BREAK = rf"\n|{_SENTENCE_END}"
+_WORD_AND_GAP = _WORD + r"[^\p{L}\p{N}]*+"
+_TEMPLATES = (
+    "array<struct<license:string,family:string,paragraphs:int,is_notice:boolean,"
+    "bigrams:array<long>>>"
+)
+_OPEN_RUNS = "array<struct<start:int,bigrams:array<long>>>"
+_SCORED_RUNS = "array<struct<dice:double,shared:int,start:int,end:int>>"
 _ROUNDING = 1e-9
 
 
@@ -62,7 +72,10 @@ def scan_licenses(
 
     def matches_in(text: Column) -> Column:
         def matches_among(candidates: Column) -> Column:
-            passages = _passages(text, F.array_max(candidates["paragraphs"]))
+            passages = F.array_union(
+                _passages(text, F.array_max(candidates["paragraphs"])),
+                _matching_runs(text, candidates, min_dice, bound),
+            )
             closest = F.transform(passages, lambda one: _closest(one, candidates, bound))
             good = F.filter(closest, lambda match: match["dice"] >= min_dice - _ROUNDING)
             return F.when(F.size(candidates) > 0, let(good, _best_of_each)).otherwise(F.array())
@@ -93,6 +106,7 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
         "license",
         "family",
         F.size(F.split("text", _PARAGRAPH_BREAK)).alias("paragraphs"),
+        (F.size(F.filter(F.split("text", _BREAK), _has_words)) == 1).alias("is_notice"),
         F.array_distinct(_bigrams(_normalised(F.col("text")))).alias("bigrams"),
     )
     return [row.asDict() for row in prepared.collect() if row.bigrams]
@@ -102,6 +116,10 @@ def _normalised(text: Column) -> Column:
     return reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), _REWRITES, F.lower(text))
 
 
+def _has_words(text: Column) -> Column:
+    return text.rlike(_WORD)
+
+
 def _bigrams(text: Column) -> Column:
     return window_hashes(F.regexp_extract_all(text, F.lit(_WORD), 0), 2)
 
@@ -121,11 +139,119 @@ def _passages(text: Column, max_paragraphs: Column) -> Column:
 
         return F.flatten(F.transform(paragraphs, from_here))
 
-    parts = [F.split(text, end) for end in ("\n", _SENTENCE_END, f"\n|{_SENTENCE_END}")]
+    parts = [F.split(text, end) for end in ("\n", _SENTENCE_END, _BREAK)]
     paragraph_runs = let(F.split(text, _PARAGRAPH_BREAK), runs)
     return F.array_distinct(F.concat(F.array(text), paragraph_runs, *parts))
 
 
+def _matching_runs(text: Column, templates: Column, min_dice: float, bound: float) -> Column:
+    """The passages that come closest to a template, wherever one reaches ``min_dice``."""
+
+    def passages(parsed: Column) -> Column:
+        def passage(run: Column) -> Column:
+            return F.array_join(_between(parsed["words"], run["start"], run["end"]), "")
+
+        runs = F.transform(templates, lambda one: _scored_runs(parsed, one, min_dice, bound))
+        return F.transform(_best_in_each_place(F.flatten(runs)), passage)
+
+    def parse(words: Column) -> Column:
+        breaks = F.transform(words, lambda word, at: word.rlike(_BREAK) | (at == F.size(words) - 1))
+        return _struct(words=words, breaks=breaks, bigrams=_bigrams(text))
+
+    return let(let(F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), 0), parse), passages)
+
+
+def _edges(parsed: Column, template: Column) -> Column:
+    """``(at, opens, closes)``: the words at which a run may begin or end.
+
+    Taking in one more of the template's bigrams never lowers the coefficient, and neither does
+    leaving out a foreign one. So of all words, only those where the two kinds meet are needed.
+    """
+    breaks = parsed["breaks"]
+
+    def at_breaks(is_break: Column, at: Column) -> Column:
+        return _struct(at=at, opens=(at == 0) | F.get(breaks, at - 1), closes=is_break)
+
+    def at_any_word(shared: Column) -> Column:
+        def edge(_: Column, at: Column) -> Column:
+            before, after = (F.get(shared, place).eqNullSafe(True) for place in (at - 1, at))
+            return _struct(at=at, opens=after & ~before, closes=before & ~after)
+
+        return F.transform(breaks, edge)
+
+    shared = F.transform(parsed["bigrams"], lambda one: F.array_contains(template["bigrams"], one))
+    edges = F.when(template["is_notice"], F.transform(breaks, at_breaks))
+    return F.filter(edges.otherwise(let(shared, at_any_word)), lambda one: one.opens | one.closes)
+
+
+def _scored_runs(parsed: Column, template: Column, min_dice: float, bound: float) -> Column:
+    """For each word that can end a run, the best such run if it reaches ``min_dice``.
+
+    One pass carries the open runs along until they outgrow the template. Runs with equal bigrams
+    count as one, so that the pass stays linear in a text that repeats itself.
+    """
+
+    def advance(state: Column, edge: Column) -> Column:
+        def extended(passed: Column) -> Column:
+            runs = F.transform(
+                state["open"],
+                lambda run: _struct(start=run.start, bigrams=F.array_union(run.bigrams, passed)),
+            )
+            return F.filter(runs, lambda run: F.size(run.bigrams) * bound <= wanted)
+
+        def scored(run: Column) -> Column:
+            def score(shared: Column) -> Column:
+                dice = 2 * shared / (wanted + F.size(run.bigrams))
+                return _struct(dice=dice, shared=shared, start=run.start, end=edge.at + 1)
+
+            large_enough = F.size(run.bigrams) >= wanted * bound
+            return F.when(large_enough, let(_overlap(template, run.bigrams), score))
+
+        def next_state(runs: Column) -> Column:
+            def differs(run: Column, at: Column) -> Column:
+                return ~F.size(run.bigrams).eqNullSafe(F.size(F.get(runs, at + 1).bigrams))
+
+            best = F.array(F.when(edge.closes, F.array_max(F.transform(runs, scored))))
+            good = F.filter(best, lambda run: run.dice >= min_dice - _ROUNDING)
+            new = _struct(start=edge.at, bigrams=F.array().cast("array<long>"))
+            return _struct(
+                at=edge.at,
+                open=F.concat(F.filter(runs, differs), F.array_repeat(new, edge.opens.cast("int"))),
+                found=F.concat(state["found"], good),
+            )
+
+        passed = F.array_distinct(_between(parsed["bigrams"], state["at"], edge.at))
+        return let(let(passed, extended), next_state)
+
+    wanted = F.size(template["bigrams"])
+    none = _struct(at=F.lit(0), open=F.array().cast(_OPEN_RUNS), found=F.array().cast(_SCORED_RUNS))
+    return F.aggregate(_edges(parsed, template), none, advance)["found"]
+
+
+def _best_in_each_place(runs: Column) -> Column:
+    """Without the runs that lie mostly in better ones: part of a licence can resemble another."""
+
+    def add(kept: Column, run: Column) -> Column:
+        def common(other: Column) -> Column:
+            words = F.least(run.end, other.end) - F.greatest(run.start, other.start)
+            return F.greatest(words, F.lit(0))
+
+        is_taken = 2 * total(F.transform(kept, common)) > run.end - run.start
+        return F.when(is_taken, kept).otherwise(F.concat(kept, F.array(run)))
+
+    return F.aggregate(F.sort_array(runs, asc=False), F.array().cast(_SCORED_RUNS), add)
+
+
+def _between(items: Column, start: Column, end: Column) -> Column:
+    """``items[start:end]``. Inside a lambda, Spark's own slice copies the whole array first."""
+    places = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+    return F.transform(places, lambda at: items[at])
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def _closest(passage: Column, templates: Column, bound: float) -> Column:
     """A passage's match with the closest template of a fitting size, or null if there is none."""
 

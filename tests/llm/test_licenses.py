@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -39,6 +39,57 @@ def test_every_template_is_recognised_amid_other_text(spark):
     assert found == {n: (one.license, one.family, 1.0) for n, one in enumerate(templates)}
 
 
+def test_full_texts_are_found_in_a_long_text_without_blank_lines(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "AGPL-3.0"]
+    cases = []
+    for name in names:
+        paragraphs = [" ".join(part.split()) for part in full_text(name).split("\n\n")]
+        wrapped, by_paragraph = full_text(name).replace("\n\n", "\n"), "\n".join(paragraphs)
+        for body in (f"\n{wrapped}\n", f"\n{by_paragraph}\n", f" {' '.join(paragraphs)[:-1]} "):
+            cases.append((name, prose(900, 1) + body + prose(900, 2)))
+    scanned = scan_licenses(frame(spark, [text for _, text in cases]))
+    named = scanned.selectExpr("doc_id", "matches.license AS names", "dice")
+    expected = {n: ([name], 1.0) for n, (name, _) in enumerate(cases)}
+    assert by_key(named, "doc_id", "names", "dice") == expected
+
+
+def test_neighbouring_licences_and_wrapped_notices_are_told_apart(spark):
+    bodies = [
+        f"{full_text('GPL-3.0')}\n{full_text('LGPL-2.1')}",
+        f"{full_text('BSD-3-Clause')}\n{edited(full_text('BSD-2-Clause'), 10, 1)}",
+        "Licensed under the\nMIT License",
+        "\n".join([full_text("MIT")] * 50),
+    ]
+    texts = [f"{prose(900, 1)}\n{body}\n{prose(900, 2)}".replace("\n\n", "\n") for body in bodies]
+    scanned = scan_licenses(frame(spark, texts))
+    named = scanned.selectExpr("doc_id", "sort_array(matches.license) AS names")
+    assert by_key(named, "doc_id", "names") == {
+        0: ["GPL-3.0", "LGPL-2.1"],
+        1: ["BSD-2-Clause", "BSD-3-Clause"],
+        2: ["MIT"],
+        3: ["MIT"],
+    }
+
+
+@pytest.mark.parametrize("wording", ["a b c d a c e", "a b c d\na c e"])
+def test_a_text_matches_exactly_if_one_of_its_runs_does(spark, wording):
+    chance, wanted = random.Random(0), set(pairwise(wording.split()))
+    texts = [
+        "".join(chance.choice("abcde") + chance.choice("  \n") for _ in range(40))
+        for _ in range(200)
+    ]
+
+    def matches(text):
+        parts = text.split() if "\n" in wording else text.split("\n")
+        spans = combinations(range(len(parts) + 1), 2)
+        runs = [set(pairwise(" ".join(parts[start:end]).split())) for start, end in spans]
+        return any(2 * len(run & wanted) / (len(run) + len(wanted)) >= 0.6 for run in runs)
+
+    scanned = scan_licenses(frame(spark, texts), [Template("L", "custom", wording)], min_dice=0.6)
+    expected = {n: "L" if matches(text) else None for n, text in enumerate(texts)}
+    assert by_key(scanned, "doc_id", "license") == expected
+
+
 def test_headers_variants_and_mere_mentions(spark):
     # The holder's name is made up.
     header = f"Copyright (c) 2020 Example Ltd. All rights reserved.\n\n{full_text('BSD-3-Clause')}"
