@@ -7,6 +7,7 @@ deduplicated by digest across the corpus.
 
 A passage rarely starts or ends at a cut. Each stretch of copied chunks therefore grows outwards,
 word by word, for as long as it agrees with the text around the first occurrence of its outer chunk.
+Only then is its length judged.
 """
 
 from functools import partial
@@ -43,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, horizon: int = 24, min_chars: int
 
     A chunk stays where it first occurs, by document id (nulls last) and position. Later copies are
     cut out of ``text`` where they add up to a stretch of ``min_chars`` or more, so that common
-    phrases stay. The copied words on either side of such a stretch go with it. Spans count code
+    phrases stay. The copied words on either side are part of such a stretch. Spans count code
     points of the original text, ends excluded. ``n_repeated_chars`` also counts the chunks of first
     occurrences. Chunks average twice ``horizon`` characters. A run of one word over and over has no
     cut inside it, so such runs are left to the quality rules.
@@ -62,7 +63,14 @@ def remove_repeated_passages(docs: DataFrame, horizon: int = 24, min_chars: int
         firsts = spill(_first_occurrences(chunks))
         stretches = spill(_repeated_stretches(chunks, firsts, min_chars))
         surroundings = spill(_first_surroundings(stretches, firsts, documents.keyed(docs), reach))
-        stretches = scratch.spill(_with_surroundings(stretches, surroundings))
+        copies = spill(_with_surroundings(stretches, surroundings))
+        is_long = F.col("end") - F.col("start") >= min_chars
+        short = copies.where(~is_long)
+        grown = spill(_long_once_grown(short, documents.keyed(docs), reach, min_chars))
+        copied = copies.where(is_long).unionByName(grown)
+        repeated = stretches.select(*documents.KEY, F.inline("repeated"))
+        repeated = repeated.unionByName(_first_chunks(grown, stretches, firsts))
+        stretches = scratch.spill(_by_document(repeated, copied))
 
     originals = documents.keyed(docs, F.isnotnull("text").alias("has_text"))
     cut_out = F.arrow_udf(
@@ -158,23 +166,25 @@ def _first_occurrences(chunks: DataFrame) -> DataFrame:
 
 
 def _repeated_stretches(chunks: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
-    """The stretches of each document that are ``repeated``, and those ``copied`` from earlier."""
+    """Each document's recurring ``chunks``, and the stretches that they form.
+
+    The ``repeated`` ones are long enough as they are. Those ``copied`` from earlier may yet grow.
+    """
     end, is_copy = F.col("start") + F.col("length"), _place() != F.col("first")
     chunk = F.struct("start", end.alias("end"), "digest", is_copy.alias("is_copy"))
-    merged = partial(_stretches, min_chars=min_chars)
-    repeated = F.transform(merged(F.col("chunks")), lambda one: one.dropFields("head", "tail"))
-    copied = let(F.filter("chunks", lambda one: one["is_copy"]), lambda copies: merged(copies))
+    long = F.filter(_stretches(F.col("chunks")), lambda one: one.end - one.start >= min_chars)
+    repeated = F.transform(long, lambda one: one.dropFields("head", "tail"))
+    copied = let(F.filter("chunks", lambda one: one["is_copy"]), _stretches)
     return (
         lookup(chunks, firsts, ["digest", "length"], "inner")
         .groupBy(*documents.KEY)
         .agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
-        .select(*documents.KEY, repeated.alias("repeated"), copied.alias("copied"))
-        .where(F.size("repeated") > 0)
+        .select(*documents.KEY, "chunks", repeated.alias("repeated"), copied.alias("copied"))
     )
 
 
-def _stretches(chunks: Column, min_chars: int) -> Column:
-    """Sorted chunks merged where they touch, without the stretches that stay too short.
+def _stretches(chunks: Column) -> Column:
+    """Sorted chunks merged where they touch.
 
     ``head`` and ``tail`` are the digests of a stretch's outer chunks.
     """
@@ -185,7 +195,7 @@ def _stretches(chunks: Column, min_chars: int) -> Column:
 
     heads = F.filter(chunks, lambda one, at: ~one.start.eqNullSafe(F.get(chunks, at - 1).end))
     tails = F.filter(chunks, lambda one, at: ~one.end.eqNullSafe(F.get(chunks, at + 1).start))
-    return F.filter(F.zip_with(heads, tails, stretch), lambda one: one.end - one.start >= min_chars)
+    return F.zip_with(heads, tails, stretch)
 
 
 def _first_surroundings(
@@ -195,14 +205,19 @@ def _first_surroundings(
     outer = stretches.select(F.explode(F.concat("copied.head", "copied.tail")).alias("digest"))
     wanted = matching(firsts, outer.distinct(), "digest").select("digest", "length", "first.*")
     places = F.collect_list(F.struct("digest", "start", "length")).alias("places")
-    sources = screen(texts, wanted, documents.KEY, "is_wanted").where("is_wanted")
     return map_batches(
-        lookup(sources, wanted.groupBy(*documents.KEY).agg(places), documents.KEY, "inner"),
+        _with_texts(wanted, places, texts),
         partial(_look_around, reach=reach),
         "digest long, before string, after string",
     ).distinct()
 
 
+def _with_texts(wanted: DataFrame, gathered: Column, texts: DataFrame) -> DataFrame:
+    """The texts that have ``wanted`` rows, each with the aggregate ``gathered`` of these."""
+    sources = screen(texts, wanted, documents.KEY, "is_wanted").where("is_wanted")
+    return lookup(sources, wanted.groupBy(*documents.KEY).agg(gathered), documents.KEY, "inner")
+
+
 def _look_around(batches: Batches, reach: int) -> Batches:
     for batch in bounded(batches):
         found = [
@@ -224,9 +239,49 @@ def _with_surroundings(stretches: DataFrame, surroundings: DataFrame) -> DataFra
     copies = stretches.select(*documents.KEY, F.inline("copied"))
     for edge, side in (("head", "before"), ("tail", "after")):
         copies = lookup(copies, surroundings.select(F.col("digest").alias(edge), side), edge)
-    copied = F.collect_list(F.struct("start", "end", "before", "after")).alias("copied")
-    copies = copies.groupBy(*documents.KEY).agg(copied)
-    return lookup(stretches.drop("copied"), copies, documents.KEY)
+    return copies.drop("head", "tail")
+
+
+def _copy() -> Column:
+    return F.struct("start", "end", "before", "after")
+
+
+def _long_once_grown(copies: DataFrame, texts: DataFrame, reach: int, min_chars: int) -> DataFrame:
+    """The ``copies`` that reach ``min_chars`` with the copied words on either side."""
+
+    def long_enough(own_texts: pa.Array, copied: pa.Array) -> pa.Array:
+        def kept(text: str, stretches: list[dict]) -> list[dict]:
+            spans = (_grown(text, stretch, reach) for stretch in stretches)
+            return [one for one, (start, end) in zip(stretches, spans) if end - start >= min_chars]
+
+        pairs = zip(own_texts, copied)
+        return pa.array([kept(text.as_py(), own.as_py()) for text, own in pairs], copied.type)
+
+    candidates = _with_texts(copies, F.collect_list(_copy()).alias("copied"), texts)
+    chosen = F.arrow_udf(long_enough, candidates.schema["copied"].dataType)("text", "copied")
+    return candidates.select(*documents.KEY, F.inline(chosen)).distinct()
+
+
+def _first_chunks(copies: DataFrame, stretches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The document, ``start`` and ``end`` of the first occurrence of each chunk in ``copies``."""
+
+    def is_inside(chunk: Column) -> Column:
+        return F.exists("spans", lambda span: (span.start <= chunk.start) & (chunk.end <= span.end))
+
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    spanned = lookup(stretches, copies.groupBy(*documents.KEY).agg(spans), documents.KEY, "inner")
+    digests = spanned.select(F.explode(F.filter("chunks", is_inside)["digest"]).alias("digest"))
+    places = matching(firsts, digests.distinct(), "digest").select("length", "first.*")
+    return places.select(*documents.KEY, "start", (F.col("start") + F.col("length")).alias("end"))
+
+
+def _by_document(repeated: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``repeated`` spans and ``copied`` stretches of each document that has either."""
+    repeated = repeated.select(*documents.KEY, F.struct("start", "end").alias("repeated"))
+    copied = copies.select(*documents.KEY, _copy().alias("copied"))
+    lists = [F.collect_list(name).alias(name) for name in ("repeated", "copied")]
+    both = repeated.unionByName(copied, allowMissingColumns=True)
+    return both.groupBy(*documents.KEY).agg(*lists)
 
 
 def _covered(spans: Column) -> Column:

@@ -41,11 +41,12 @@ def brute_force(rows, min_chars=80):
                 stretch.append(chunk)
             else:
                 start = end - len("".join(stretch))
-                if end - start >= min_chars:
+                if stretch:
                     (head, head_at), (tail, tail_at) = seen[stretch[0]], seen[stretch[-1]]
                     low = start - shared_run(text, start - 1, head, head_at - 1, -1)
                     high = end + shared_run(text, end, tail, tail_at + len(stretch[-1]), 1)
-                    stays[low:high] = [False] * len(stays[low:high])
+                    if len(stays[low:high]) >= min_chars:
+                        stays[low:high] = [False] * len(stays[low:high])
                 stretch = []
                 if chunk:
                     seen[chunk] = text, end
@@ -102,6 +103,30 @@ def test_a_copy_goes_from_its_first_word_to_its_last(spark, as_on_a_cluster):
     assert found == dict(enumerate(firsts + left))
 
 
+def test_a_stretch_of_short_words_is_judged_by_its_grown_length(spark, as_on_a_cluster):
+    def pairs_sharing_a_chunk(n_words, n_draws):
+        for number in range(n_draws):
+            seed = f"{n_words} numbers {number}"
+            chance = random.Random(seed)
+            numbers = [chance.randrange(10 ** chance.randint(1, 3)) for _ in range(n_words)]
+            row = " ".join(map(str, numbers))
+            first = f"{prose(20, f'a {seed}')} one {row} two {prose(20, f'b {seed}')}"
+            copy = f"{prose(20, f'c {seed}')} three {row} four {prose(20, f'd {seed}')}"
+            if any(chunk in row for chunk in set(chunks(first)) & set(chunks(copy))):
+                yield row, first, copy
+
+    passages, phrases = list(pairs_sharing_a_chunk(51, 60)), list(pairs_sharing_a_chunk(19, 400))
+    assert len(passages) > 30 and phrases
+    expected = []
+    for row, first, copy in passages:
+        expected += [(first, True), (copy.replace(f"{row} ", ""), True)]
+    expected += [(text, False) for _, *pair in phrases for text in pair]
+    texts = [text for _, *pair in passages + phrases for text in pair]
+    found = remove_repeated_passages(frame(spark, texts))
+    found = found.selectExpr("doc_id", "text", "n_repeated_chars > 0 AS repeats")
+    assert by_key(found, "doc_id", "text", "repeats") == dict(enumerate(expected))
+
+
 def test_a_passage_repeated_within_one_text_stays_once(spark):
     passage = prose(200, "twice")
     ((text,),) = tuples(remove_repeated_passages(frame(spark, [f"{passage} {passage}"])), "text")
