@@ -38,6 +38,11 @@ _SMALLEST_P = 1e-30
 _DEPENDENCE = 1.4
 
 
+def has_encoding(value: Column) -> Column:
+    """Whether one of the :data:`ENCODINGS` has all the characters of ``value``."""
+    return value.rlike("|".join(map(_written_in, ENCODINGS.values())))
+
+
 def with_randomness(rows: DataFrame, value: Column) -> DataFrame:
     """Add the ``encoding`` of ``value``, the three tests' p-values and their combined ``p_value``.
 
@@ -45,7 +50,7 @@ def with_randomness(rows: DataFrame, value: Column) -> DataFrame:
     are those with a single kind of character, such as plain words and numbers.
     """
     fitting = [
-        F.when(value.rlike(rf"\A[{re.escape(alphabet)}]++\z"), _describe(name, alphabet))
+        F.when(value.rlike(_written_in(alphabet)), _describe(name, alphabet))
         for name, alphabet in ENCODINGS.items()
     ]
     code, runs = F.col("code"), F.regexp_count(value, F.lit(_RUN))
@@ -91,6 +96,10 @@ def plausibly_random(tested: DataFrame, length: Column, false_discovery_rate: fl
     )
 
 
+def _written_in(alphabet: str) -> str:
+    return rf"\A[{re.escape(alphabet)}]++\z"
+
+
 def _describe(name: str, alphabet: str) -> Column:
     """An encoding, with the chances that two and that three random characters are of one kind."""
     kinds = Counter((symbol.isdigit(), symbol.islower(), symbol.isupper()) for symbol in alphabet)

@@ -4,12 +4,14 @@ Patterns catch secrets of a known shape. Any other long token is reported if the
 :mod:`~paylake.llm.randomness` cannot tell it from a randomly generated key.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm import documents
 from paylake.llm.expressions import let
-from paylake.llm.randomness import plausibly_random, with_randomness
+from paylake.llm.randomness import ENCODINGS, has_encoding, plausibly_random, with_randomness
 from paylake.sources import scratch
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal number.
@@ -25,6 +27,7 @@ RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
 _MIN_ASSIGNED_CHARS = 6
+_PARTS = "array<struct<end:int,value:string>>"
 
 
 def scan_secrets(
@@ -37,6 +40,9 @@ def scan_secrets(
     for assignments of fewer than six characters. Tokens of ``min_token_chars`` or more that look
     random and lie in no such match are added with their ``p_value``.
 
+    A token that fits no encoding, such as a path with ``/`` and ``-``, is tested by its maximal
+    runs in each encoding. Random runs that overlap give one span, with their largest ``p_value``.
+
     A null or empty text has no spans. Ids may be null, repeated rows get the same answer, and no
     rows give no rows.
     """
@@ -47,14 +53,14 @@ def scan_secrets(
             *documents.KEY, F.monotonically_increasing_id().alias("row"), matches.alias("matches")
         )
     )
-    located = _located(scanned)
+    located = _located(scanned, min_token_chars)
     is_token = F.col("kind") == RANDOM
     tokens = located.where(is_token & ~F.col("inside_a_match"))
     tested = scratch.spill(with_randomness(tokens, F.col("value")).drop("value"))
     random = plausibly_random(tested, F.col("end") - F.col("start"), false_discovery_rate)
     found = (
         located.where(~is_token)
-        .unionByName(random, allowMissingColumns=True)
+        .unionByName(_merged(random), allowMissingColumns=True)
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "rank", "end", "kind", "p_value")).alias("spans"))
     )
@@ -86,8 +92,24 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
-def _located(scanned: DataFrame) -> DataFrame:
-    """One row per valid match, with its ``start`` and ``end``. Windows span a single document."""
+def _parts(kind: Column, value: Column, min_chars: int) -> Column:
+    """``(end, value)`` of a whole match, or of each encoding's runs in a token that fits none."""
+
+    def add(parts: Column, run: Column) -> Column:
+        end = F.zeroifnull(F.try_element_at(parts, F.lit(-1))["end"]) + run["advance"]
+        return F.concat(parts, F.array(F.struct(end.alias("end"), run["value"].alias("value"))))
+
+    def runs(alphabet: str) -> Column:
+        found = _matches(value, RANDOM, rf"[{re.escape(alphabet)}]{{{min_chars},}}")
+        return F.aggregate(found, F.array().cast(_PARTS), add)
+
+    whole = F.array(F.struct(F.length(value).alias("end"), value.alias("value")))
+    split = F.array_distinct(F.concat(*map(runs, ENCODINGS.values())))
+    return F.when((kind == RANDOM) & ~has_encoding(value), split).otherwise(whole)
+
+
+def _located(scanned: DataFrame, min_token_chars: int) -> DataFrame:
+    """One row per part of a valid match, with ``start`` and ``end``. Windows span one document."""
     end = F.sum("advance").over(Window.partitionBy("row", "rank").orderBy("index"))
     assigned = F.regexp_extract("value", PATTERNS["assign"], 2)
     pattern_end = F.when(F.col("kind") != RANDOM, F.col("end"))
@@ -96,7 +118,27 @@ def _located(scanned: DataFrame) -> DataFrame:
         scanned.select("row", F.inline("matches"))
         .repartition("row")
         .withColumn("end", end)
+        .withColumn("part", F.explode(_parts(F.col("kind"), F.col("value"), min_token_chars)))
+        .withColumn("end", F.col("end") - F.length("value") + F.col("part.end"))
+        .withColumn("value", F.col("part.value"))
+        .drop("part")
         .withColumn("start", F.col("end") - F.length("value"))
         .where((F.col("kind") != "assign") | (F.length(assigned) >= _MIN_ASSIGNED_CHARS))
         .withColumn("inside_a_match", F.col("end") <= F.zeroifnull(reach))
     )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """One span for each group of spans that overlap in a document."""
+    in_order = Window.partitionBy("row").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_apart", F.col("start") >= F.zeroifnull(reach))
+        .withColumn("group", F.count_if("is_apart").over(in_order))
+        .groupBy("row", "kind", "rank", "group")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.max("p_value").alias("p_value"),
+        )
+    )

@@ -85,6 +85,28 @@ def test_random_keys_are_added_and_names_paths_and_words_are_not(spark):
     assert len(reported - set(keys)) <= 0.01 * len(ordinary)
 
 
+def test_keys_are_found_in_tokens_that_fit_no_encoding(spark):
+    settings = [
+        ("base62", "é example.com/v1/my-team/{} and so on"),
+        ("base62", "request-handler-factory-manager-{}/session/window/internal/default"),
+        ("base64", "a/b_{}-c"),
+        ("base64url", "a-b/{}+c"),
+    ]
+    cases = [(form, key(name, 40, seed)) for name, form in settings for seed in range(25)]
+    names = [random.Random(seed).sample(NAME_PARTS, 10) for seed in range(50)]
+    paths = [f"{'/'.join(parts[:5])}/{'-'.join(parts[5:])}" for parts in names]
+    two_keys = f"/-{key('base62', 40, 0)}/-/{key('base62', 40, 1)}-/"
+    texts = [*[form.format(value) for form, value in cases], *paths]
+    rows = [*enumerate(texts), (-1, two_keys), (-2, f"/-/{key('hex', 40, 0)}-/-")]
+    spans = by_key(scan_secrets(frame(spark, rows)), "doc_id", "spans")
+    reported = [[text[s["start"] : s["end"]] for s in spans[n]] for n, text in enumerate(texts)]
+    covered = [len(found) == 1 and value in found[0] for (_, value), found in zip(cases, reported)]
+    assert sum(covered) >= 0.97 * len(cases)
+    assert not any(reported[len(cases) :])
+    assert [span["kind"] for span in spans[-1]] == ["random", "random"]
+    assert [span["kind"] for span in spans[-2]] == ["hex"]
+
+
 def test_p_values_of_random_keys_are_close_to_uniform(spark):
     keys = [(key(name, n, seed),) for name in ENCODINGS for n in (24, 64) for seed in range(300)]
     tested = with_randomness(spark.createDataFrame(keys, "value string"), F.col("value"))
