@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from paylake.catalog import named_queries
 from paylake.layers import Layers
-from paylake.plans.gold import analytics_preview
-from paylake.plans.refresh import refresh
+from paylake.plans.gold import STANDING_REPORTS, analytics_preview
+from paylake.plans.refresh import publish, refresh
 from paylake.session import using_settings
-from paylake.sources import buckets
+from paylake.sources import buckets, tables
 from paylake.sources.closing_events import closing_events
 from paylake.sources.demo import DemoData
 from paylake.sources.inputs import input_path
 from paylake.sources.keyed_table import KeyedTable
 from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sorted_tuples, tuples
+from tests.rows import payment, write_inputs
 
 QUERIES = named_queries()
 
@@ -182,6 +183,34 @@ def test_a_patched_table_is_read_and_searched_without_shuffling_its_base(spark,
         assert "Exchange" not in join_to_base.group() and rows.count() == size
 
 
+def test_a_table_that_is_mostly_patches_broadcasts_no_keys(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path)), Table("silver", "numbers")
+    warehouse.replace(table, spark.range(2000))
+    warehouse.patch(table, "id", "few", spark.range(2000, 2001), spark.range(1))
+    warehouse.patch(table, "id", "many", spark.range(1000, 20_000), spark.range(1, 5))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(warehouse.read(table))
+    assert "Broadcast" not in plan and plan.count("Exchange") == 1
+    assert sorted_tuples(warehouse.read(table)) == [(key,) for key in range(5, 20_000)]
+
+
+def test_a_report_does_not_merge_the_patches_again(spark, tmp_path, monkeypatch):
+    data_dir = write_inputs(tmp_path / "input", bronze_transaction=[payment("a"), payment("b")])
+    warehouse, plans = Warehouse(spark, str(tmp_path / "warehouse")), []
+    refresh(warehouse, data_dir, until="gold_payments")
+    gone = warehouse.read(tables.GOLD_FACT).where("transaction_id = 'a'")
+    warehouse.patch(tables.GOLD_FACT, "transaction_id", "first", gone.limit(0), gone)
+
+    def ids(layers):
+        plans.append(final_plan(layers.fact.select("transaction_id")))
+        return layers.fact.select("transaction_id")
+
+    monkeypatch.setitem(STANDING_REPORTS, "ids", ids)
+    publish(warehouse)
+    assert tuples(warehouse.read(Table("reports", "ids"))) == [("b",)]
+    assert "Exchange" not in plans[0]
+
+
 def test_a_bucketed_snapshot_is_never_shuffled(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     with using_settings(spark, {buckets.THRESHOLD_SETTING: "0"}):
