@@ -7,7 +7,7 @@ outage shows in every segment that it overlaps, so the candidates then compete f
 payments, and only those that win theirs remain.
 
 Everything after the first aggregation works on hourly totals, and no window spans more than one
-segment's hours.
+segment's hours. The number of tasks follows the number of those totals.
 """
 
 from datetime import timedelta
@@ -54,6 +54,8 @@ _CALM_HOUR_WEIGHT = 4
 # Evidence, in nats, that naming one more attribute has to add. It makes the simpler cause win
 # unless the narrower one is clearly better.
 _COST_PER_ATTRIBUTE = 2.5
+# What one task of the search gets, counting a cell once for each of its segments.
+_CELLS_PER_TASK = 1_000_000
 
 
 def describe_traffic(
@@ -79,9 +81,10 @@ def failure_root_causes(traffic: DataFrame, least_evidence: float = 5.0) -> Data
     convincing = F.col("evidence") >= least_evidence
     with scratch.workspace(traffic.sparkSession) as spill:
         cells = spill(tally(traffic, hour, *ATTRIBUTES).select(*_CELL, *_MEASURES))
-        segmented = _in_each_segment(cells, spill(_testable_segments(cells, least_evidence)))
-        candidates = spill(_with_surge(_abnormal_spells(segmented).where(convincing), cells))
-        claims = spill(segmented.drop("search_cost").join(candidates, ["segment", "hour"]))
+        segments = spill(_testable_segments(cells, least_evidence))
+        spells = _abnormal_spells(_segment_hours(cells, segments)).where(convincing)
+        candidates = spill(_with_surge(spells, cells))
+        claims = spill(_claims(candidates, cells))
         episodes = scratch.spill(_episodes(_settle(claims, spill)))
     named = [F.concat(F.lit(f"{name}="), name) for name in ATTRIBUTES]
     excess = F.col("failed") - F.col("payments") * F.col("usual_rate")
@@ -105,7 +108,7 @@ def failure_root_causes(traffic: DataFrame, least_evidence: float = 5.0) -> Data
 
 
 def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
-    """For each combination of attributes, those of its ``segments`` that could ever be convincing.
+    """Each combination of attributes, once for each of its segments that could ever be convincing.
 
     The bits of ``mask`` say which attributes a segment names, and ``segment`` is its hash. No spell
     has more evidence than if all of its segment's failures had come in one unbroken run.
@@ -114,7 +117,7 @@ def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
     combinations = (
         _spread(totals, *ATTRIBUTES)
         .withColumn("mask", F.explode(F.lit(list(range(2 ** len(ATTRIBUTES))))))
-        .withColumn("segment", F.xxhash64("mask", *_named_values().values()))
+        .withColumn("segment", _segment())
     )
     all_hours = cells.select(F.count_distinct("hour")).scalar()
     # Segments that name equally many attributes share the cost of searching all their hours.
@@ -129,25 +132,47 @@ def _testable_segments(cells: DataFrame, least_evidence: float) -> DataFrame:
         most_evidence - F.col("search_cost") >= least_evidence
     )
     listed = combinations.join(testable.select("segment", "search_cost"), "segment")
+    return listed.select(*ATTRIBUTES, "hours", "mask", "search_cost")
+
+
+def _segment_hours(cells: DataFrame, segments: DataFrame) -> DataFrame:
+    """The hourly totals of each of ``segments``, partitioned by segment.
+
+    They far outnumber the cells, so they get as many tasks as keep each task's share the same.
+    """
+    (repeated_cells,) = segments.select(F.zeroifnull(F.sum("hours"))).first()
+    tasks = repeated_cells // _CELLS_PER_TASK + 1
+    masks = segments.groupBy(*ATTRIBUTES).agg(F.collect_list("mask").alias("masks"))
+    listed = _spread(lookup(cells, masks, list(ATTRIBUTES), "inner"), "hour", at_least=tasks)
+    totals = _in_each_segment(listed).groupBy("segment", "mask", "hour").agg(*_sums())
+    # There is one cost for each number of attributes.
+    costs = segments.select(F.bit_count("mask").alias("depth"), "search_cost").distinct()
     return (
-        _spread(listed, *ATTRIBUTES)
-        .groupBy(*ATTRIBUTES)
-        .agg(F.collect_list(F.struct("mask", "segment", "search_cost")).alias("segments"))
+        _spread(totals, "segment", at_least=tasks)
+        .join(F.broadcast(costs), F.bit_count("mask") == F.col("depth"))
+        .drop("depth")
     )
 
 
-def _in_each_segment(cells: DataFrame, segments: DataFrame) -> DataFrame:
-    """Repeat each cell for every one of the ``segments`` that it belongs to."""
-    listed = lookup(_spread(cells, "hour"), segments, list(ATTRIBUTES), "inner")
-    return listed.select(*cells.columns, F.inline("segments"))
+def _claims(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each hour of each candidate spell, once for every cell that it covers."""
+    masks = candidates.groupBy("hour").agg(F.collect_set("mask").alias("masks"))
+    return _in_each_segment(cells.join(masks, "hour")).join(candidates, ["segment", "mask", "hour"])
+
 
+def _in_each_segment(cells: DataFrame) -> DataFrame:
+    """Repeat each cell for the segment of each of its ``masks``."""
+    repeated = cells.withColumn("mask", F.explode("masks")).drop("masks")
+    return repeated.withColumn("segment", _segment())
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+
+def _spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Deal small but costly rows over all tasks, which Spark would merge because of their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+    tasks = max(at_least, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    return rows.repartition(tasks, *keys)
 
 
-def _with_baseline(segmented: DataFrame) -> DataFrame:
+def _with_baseline(totals: DataFrame) -> DataFrame:
     """Each segment's hourly totals, with its usual failure rate and ``dispersion`` over all time.
 
     Retries and bursts make failures come in clumps. Dispersion is how much more the hours vary than
@@ -162,20 +187,18 @@ def _with_baseline(segmented: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx(deviation, [_EXTREME_QUANTILE, _ORDINARY_QUANTILE], 1000)
     clipped = F.least(deviation, F.col("quantiles")[0], F.col("quantiles")[1] * _TIMES_ORDINARY)
     return (
-        segmented.groupBy("segment", "mask", "search_cost", "hour")
-        .agg(*_sums())
-        .withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
+        totals.withColumns({"ever_failed": ever_failed, "usual_rate": usual_rate})
         .withColumn("quantiles", quantiles.over(always))
         .withColumn("dispersion", F.greatest(F.lit(1.0), F.avg(clipped).over(always)))
         .drop("quantiles")
     )
 
 
-def _abnormal_spells(segmented: DataFrame) -> DataFrame:
+def _abnormal_spells(totals: DataFrame) -> DataFrame:
     """Each segment's runs of hours in which an outage is likelier than business as usual."""
     forwards, backwards = Window.partitionBy("segment").orderBy("hour"), _backwards()
     tests = {f"test_{number}": odds_ratio for number, odds_ratio in enumerate(_ODDS_RATIOS)}
-    hours = _with_baseline(segmented).withColumns(dict.fromkeys(tests, F.lit(True)))
+    hours = _with_baseline(totals).withColumns(dict.fromkeys(tests, F.lit(True)))
     # A cumulative sum stays raised for a while after an outage ends and, when run backwards,
     # before it starts. The outage is where both are raised.
     for direction in (backwards, forwards):
@@ -225,7 +248,7 @@ def _with_surge(spells: DataFrame, cells: DataFrame) -> DataFrame:
         .join(hours, "hour")
         .withColumn("traffic", F.sum("traffic").over(Window.partitionBy(*_SPELL)))
         .withColumn("surge", surge.otherwise(0.0) - _naming_cost())
-        .select(*_SPELL, "hour", *_BASELINE, "surge", failed.alias("claimed"))
+        .select(*_SPELL, "mask", "hour", *_BASELINE, "surge", failed.alias("claimed"))
     )
 
 
@@ -276,6 +299,10 @@ def _backwards() -> WindowSpec:
     return Window.partitionBy("segment").orderBy(F.desc("hour"))
 
 
+def _segment() -> Column:
+    return F.xxhash64("mask", *_named_values().values())
+
+
 def _named_values() -> dict[str, Column]:
     return {
         name: F.when(F.col("mask").bitwiseAND(1 << position) > 0, F.col(name))

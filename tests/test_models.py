@@ -245,6 +245,22 @@ def test_causes_of_three_and_four_attributes_are_named_exactly(spark):
     ]
 
 
+def test_more_segment_hours_are_searched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(outages, "_CELLS_PER_TASK", 20_000, raising=False)
+    with_baseline, tasks = outages._with_baseline, []
+
+    def noted(totals):
+        hours = with_baseline(totals)
+        tasks.append(hours.rdd.getNumPartitions())
+        return hours
+
+    monkeypatch.setattr(outages, "_with_baseline", noted)
+    traffic = busy_traffic(spark, 200, 200, "if(elapsed BETWEEN 100 AND 103, 0.9, 0.17)")
+    episodes = tuples(outages.failure_root_causes(traffic), "episode_start", "episode_end", "cause")
+    assert episodes == [(at(hours=100), at(hours=104), "all traffic")]
+    assert tasks[0] >= 40
+
+
 def test_a_wrongly_dated_failure_does_not_stretch_an_episode(spark, tmp_path):
     times = [at(hours=hour) for hour in range(500) for _ in range(20)] + [datetime(1970, 1, 1)]
     rows = [
