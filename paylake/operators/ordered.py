@@ -20,6 +20,8 @@ from paylake.sources import scratch
 _SLICE = "_slice"
 # A hash of the keys leads every sort and lookup, so most comparisons are of one number.
 _HASH = "_hash"
+# A group of about this many rows is worth cutting, and has that many in the sample that finds it.
+_LARGE_GROUP, _SAMPLED_ROWS = 50_000, 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class OrderedGroups:
         """
         sliced = scratch.checkpoint(
             # Ordering ties by their input partition lets even a flood of identical rows be cut.
-            rows.withColumns({_HASH: F.xxhash64(F.lit(0), *keys), _SLICE: F.spark_partition_id()})
+            rows.withColumns({_HASH: _hash(keys), _SLICE: F.spark_partition_id()})
             .repartitionByRange(_HASH, *keys, *order, _SLICE)
             .withColumn(_SLICE, F.spark_partition_id())
         )
@@ -48,6 +50,23 @@ class OrderedGroups:
         last_hashes = sliced.groupBy(_SLICE).agg(F.max(_HASH).alias(_HASH)).select(_HASH)
         return cls(sliced, last_hashes, [_HASH, *keys], list(order))
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Like :meth:`of`, for rows that are read from files and mostly form small groups.
+
+        Only the groups that a sample shows to be large are cut. Each other one is a single slice,
+        which spares it a shuffle and the checkpoint. The sample has no effect on any result.
+        """
+        hashed = rows.withColumn(_HASH, _hash(keys))
+        sizes = hashed.sample(_SAMPLED_ROWS / _LARGE_GROUP, seed=0).groupBy(_HASH).count()
+        large = scratch.checkpoint(sizes.where(F.col("count") >= _SAMPLED_ROWS).select(_HASH))
+        to_cut, whole = (
+            hashed.join(F.broadcast(large), _HASH, how).select(*hashed.columns)
+            for how in ("left_semi", "left_anti")
+        )
+        cut = cls.of(to_cut, keys, order)
+        return replace(cut, sliced=cut.sliced.unionByName(whole.withColumn(_SLICE, F.lit(0))))
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -133,5 +152,9 @@ def running_totals(
     return OrderedGroups.of(rows, keys, order).with_running_totals(**values).rows
 
 
+def _hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def _carry(name: str) -> str:
     return f"_carry_{name}"

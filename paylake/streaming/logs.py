@@ -12,13 +12,13 @@ from paylake.functions.times import floor_time
 from paylake.incremental.totals import add_to_totals
 from paylake.operators.frames import union_all
 from paylake.operators.ordered import OrderedGroups
-from paylake.session import run_together
 from paylake.silver.logs import EVENT_IDENTITY, standardize_logs
 from paylake.sources import schemas, scratch
 from paylake.sources.keyed_table import KeyedTable
 from paylake.streaming.job import StatefulJob, StreamJob, UpsertJob, first_seen, near_dates
 
 _CELL = ["transaction_id", "cell"]
+_INSTANT = [*_CELL, "time", "is_event"]
 
 
 class LogIngest(StreamJob):
@@ -101,7 +101,7 @@ class LogMatch(UpsertJob):
         self._instants = KeyedTable(
             spark,
             f"{folder}/instants",
-            [*_CELL, "time", "is_event"],
+            _INSTANT,
             "transaction_id string, cell timestamp_ntz, time timestamp_ntz, is_event boolean, "
             "day date",
             find_by=_CELL,
@@ -128,27 +128,26 @@ class LogMatch(UpsertJob):
         return instants.withColumn("day", F.col("cell").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._instants.commit(batch_id, batch.distinct())
+        arrived = self._instants.changes(batch_id)
+        same_days = near_dates(arrived.select("day"), "day", "day")
+        known = self._instants.find(arrived.select(*_CELL).distinct(), batch_id, same_days)
         with scratch.workspace(self.spark) as spill:
-            arrived = spill(batch.distinct())
-            same_days = near_dates(arrived.select("day"), "day", "day")
-            known = self._instants.find(arrived.select(*_CELL).distinct(), batch_id, same_days)
-            timeline = spill(union_all([arrived, known]).distinct())
-            run_together(
-                self.spark,
-                lambda: self._instants.commit(batch_id, arrived),
-                lambda: self.attempts.commit(batch_id, self._judged(timeline)),
-            )
+            timeline = arrived.select(*_INSTANT).union(spill(known.select(*_INSTANT)))
+            self.attempts.commit(batch_id, self._judged(timeline))
 
     def result(self) -> DataFrame:
         return self.attempts.read()
 
     def _judged(self, timeline: DataFrame) -> DataFrame:
+        """Each attempt once, although one that was delivered again is in the timeline twice."""
         time, is_event = F.col("time"), F.col("is_event")
         in_time = (F.col("next_event") <= time + self.deadline).eqNullSafe(True)
-        in_order = OrderedGroups.of(timeline, _CELL, ["time", "is_event"])
+        in_order = OrderedGroups.of_stored(timeline, _CELL, ["time", "is_event"])
         return (
             in_order.with_next("next_event", F.when(is_event, time))
-            .rows.where(~is_event)
+            .with_next("next_attempt", F.when(~is_event, time))
+            .rows.where(~is_event & ~time.eqNullSafe(F.col("next_attempt")))
             .select(
                 "transaction_id",
                 time.alias("transaction_date"),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from paylake.domain import DEFAULT_AS_OF
 from paylake.layers import Layers
+from paylake.operators import ordered
 from paylake.silver.customers import clean_customers
 from paylake.silver.merchants import clean_merchants
-from paylake.sources import files
+from paylake.sources import files, scratch
 from paylake.sources.warehouse import Warehouse
 from paylake.streaming import warehouse as streamed
 from paylake.streaming.logs import ComponentErrors, LogIngest, LogMatch
@@ -176,6 +177,29 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path):
     assert tuples(attempts, "confirmed_at") == [(at(seconds=28),)] * 2
 
 
+def test_only_a_crowded_cell_is_cut_and_repeated_attempts_count_once(
+    spark, tmp_path, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(ordered, "_LARGE_GROUP", 20, raising=False)
+    feed, checkpoint, pinned = Feed(spark, tmp_path, LogMatch), scratch.checkpoint, set()
+
+    def noted(rows):
+        rows = checkpoint(rows)
+        if "transaction_id" in rows.columns:
+            pinned.update(tuples(rows, "transaction_id"))
+        return rows
+
+    monkeypatch.setattr(scratch, "checkpoint", noted)
+    attempts = [payment("calm"), *[payment(transaction_date=at(seconds=s)) for s in range(25)]]
+    feed.deliver(*attempts)
+    feed.land(log(event_time=at(seconds=12)), log(transaction_id="calm"))
+    crowded = [("T1", at(seconds=s), at(seconds=12) if 7 <= s <= 12 else None) for s in range(25)]
+    for rows in (feed.deliver(*attempts), feed.new_job().attempts.changes(1)):
+        found = sorted_tuples(rows, "transaction_id", "transaction_date", "confirmed_at")
+        assert found == [*crowded, ("calm", at(), at())]
+    assert pinned == {("T1",)}
+
+
 def test_a_late_attempt_unites_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, CustomerSessions)
     sessions = feed.deliver(payment("a"), payment("a", transaction_date=at(hours=1)))
