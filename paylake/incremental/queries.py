@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.times import timestamp_literal
 from paylake.incremental.totals import DailyTotals
-from paylake.incremental.warehouse import apply_increment, change_counts
+from paylake.incremental.warehouse import apply_increment, change_counts, current_ledgers
 from paylake.layers import Layers
 from paylake.plans.refresh import publish, rebuild
 from paylake.plans.silver import CUSTOMER_ENTITY, MERCHANT_ENTITY, PAYMENT_ENTITY, Entity
@@ -37,7 +37,7 @@ def warehouse_increment(
     warehouse = Warehouse(spark, target, name)
     increment = _start(warehouse, data_dir, tables.BRONZE, cutoff)
     if not all(map(warehouse.has, tables.GOLD)):
-        rebuild(warehouse)
+        rebuild(warehouse, current_ledgers(warehouse, tables.BRONZE))
     patch = apply_increment(warehouse, increment)
     publish(warehouse)
     return change_counts(warehouse, patch)

@@ -11,6 +11,8 @@ from paylake.incremental import warehouse as increments
 from paylake.incremental.totals import DailyTotals
 from paylake.incremental.warehouse import apply_increment
 from paylake.layers import Layers
+from paylake.operators import joins
+from paylake.operators.versions import VersionOrder
 from paylake.plans.queries import gold_build
 from paylake.plans.silver import CUSTOMER_ENTITY, PAYMENT_ENTITY
 from paylake.session import using_settings
@@ -28,7 +30,7 @@ from tests.compare import (
     sorted_tuples,
     tuples,
 )
-from tests.rows import at, frame, payment, write_inputs
+from tests.rows import at, frame, payment, table_of, write_inputs
 
 
 def raw(spark, *rows):
@@ -73,6 +75,30 @@ def test_a_dropped_version_and_one_appended_by_hand_still_block_older_ones(spark
     assert tuples(warehouse.read(tables.SILVER_TRANSACTION), "amount_usd") == [(1.0,)]
 
 
+def test_stored_bronze_is_deduplicated_once_for_ledger_and_silver(spark, tmp_path, monkeypatch):
+    warehouse, newest, passes = Warehouse(spark, str(tmp_path)), VersionOrder.newest, []
+    warehouse.replace(tables.BRONZE_TRANSACTION, raw(spark, payment("a"), payment("a")))
+
+    def noted(order, rows):
+        passes.append(any("/bronze/" in name for name in rows.inputFiles()))
+        return newest(order, rows)
+
+    monkeypatch.setattr(VersionOrder, "newest", noted)
+    merge(warehouse, payment("b"))
+    clean = warehouse.read(tables.SILVER_TRANSACTION)
+    assert sorted_tuples(clean, "transaction_id") == [("a",), ("b",)]
+    assert sum(passes) == 1
+
+
+@pytest.mark.parametrize("words", [1, 64])
+def test_a_search_is_exact_however_full_its_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    wanted = [(key,) for key in (*range(0, 1000, 7), None)]
+    rows = table_of(spark, "id bigint", [(key,) for key in (*range(1000), None)])
+    keys = table_of(spark, "id bigint", [*wanted, *wanted, (-1,)])
+    assert sorted_tuples(joins.few_matching(rows, keys, "id")) == wanted
+
+
 def test_tables_catch_up_after_a_crash_behind_the_ledger(spark, tmp_path, monkeypatch):
     crashed = empty_warehouse(spark, tmp_path)
     merge(crashed, payment("a"), payment("b", amount_usd=0.0))
