@@ -19,7 +19,6 @@ from paylake.plans.ingest import ingest_feed
 from paylake.plans.publishing import REPORTS
 from paylake.plans.refresh import rebuild, refresh
 from paylake.quality import counts
-from paylake.session import for_each
 from paylake.sources import tables
 from paylake.sources.inputs import read_input
 from paylake.sources.tables import Table
@@ -116,7 +115,8 @@ def warehouse_rebuild(
     bronze.ensure_bronze(warehouse, data_dir)
     if not all(map(warehouse.has, stored)):
         rebuild(warehouse)
-    before = for_each(spark, stored, lambda table: warehouse.read(table).count())
+    sizes = counts.warehouse_counts(warehouse, stored).collect()
+    before = {Table(size.layer, size.table_name): size.row_count for size in sizes}
     corrections.append_deliveries(warehouse, data_dir, load_time)
     rebuild(warehouse)
     return union_all(_before_and_after(warehouse, *counted) for counted in before.items())

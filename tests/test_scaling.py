@@ -21,6 +21,7 @@ from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, sorted_tuples, tuples
 from tests.rows import payment, write_inputs
+from tests.work import file_scans
 
 QUERIES = named_queries()
 
@@ -211,6 +212,33 @@ def test_a_report_does_not_merge_the_patches_again(spark, tmp_path, monkeypatch)
     assert "Exchange" not in plans[0]
 
 
+@pytest.mark.parametrize("inputs", ["awkward_dir", "empty_dir"])
+def test_reports_reuse_the_tallies_of_the_checks(spark, tmp_path, monkeypatch, request, inputs):
+    data_dir, scans = request.getfixturevalue(inputs), {}
+    warehouse, replace = Warehouse(spark, str(tmp_path)), Warehouse.replace
+    refresh(warehouse, data_dir, until="gold_payments")
+
+    def noted(warehouse, table, rows):
+        scans[table] = file_scans(rows)
+        return replace(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    publish(warehouse)
+    dimensions_read = {
+        Table("checks", "fact_quality"): 0,
+        Table("checks", "gold_orphan_checks"): 2,
+        Table("reports", "status_revenue"): 0,
+        Table("reports", "failure_breakdown"): 0,
+        Table("reports", "payment_type_performance"): 0,
+        Table("reports", "merchant_country_failures"): 1,
+        Table("reports", "high_risk_customers"): 1,
+    }
+    for table, dimensions in dimensions_read.items():
+        assert_matches_sql(warehouse.read(table), table.name, data_dir)
+        assert scans[table] == dimensions
+    assert file_scans(Layers(spark, warehouse).customer_tallies) == 1
+
+
 def test_a_bucketed_snapshot_is_never_shuffled(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     with using_settings(spark, {buckets.THRESHOLD_SETTING: "0"}):

@@ -58,6 +58,17 @@ def test_a_rebuild_equals_a_refresh_of_the_combined_rows(spark, small_dir, tmp_p
     assert_warehouse_matches(warehouse, combined_dir)
 
 
+def test_a_rebuild_counts_repeated_rows_null_ids_and_empty_tables(spark, tmp_path):
+    entered = [payment(), payment(), payment(None)]
+    report = queries.warehouse_rebuild(spark, write_inputs(tmp_path, manual_transaction=entered))
+    counted = {row[:2]: row[2:] for row in tuples(report)}
+    assert len(counted) == 22
+    assert counted[tables.BRONZE_TRANSACTION] == (0, 3, None)
+    assert counted[tables.SILVER_TRANSACTION_REJECTS] == (0, 1, None)
+    assert counted[tables.GOLD_FACT] == counted["report", "status_revenue"] == (0, 1, 10.0)
+    assert counted[tables.BRONZE_LOG] == counted["report", "failure_breakdown"] == (0, 0, None)
+
+
 def test_logs_follow_a_correction_and_gold_build_catches_up(spark, tmp_path, caplog):
     # The feed line is made up for the test.
     line = {"line_id": 1, "received_at": NOON, "raw_line": "T3,M1,1,,5,AUD,PAYPAL,APPROVED,"}
