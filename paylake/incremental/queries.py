@@ -15,6 +15,7 @@ from paylake.functions.times import timestamp_literal
 from paylake.incremental.totals import DailyTotals
 from paylake.incremental.warehouse import apply_increment, change_counts, current_ledgers
 from paylake.layers import Layers
+from paylake.plans.publishing import merged_layers
 from paylake.plans.refresh import publish, rebuild
 from paylake.plans.silver import CUSTOMER_ENTITY, MERCHANT_ENTITY, PAYMENT_ENTITY, Entity
 from paylake.session import for_each
@@ -39,8 +40,9 @@ def warehouse_increment(
     if not all(map(warehouse.has, tables.GOLD)):
         rebuild(warehouse, current_ledgers(warehouse, tables.BRONZE))
     patch = apply_increment(warehouse, increment)
-    publish(warehouse)
-    return change_counts(warehouse, patch)
+    with merged_layers(warehouse) as layers:
+        publish(warehouse, layers)
+        return change_counts(warehouse, patch, layers.copies)
 
 
 def merge_transactions(

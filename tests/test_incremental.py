@@ -90,6 +90,23 @@ def test_stored_bronze_is_deduplicated_once_for_ledger_and_silver(spark, tmp_pat
     assert sum(passes) == 1
 
 
+def test_an_increment_with_repeats_and_null_ids_is_fetched_once(spark, tmp_path):
+    warehouse, fetched = empty_warehouse(spark, tmp_path), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(bank_name):
+        fetched.add(1)
+        return bank_name
+
+    rows = raw(spark, payment("a"), payment("a"), payment(None), payment(None))
+    increment = rows.withColumn("bank_name", noted("bank_name"))
+    apply_increment(warehouse, {tables.BRONZE_TRANSACTION: increment})
+    assert sorted_tuples(warehouse.read(tables.BRONZE_TRANSACTION)) == sorted_tuples(rows)
+    assert tuples(warehouse.read(tables.SILVER_TRANSACTION), "transaction_id") == [("a",)]
+    assert tuples(warehouse.read(tables.SILVER_TRANSACTION_REJECTS), "transaction_id") == [(None,)]
+    assert fetched.value == 4
+
+
 @pytest.mark.parametrize("words", [1, 64])
 def test_a_search_is_exact_however_full_its_filter(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "_FILTER_WORDS", words)

@@ -20,8 +20,8 @@ from paylake.sources.keyed_table import KeyedTable
 from paylake.sources.tables import Table
 from paylake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, sorted_tuples, tuples
-from tests.rows import payment, write_inputs
-from tests.work import file_scans
+from tests.rows import payment, table_of, write_inputs
+from tests.work import file_scans, jobs_run
 
 QUERIES = named_queries()
 
@@ -195,6 +195,22 @@ def test_a_table_that_is_mostly_patches_broadcasts_no_keys(spark, tmp_path):
     assert sorted_tuples(warehouse.read(table)) == [(key,) for key in range(5, 20_000)]
 
 
+def test_patching_runs_no_job_per_column_and_the_last_patch_is_not_ranked(spark, tmp_path):
+    def rows(*pairs):
+        return table_of(spark, "id string, value bigint", pairs)
+
+    warehouse, table = Warehouse(spark, str(tmp_path)), Table("silver", "pairs")
+    warehouse.replace(table, rows(("a", 0), ("b", 0)))
+    with jobs_run(spark) as jobs:
+        warehouse.patch(table, "id", "first", rows(("a", 1), ("c", 1), (None, 1)), rows(("b", 0)))
+    warehouse.patch(table, "id", "last", rows((None, 2)), rows(("c", 0)))
+    assert sorted_tuples(warehouse.patched_since(table, "first")) == [("a", 1), (None, 2)]
+    assert tuples(warehouse.patched_since(table, "last")) == [(None, 2)]
+    assert "Exchange" not in final_plan(warehouse.patched_since(table, "last"))
+    # One job writes the patch, and one reads the schema of the table beneath it.
+    assert len(jobs) == 2
+
+
 def test_a_report_does_not_merge_the_patches_again(spark, tmp_path, monkeypatch):
     data_dir = write_inputs(tmp_path / "input", bronze_transaction=[payment("a"), payment("b")])
     warehouse, plans = Warehouse(spark, str(tmp_path / "warehouse")), []

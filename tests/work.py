@@ -1,4 +1,20 @@
-"""Counting the work that Spark plans for a query."""
+"""Counting the work that Spark plans and does."""
+
+from contextlib import contextmanager
+from uuid import uuid4
+
+
+@contextmanager
+def jobs_run(spark):
+    """A list that holds the ids of the block's Spark jobs once the block has ended."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
 def file_scans(rows):
