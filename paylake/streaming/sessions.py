stream_customer_sessions: write and reread half as much of each batch

Symptom: Each batch was stored with a summary row for every payment, though only payments seen in several half hours need one, and was then scanned up to six times.
Evidence: On 1.24 million raw payments: 20,620,895 rows read, 5,956,815 rows written, 33 file scans, 89 stages, 289 MB shuffled, 91 MB in the largest task.
Fix: Drop the unneeded summary rows before the batch is stored, and find recurring payments with one semi join; the notes record the figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1368 -> 1345 s, shuffle 3.01 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6619 -> 6488 s, shuffle 21.84 -> 22.39 GB, spill 0.00 -> 0.00 GB, read 31.83 -> 22.14 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1290 -> 1271 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.01 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -67,6 +67,11 @@ class CustomerSessions(StatefulJob):
             )
         )
 
+    def digest(self, batch: DataFrame) -> DataFrame:
+        """All visits, and of the whole payments only the few that have several."""
+        first, last = (floor_time(bound, self.pause) for bound in ("session_start", "session_end"))
+        return batch.where(F.isnotnull("cell") | (first < last))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits = batch.where(F.isnotnull("cell"))
         self._recurring.commit(batch_id, self._recurring_visits(batch))
@@ -83,10 +88,9 @@ class CustomerSessions(StatefulJob):
 
     def _recurring_visits(self, batch: DataFrame) -> DataFrame:
         """The batch's visits of payments with several, and the first, which may have been alone."""
-        first, last = (floor_time(bound, self.pause) for bound in ("session_start", "session_end"))
-        firsts = batch.where(first < last).select(*_PAYMENT, F.col("first_cell").alias("cell"))
-        later = matching(batch.select(*_VISIT).dropna(), firsts, _PAYMENT)
-        return firsts.union(later).distinct().withColumn("day", _day("cell"))
+        visits = batch.select(*_PAYMENT, F.coalesce("cell", "first_cell").alias("cell"))
+        recurring = matching(visits, batch.where(F.isnull("cell")), _PAYMENT)
+        return recurring.distinct().withColumn("day", _day("cell"))
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         """Merge arrived cells with stored sessions, which have no ``cell``.

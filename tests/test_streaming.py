@@ -13,6 +13,7 @@ from paylake.operators import ordered
 from paylake.silver.customers import clean_customers
 from paylake.silver.merchants import clean_merchants
 from paylake.sources import files, scratch
+from paylake.sources.keyed_table import KeyedTable
 from paylake.sources.warehouse import Warehouse
 from paylake.streaming import warehouse as streamed
 from paylake.streaming.logs import ComponentErrors, LogIngest, LogMatch
@@ -22,6 +23,7 @@ from paylake.streaming.replay import replay
 from paylake.streaming.sessions import CustomerSessions
 from tests.compare import assert_warehouse_matches, sorted_tuples, tuples
 from tests.rows import arrow_table, at, customer, frame, fraud, log, payment, write_inputs
+from tests.work import file_scans
 
 
 class Feed:
@@ -208,6 +210,26 @@ def test_a_late_attempt_unites_two_sessions(spark, tmp_path):
     assert tuples(sessions) == [(1, at(), at(hours=1), 2)]
 
 
+def test_a_batch_of_sessions_holds_a_payment_with_one_visit_once(spark, tmp_path, monkeypatch):
+    feed, commit, scans = Feed(spark, tmp_path, CustomerSessions), KeyedTable.commit, []
+
+    def noted(table, version, rows, deleted=None):
+        if "cell" in table.keys:
+            scans.append(file_scans(rows))
+        commit(table, version, rows, deleted)
+
+    monkeypatch.setattr(KeyedTable, "commit", noted)
+    incomplete = [payment(None), payment(customer_id=None), payment(transaction_date=None)]
+    feed.deliver(payment("a"), payment("b"), payment("b"), *incomplete)
+    sessions = feed.deliver(payment("a", transaction_date=at(minutes=30)), payment("b"))
+    assert tuples(sessions) == [(1, at(), at(minutes=30), 2)]
+    batch = spark.read.parquet(str(tmp_path / "job" / "current_batch"))
+    written = sorted_tuples(batch, "transaction_id", "cell")
+    assert tuples(feed.deliver(*incomplete)) == [(1, at(), at(minutes=30), 2)]
+    assert written == [("a", at(minutes=30)), ("a", None), ("b", at())]
+    assert scans == [2, 2, 2]
+
+
 @pytest.mark.parametrize(
     ("job_type", "make_row", "counter"),
     [
